@@ -9,8 +9,8 @@ _YEAR = "(?:19[0-9]{2}|20[0-9]{2}|2100)"
 
 
 def _if_whole_match(text: Column, pattern: str) -> Column:
-    """The text if all of it matches, else '', which no cast accepts."""
-    return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0)
+    """The text if all of it matches, else null."""
+    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def _ungrouped(text: Column | str) -> Column:

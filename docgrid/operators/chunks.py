@@ -8,6 +8,7 @@ of pages is joined on its own, and only the partial lines at the blocks' edges a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docgrid.functions.text import has_text
 from docgrid.operators.blocks import page_block
 
 # From the block's first line feed to just before its last. Nothing precedes block 0, so it keeps its start.
@@ -40,6 +41,22 @@ _TAIL = r"""
 """
 
 
+def count_pages(documents: DataFrame, page_texts: DataFrame) -> DataFrame:
+    """(doc_id, n_pages, last_page, n_blank, n_lost) for each document; a lost page is a gap in the numbers."""
+    counts = (
+        page_texts.select("doc_id", "page", has_text("text").alias("has_text"))
+        .distinct()
+        .groupBy("doc_id")
+        .agg(
+            F.expr("count(*) as n_pages"),
+            F.expr("max(page) as last_page"),
+            F.expr("count_if(not has_text) as n_blank"),
+            F.expr("greatest(max(page), 0) - count_if(page > 0) as n_lost"),
+        )
+    )
+    return documents.select("doc_id").join(counts, "doc_id", "left").fillna(0, ["n_pages", "n_blank", "n_lost"])
+
+
 def page_blocks(page_texts: DataFrame) -> DataFrame:
     """(doc_id, block, pages): each block's pages in order, repeats once and null text as ''."""
     page = F.expr("struct(page, coalesce(text, '') as text)")

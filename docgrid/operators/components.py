@@ -10,7 +10,8 @@ from docgrid.storage import stage
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """(node, leader): of each node and its neighbours, the first in a pseudo-random order."""
-    ends = edges.selectExpr("explode(array(a, b)) as node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) as pick")
+    pick = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) as pick"
+    ends = edges.selectExpr("explode(array(a, b)) as node", pick)
     return ends.groupBy("node").agg(F.expr(f"min_by(pick, xxhash64({seed}, pick)) as leader"))
 
 

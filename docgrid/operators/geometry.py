@@ -1,10 +1,13 @@
-"""Find columns and tables from the positions of text alone. Both functions take `pages.page_pieces`."""
+"""Find columns and tables from the positions of text alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docgrid.functions.text import WHITE_SPACE_CLASS
+from docgrid.operators import grid
+from docgrid.operators.joins import lookup_table
 from docgrid.operators.pages import PAGE, TOLERANCE, with_lines
+from docgrid.operators.rules import REGIONS
 
 # The widest page that the PDF format allows, in points. It bounds the rows per layout below.
 MAX_PAGE_WIDTH = 14_400
@@ -12,8 +15,16 @@ MAX_PAGE_WIDTH = 14_400
 # A position belongs to a column if it has at least this share of the layout's densest ink.
 COLUMN_INK = 0.5
 
-# Lines further apart than this many points are not rows of one table.
+# Differences below this share are put down to shifted pages and wrong labels.
+STRAY_INK = 0.02
+
+# Lines further apart than this many points are not rows of one table, nor are lines with a
+# smaller share of their pieces aligned.
 MAX_ROW_PITCH = 24
+ALIGNED_SHARE = 0.6
+
+# The points of slack that a drafted area leaves around the text seen in it.
+MARGIN = 4
 
 
 def trade_ink(pages: DataFrame) -> DataFrame:
@@ -36,7 +47,7 @@ def trade_ink(pages: DataFrame) -> DataFrame:
 
 
 def separators_between_columns(ink: DataFrame) -> DataFrame:
-    """(layout, sep_idx, x) from `trade_ink`: in each valley between two columns, the middle of the emptiest stretch."""
+    """(layout, sep_idx, x) from `trade_ink`: in each valley between two columns, the middle of its floor."""
     along = "over (partition by layout order by x)"
     # Runs of points without ink have no rows; each is represented by its middle.
     with_gaps = """
@@ -47,10 +58,14 @@ def separators_between_columns(ink: DataFrame) -> DataFrame:
         ink.selectExpr("*", f"lead(x) {along} as next_x", "max(n_docs) over (partition by layout) as densest")
         .selectExpr("layout", "densest", with_gaps)
         .withColumn("in_column", F.expr(f"n_docs >= {COLUMN_INK} * densest"))
-        .selectExpr("*", f"count_if(in_column) {along} as valley", "count_if(in_column) over (partition by layout) as margin")
+        .selectExpr(
+            "*", f"count_if(in_column) {along} as valley", "count_if(in_column) over (partition by layout) as margin"
+        )
         .where("not in_column and valley not in (0, margin)")
+        .selectExpr("*", "min(n_docs) over (partition by layout, valley) as emptiest")
+        .where(f"n_docs <= emptiest + {STRAY_INK} * densest")
         .groupBy("layout", "valley")
-        .agg(F.expr("min(struct(n_docs, -width, x)).x as x"))
+        .agg(F.expr("percentile(x, 0.5, width) as x"))
         .selectExpr("layout", f"row_number() {along} - 1 as sep_idx", "x")
     )
 
@@ -69,24 +84,24 @@ def _column_spans(pieces: str) -> str:
     """
 
 
-def unruled_tables(pages: DataFrame) -> DataFrame:
+def unruled_tables(pages: DataFrame, *carry: str) -> DataFrame:
     """One row per table found on a page: `table_idx` from the top, its area, `separators`, `n_rows` and `pieces`.
 
     Two successive lines of several pieces are rows of one table if they are close and aligned, that
-    is, if laying one over the other leaves most gaps of the shorter one open. A lone piece between
-    two rows, such as a wrapped cell, neither ends the table nor shapes its columns.
+    is, if most pieces stand under exactly one piece of the line above. A lone piece between two
+    rows, such as a wrapped cell, neither ends the table nor shapes its columns.
     """
     aligned = f"""
         rows[i - 1][0].y0 - line[0].y0 <= {MAX_ROW_PITCH}
         and size(filter(line, p -> size(filter(rows[i - 1], q -> q.x0 <= p.x1 and p.x0 <= q.x1)) = 1))
-            >= greatest(2, 0.6 * greatest(size(line), size(rows[i - 1])))
+            >= greatest(2, {ALIGNED_SHARE} * greatest(size(line), size(rows[i - 1])))
     """
     runs = "transform(starts, (at, i) -> slice(rows, at + 1, coalesce(get(starts, i + 1), size(rows)) - at))"
     return (
         with_lines(pages)
-        .selectExpr(*PAGE, "pieces", "filter(lines, line -> size(line) > 1) as rows")
+        .selectExpr(*PAGE, *carry, "pieces", "filter(lines, line -> size(line) > 1) as rows")
         .selectExpr("*", f"array_compact(transform(rows, (line, i) -> if(i > 0 and {aligned}, null, i))) as starts")
-        .selectExpr(*PAGE, "pieces", f"posexplode(filter({runs}, run -> size(run) > 1)) as (table_idx, rows)")
+        .selectExpr(*PAGE, *carry, "pieces", f"posexplode(filter({runs}, run -> size(run) > 1)) as (table_idx, rows)")
         .selectExpr(
             "*",
             f"{_column_spans('flatten(rows)')} as spans",
@@ -95,6 +110,7 @@ def unruled_tables(pages: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *PAGE,
+            *carry,
             "table_idx",
             f"spans[0].x0 - {TOLERANCE} as x1",
             "y1",
@@ -106,3 +122,54 @@ def unruled_tables(pages: DataFrame) -> DataFrame:
             "pieces",
         )
     )
+
+
+def unruled_cells(pages: DataFrame) -> DataFrame:
+    """(doc_id, page, table_idx, row_idx, col_idx, value): each found table, read as a rule for it would read it."""
+    tables = unruled_tables(pages).withColumns({"pieces": F.expr(grid.INSIDE), "strip_text": F.lit("")})
+    return grid.explode_grid(grid.page_grids(tables), *PAGE, "table_idx")
+
+
+def region_examples(pages: DataFrame) -> DataFrame:
+    """The tables of the pages that show exactly one per region, which from the top are header, main and small."""
+    tables = unruled_tables(pages, "layout").drop("pieces")
+    n_tables = F.expr("count(*) over (partition by doc_id, page)")
+    return tables.withColumn("n_tables", n_tables).where(F.col("n_tables") == len(REGIONS))
+
+
+def drafted_rules(examples: DataFrame) -> DataFrame:
+    """One extraction rule per `layout` of stored `region_examples`, in the form of the hand-written ones.
+
+    A region gets its commonest number of columns, median separators, and an area that holds nine in
+    ten of its examples. Each area begins with an empty column for header promotion to drop. The
+    main area reaches down to the small one, to leave room for longer notes.
+    """
+    region = ["layout", "table_idx"]
+    shapes = examples.groupBy(*region).agg(F.mode("n_cols", deterministic=True).alias("n_cols"))
+    # Positions are rounded to whole points, which keeps exact percentiles small.
+    cuts = (
+        examples.join(lookup_table(shapes), [*region, "n_cols"])
+        .selectExpr("*", "posexplode(separators) as (position, x)")
+        .groupBy(*region, "position")
+        .agg(
+            F.expr("median(round(x)) as x"),
+            *(F.expr(f"floor(percentile(round({edge}), 0.1)) - {MARGIN} as {edge}") for edge in ("x1", "y2")),
+            *(F.expr(f"ceil(percentile(round({edge}), 0.9)) + {MARGIN} as {edge}") for edge in ("x2", "y1")),
+        )
+    )
+    bottom = "coalesce(if(table_idx = 1, lead(y1) over (partition by layout order by table_idx) + 1, null), y2)"
+    settings = (
+        F.expr(f"collect_list(if(table_idx = {i}, {setting}, null)) as {name}_{setting}")
+        for i, name in enumerate(REGIONS)
+        for setting in ("areas", "columns")
+    )
+    return (
+        cuts.groupBy(*region, "x1", "y1", "x2", "y2")
+        .agg(F.expr("array_join(sort_array(collect_list(x)), ', ') as separators"))
+        .selectExpr(
+            *region, f"concat_ws(',', x1, y1, x2, {bottom}) as areas", "concat_ws(', ', x1, separators) as columns"
+        )
+        .groupBy("layout")
+        .agg(*settings)
+        .selectExpr("layout as rule_key", "layout as name", "'stream' as flavor", "'all' as pages", "* except (layout)")
+    )

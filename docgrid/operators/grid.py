@@ -9,22 +9,22 @@ from docgrid.operators.rules import with_default_rule
 
 PAGE_TABLE = ["doc_id", "region", "page", "area_idx"]
 
-_AREAS_ON_PAGE = """
-    filter(areas, a -> a.flavor = 'stream' and exists(
-        a.page_ranges, r -> page between coalesce(r.first_page, page) and coalesce(r.last_page, page)))
-"""
-_INSIDE = "if(x1 is null, pieces, filter(pieces, p -> p.y0 >= y2 and p.y0 <= y1 and p.x_mid >= x1 and p.x_mid <= x2))"
+# The pieces whose midpoint and baseline lie in the area x1, y1, x2, y2; without one, all.
+INSIDE = "if(x1 is null, pieces, filter(pieces, p -> p.y0 >= y2 and p.y0 <= y1 and p.x_mid >= x1 and p.x_mid <= x2))"
 
 
-def crop_areas(pages: DataFrame, compiled: DataFrame) -> DataFrame:
-    """One row per page and 'stream' area of the page's `rule_key` that holds text.
+def with_areas(pages: DataFrame, compiled: DataFrame, flavor: str) -> DataFrame:
+    """Repeat each row for every area of that flavor which its `rule_key` has on its `page`, with the settings."""
+    on_page = "exists(a.page_ranges, r -> page between coalesce(r.first_page, page) and coalesce(r.last_page, page))"
+    return pages.join(compiled.select("rule_key", "areas"), "rule_key").selectExpr(
+        "* except (areas)", f"inline(filter(areas, a -> a.flavor = '{flavor}' and {on_page}))"
+    )
 
-    It has the area's settings, and in `pieces` the text whose midpoint and baseline lie inside.
-    """
-    return (
-        pages.join(compiled.select("rule_key", "areas"), "rule_key")
-        .selectExpr("doc_id", "page", "rule_key", "pieces", f"inline({_AREAS_ON_PAGE})")
-        .selectExpr("* except (pieces)", f"explode(filter(array({_INSIDE}), found -> size(found) > 0)) as pieces")
+
+def crop_areas(pages: DataFrame, compiled: DataFrame) -> DataFrame:
+    """One row per page and 'stream' area that holds text, with the area's settings and the `pieces` inside it."""
+    return with_areas(pages, compiled, "stream").selectExpr(
+        "* except (pieces)", f"explode(filter(array({INSIDE}), found -> size(found) > 0)) as pieces"
     )
 
 
@@ -70,9 +70,14 @@ def lay_out(lines: Column | str, strip: Column) -> Column:
     return F.transform(placed, lambda line: F.transform(columns, lambda col_idx: cell(line, col_idx)))
 
 
+def with_grid(tables: DataFrame) -> DataFrame:
+    """Add `grid`, the values of each row, to tables that have `lines`, `separators` and `strip_text`."""
+    return tables.withColumn("grid", lay_out("lines", F.col("strip_text")))
+
+
 def page_grids(areas: DataFrame) -> DataFrame:
-    """Add `lines`, the pieces of each row, and `grid`, the values of each row."""
-    return with_lines(areas).withColumn("grid", lay_out("lines", F.col("strip_text")))
+    """Add `lines` and `grid` to cropped areas, finding rows by height."""
+    return with_grid(with_lines(areas))
 
 
 def explode_grid(grids: DataFrame, *keys: str) -> DataFrame:
@@ -83,7 +88,7 @@ def explode_grid(grids: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def page_tables(areas: DataFrame) -> DataFrame:
+def name_columns(grids: DataFrame) -> DataFrame:
     """One row per page table, with its `columns` (col_idx, name), its `grid` of data rows and `n_rows`.
 
     A table is `promoted` if its rule says so and it has a row to spare: its first row then names
@@ -97,8 +102,7 @@ def page_tables(areas: DataFrame) -> DataFrame:
            transform(headings, (name, i) -> struct(i as col_idx, string(i) as name)))
     """
     return (
-        page_grids(areas)
-        .withColumn("promoted", F.expr("fix_header and size(lines) > 1"))
+        grids.withColumn("promoted", F.expr("fix_header and size(lines) > 1"))
         .withColumn("headings", lay_out(F.slice("lines", 1, 1), F.col("strip_text"))[0])
         .withColumn("columns", F.expr(columns))
         .selectExpr(
@@ -115,11 +119,17 @@ def page_tables(areas: DataFrame) -> DataFrame:
     )
 
 
+def page_tables(areas: DataFrame) -> DataFrame:
+    """The page tables of cropped areas, as `name_columns` describes them."""
+    return name_columns(page_grids(areas))
+
+
 def named_cells(tables: DataFrame, *keys: str) -> DataFrame:
     """(*keys, row_idx, col_idx, name, value) for every cell of `page_tables`."""
     return (
         tables.selectExpr(*keys, "columns", "posexplode_outer(grid) as (row_idx, cells)")
-        .selectExpr(*keys, "row_idx", "cells", "inline(columns)")
+        .selectExpr(*keys, "row_idx", "cells", "inline_outer(columns)")
+        .where("row_idx is not null")
         .selectExpr(*keys, "row_idx", "col_idx", "name", "cells[col_idx] as value")
     )
 
@@ -127,9 +137,9 @@ def named_cells(tables: DataFrame, *keys: str) -> DataFrame:
 def changed_cells(areas: DataFrame, new_strip: str) -> DataFrame:
     """The grid cells whose value changes when `new_strip` takes the place of the areas' `strip_text`."""
     both = "zip_with(grid, new_grid, (old_value, new_value) -> arrays_zip(old_value, new_value))"
-    grids = page_grids(areas).withColumn("new_grid", lay_out("lines", F.lit(new_strip))).withColumn("grid", F.expr(both))
+    grids = page_grids(areas).withColumn("new_grid", lay_out("lines", F.lit(new_strip)))
     return (
-        explode_grid(grids, *PAGE_TABLE, "rule_key")
+        explode_grid(grids.withColumn("grid", F.expr(both)), *PAGE_TABLE, "rule_key")
         .select(*PAGE_TABLE, "row_idx", "col_idx", "rule_key", "value.old_value", "value.new_value")
         .where("old_value != new_value")
     )

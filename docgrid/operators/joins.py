@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docgrid.storage import stage
@@ -26,19 +26,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition compact rows that are about to expand, without letting Spark merge the partitions by size."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join bulky rows to the summaries of their blocks without broadcasting either.
+    """Join staged, tightly packed rows to the summaries of their blocks.
 
-    Size estimates for arrays and long texts are far too low to leave that choice to the optimiser.
+    Such rows are about to expand many times over, so their stored size misleads the optimiser: it
+    would broadcast them, or merge them into a few tasks. Both are ruled out here.
     """
-    return spread(rows, *keys).join(summaries.hint("merge"), list(keys))
+    n_tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys).join(summaries.repartition(n_tasks, *keys).hint("merge"), list(keys))
 
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,11 +53,26 @@ class KeySet:
         self.keys = stage(rows.select(column).dropna().distinct())
         row_bytes = F.octet_length(F.col(column).cast("string")) + 8
         self.size, self._n_bytes = self.keys.agg(F.count("*"), F.sum(row_bytes)).first()
-        self._listed = [row[0] for row in self.keys.collect()] if self.size <= MAX_LISTED_KEYS else None
+        self._listed = None
+        if self.size <= MAX_LISTED_KEYS:
+            self._listed = F.col(column).isin([row[0] for row in self.keys.collect()])
+
+    @property
+    def is_small(self) -> bool:
+        return self._listed is not None or self._n_bytes <= MAX_BROADCAST_BYTES
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows with these keys: by a filter that reaches the scan, a broadcast or a shuffle, as size allows."""
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows with other keys if that takes no shuffle: by a filter that reaches the scan, or a broadcast."""
         if self._listed is not None:
-            return rows.where(F.col(self.column).isin(self._listed))
-        keys = F.broadcast(self.keys) if self._n_bytes <= MAX_BROADCAST_BYTES else self.keys
-        return rows.join(keys, self.column, "left_semi")
+            return rows.where(self._listed)
+        return rows.join(F.broadcast(self.keys), self.column, "left_semi") if self.is_small else rows
+
+    def restrict(self, rows: DataFrame, block: Column | None = None) -> DataFrame:
+        """Exactly the rows with these keys. Should they have to be shuffled, `block` splits the rows of a key."""
+        if self.is_small:
+            return self.narrow(rows)
+        if block is None:
+            return rows.join(self.keys, self.column, "left_semi")
+        rows = rows.withColumn("_block", block)
+        wanted = rows.select(self.column, "_block").distinct().join(self.keys, self.column)
+        return rows.join(wanted, [self.column, "_block"], "left_semi").drop("_block")

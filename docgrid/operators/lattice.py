@@ -5,9 +5,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docgrid.functions.text import trimmed
-from docgrid.operators.grid import explode_grid
+from docgrid.operators import grid
 from docgrid.operators.pages import PAGE, TOLERANCE, page_pieces
+from docgrid.operators.rules import with_default_rule
 
 
 def _label_figures(left: np.ndarray, right: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> np.ndarray:
@@ -75,24 +75,42 @@ def table_outlines(tables: DataFrame) -> DataFrame:
     )
 
 
+def _with_text(ruling_lines: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The ruled tables with `lines`, the pieces of each row from the top."""
+    pages = page_pieces(fragments.join(ruling_lines.select(*PAGE).distinct(), PAGE, "left_semi"))
+    lines = """
+        transform(sequence(size(ys) - 1, 1, -1), i -> filter(
+            coalesce(pieces, array()),
+            p -> p.y0 >= ys[i - 1] and p.y0 < ys[i] and p.x_mid >= xs[0] and p.x_mid < element_at(xs, -1)))
+    """
+    return (
+        find_ruled_tables(ruling_lines)
+        .join(pages.hint("merge"), PAGE, "left")
+        .selectExpr("* except (pieces)", f"{lines} as lines")
+    )
+
+
+def _with_grid(tables: DataFrame) -> DataFrame:
+    """Lay out the `lines` with the inner x levels as separators."""
+    return grid.with_grid(tables.withColumn("separators", F.expr("slice(xs, 2, size(xs) - 2)")))
+
+
 def ruled_cells(ruling_lines: DataFrame, fragments: DataFrame) -> DataFrame:
     """(doc_id, page, table_id, row_idx, col_idx, value) for every cell of every ruled table."""
+    tables = _with_text(ruling_lines, fragments).withColumn("strip_text", F.lit(""))
+    return grid.explode_grid(_with_grid(tables), *PAGE, "table_id")
+
 
-    def spans(levels: str) -> str:
-        return f"transform(slice({levels}, 2, size({levels})), (high, i) -> struct({levels}[i] as low, high))"
+def ruled_page_tables(
+    documents: DataFrame, ruling_lines: DataFrame, fragments: DataFrame, compiled: DataFrame
+) -> DataFrame:
+    """Like `grid.page_tables`, for 'lattice' areas: each takes the ruled tables whose centre lies in it.
 
-    ruled_pages = ruling_lines.select(*PAGE).distinct()
-    from_left = F.transform("pieces", lambda p: F.struct(p.x0, p.seq, p.x_mid, p.y0, trimmed(p.text).alias("text")))
-    pages = page_pieces(fragments.join(ruled_pages, PAGE, "left_semi")).withColumn("pieces", F.sort_array(from_left))
-    grid = f"""
-        transform(
-            transform(reverse({spans("ys")}), r -> filter(pieces, p -> p.y0 >= r.low and p.y0 < r.high)),
-            line -> transform(columns, c -> concat_ws(' ', filter(line, p -> p.x_mid >= c.low and p.x_mid < c.high).text)))
+    An area may hold several, so `area_idx` here numbers a region's tables on the page, by area and from the top.
     """
-    grids = (
-        find_ruled_tables(ruling_lines)
-        .withColumn("columns", F.expr(spans("xs")))
-        .join(pages.hint("merge"), PAGE, "left")
-        .withColumn("grid", F.expr(grid))
-    )
-    return explode_grid(grids, *PAGE, "table_id")
+    inside = "(xs[0] + element_at(xs, -1)) / 2 between x1 and x2 and (ys[0] + element_at(ys, -1)) / 2 between y2 and y1"
+    place = "row_number() over (partition by doc_id, page, region order by area_idx, -array_max(ys), table_id) - 1"
+    rules = with_default_rule(documents).select("doc_id", "rule_key")
+    tables = _with_text(ruling_lines, fragments).join(rules, "doc_id").repartition(*PAGE)
+    tables = grid.with_areas(tables, compiled, "lattice").where(f"x1 is null or {inside}")
+    return grid.name_columns(_with_grid(tables.withColumn("area_idx", F.expr(place))))

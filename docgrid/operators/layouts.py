@@ -22,6 +22,9 @@ from docgrid.storage import stage
 GRID = 8
 N_FEATURES = 1 << 14
 
+# The marks of a page are far from independent. Counting them as this many keeps confidence informative.
+_INDEPENDENT_MARKS = 4
+
 MAX_CLUSTERS = 12
 # Pages are first split into more groups than there are layouts; groups this similar are then merged.
 _FINE_GROUPS = 32
@@ -57,18 +60,17 @@ def vote(model: PipelineModel, pages: DataFrame) -> DataFrame:
     `confidence` is the winner's share of the vote, and `fit` the mean log-likelihood of a mark under it.
     """
     indexer, classifier = model.stages
-    ballots = F.arrays_zip(
-        F.lit(list(indexer.labelsArray[0])).alias("layout"),
-        vector_to_array(F.col("probability")).alias("probability"),
-        vector_to_array(F.col("rawPrediction")).alias("likelihood"),
-    )
+    ballots = F.arrays_zip(F.lit(list(indexer.labelsArray[0])).alias("layout"), "odds", "likelihood")
+    odds = f"transform(likelihood, l -> exp((l - array_max(likelihood)) * least({_INDEPENDENT_MARKS} / weight, 1)))"
     # Decimal sums are the same in any order.
     return (
         classifier.transform(pages)
-        .select("doc_id", F.expr("n_marks + 1 as weight"), F.inline(ballots))
+        .select("doc_id", F.expr("n_marks + 1 as weight"), vector_to_array(F.col("rawPrediction")).alias("likelihood"))
+        .withColumn("odds", F.expr(odds))
+        .select("doc_id", "weight", F.expr("aggregate(odds, 0d, (a, b) -> a + b) as all_odds"), F.inline(ballots))
         .groupBy("doc_id", "layout")
         .agg(
-            F.expr("double(sum(cast(weight * probability as decimal(18,6)))) / sum(weight) as confidence"),
+            F.expr("double(sum(cast(weight * odds / all_odds as decimal(18,6)))) / sum(weight) as confidence"),
             F.expr("double(sum(cast(likelihood as decimal(18,6)))) / sum(weight) as fit"),
         )
         .groupBy("doc_id")
@@ -101,7 +103,8 @@ def discover_layouts(pages: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Data
     if printed.isEmpty():
         members = pages.selectExpr("doc_id", "'blank' as layout", "0d as fit").distinct()
     else:
-        fine = BisectingKMeans(k=_FINE_GROUPS, maxIter=4, seed=1, distanceMeasure="cosine", predictionCol="group").fit(printed)
+        splitter = BisectingKMeans(k=_FINE_GROUPS, maxIter=4, seed=1, distanceMeasure="cosine", predictionCol="group")
+        fine = splitter.fit(printed)
         sizes = np.maximum(fine.summary.clusterSizes[: len(fine.clusterCenters())], 1)
         clusters = _merge_similar(np.array(fine.clusterCenters()), sizes, max_clusters)
         labelled = fine.transform(printed).withColumn("layout", F.lit(clusters.astype(str).tolist())[F.col("group")])

@@ -81,7 +81,8 @@ def backlog_by_minute(summaries: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(change > 0) as n_entered"), F.expr("count_if(change < 0) as n_left"))
     )
     day = F.col("minute_start").cast("date")
-    return over_earlier_rows(minutes, [], ["minute_start"], day, before=(F.sum, F.expr("n_entered - n_left"))).selectExpr(
+    minutes = over_earlier_rows(minutes, [], ["minute_start"], day, before=(F.sum, F.expr("n_entered - n_left")))
+    return minutes.selectExpr(
         "minute_start", "n_entered", "n_left", "coalesce(before, 0) + n_entered - n_left as depth"
     )
 

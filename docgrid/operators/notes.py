@@ -23,7 +23,8 @@ def note_fields(page_texts: DataFrame) -> DataFrame:
     space = rf"[{WHITE_SPACE_CLASS}&&[^\n]]"
     labels = f"{space}++".join(map(re.escape, FIELD_LABELS))
     next_line = F.regexp_extract("text", rf"(?md)^{space}*+{labels}{space}*+$\n?(.*)", 1)
-    fields = (f"if(size(found) = {len(HEADER_CELLS)}, found[{i}], null) as {name}" for i, name in enumerate(HEADER_CELLS))
+    complete = f"size(found) = {len(HEADER_CELLS)}"
+    fields = (f"if({complete}, found[{i}], null) as {name}" for i, name in enumerate(HEADER_CELLS))
     return page_texts.withColumn("found", tokens(next_line)).selectExpr("doc_id", "page", *fields).distinct()
 
 
@@ -69,7 +70,8 @@ def note_families(fields: DataFrame) -> DataFrame:
 
 def content_digests(page_texts: DataFrame) -> DataFrame:
     """(doc_id, digest) for documents with text: a fingerprint of their tokens, wherever the pages break."""
-    blocks = stage(page_blocks(page_texts).select("doc_id", "block", tokens(F.array_join("pages.text", " ")).alias("tokens")))
+    block_tokens = tokens(F.array_join("pages.text", " ")).alias("tokens")
+    blocks = stage(page_blocks(page_texts).select("doc_id", "block", block_tokens))
     earlier = "partition by doc_id order by block rows between unbounded preceding and 1 preceding"
     offsets = blocks.selectExpr("doc_id", "block", f"coalesce(sum(size(tokens)) over ({earlier}), 0) as tokens_before")
     return (

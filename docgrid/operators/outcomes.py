@@ -26,7 +26,7 @@ _STAGES = {
     region: (
         f"if({region}.status in ('ambiguous_columns', 'other_flavor'), {region}.status, null)",
         f"""if({region}.status = 'other_flavor',
-               'The rule asks for ruled tables here, which are extracted by their own job.',
+               'The rule asks for ruled tables here, which load_lattice_regions extracts.',
                'The ' || {region}.n_tables || ' page tables repeat a column name and differ in their columns.')""",
     )
     for region in REGIONS
@@ -61,7 +61,8 @@ def with_outcome(reports: DataFrame) -> DataFrame:
 
 def failures(reports: DataFrame, stages: Iterable[str] = tuple(_STAGES)) -> DataFrame:
     """(doc_id, stage, object_key, reason, detail) for each of the stages at which a document failed."""
-    checks = ", ".join("struct('{}' as stage, {} as reason, {} as detail)".format(name, *_STAGES[name]) for name in stages)
+    check = "struct('{}' as stage, {} as reason, {} as detail)"
+    checks = ", ".join(check.format(name, *_STAGES[name]) for name in stages)
     return (
         reports.selectExpr("doc_id", "object_key", f"inline(array({checks}))")
         .where("reason is not null")
@@ -71,17 +72,21 @@ def failures(reports: DataFrame, stages: Iterable[str] = tuple(_STAGES)) -> Data
 
 def outcome_metrics(reports: DataFrame) -> DataFrame:
     """Documents, outcomes and rows per upload day and rule, per day, and overall."""
+    # A rollup of no rows has no overall row; one blank report, which counts for nothing, provides it.
+    blank = reports.sparkSession.sql("select bigint(null) as doc_id")
     return (
-        reports.withColumn("upload_day", F.col("uploaded_at").cast("date"))
+        reports.unionByName(blank, allowMissingColumns=True)
+        .withColumn("upload_day", F.col("uploaded_at").cast("date"))
         .rollup("upload_day", "rule_key")
         .agg(
             F.expr("case grouping_id() when 0 then 'day_rule' when 1 then 'day' else 'all' end as level"),
-            F.expr("count(*) as n_docs"),
+            F.expr("count(doc_id) as n_docs"),
             *(F.expr(f"count_if(outcome = '{outcome}') as n_{outcome}") for outcome in ("ok", "partial", "failed")),
             F.expr("count_if(outcome = 'ok' and stored_nothing) as n_silent"),
-            F.expr("sum(text_rows) as text_rows"),
-            F.expr("sum(main_rows + small_rows) as table_rows"),
+            F.expr("coalesce(sum(text_rows), 0) as text_rows"),
+            F.expr("coalesce(sum(main_rows + small_rows), 0) as table_rows"),
         )
+        .where("n_docs > 0 or level = 'all'")
         .selectExpr("level", "* except (level)")
     )
 
@@ -93,7 +98,7 @@ def compare_paths(text_rows: DataFrame, main_tables: DataFrame) -> DataFrame:
     """
 
     def signature(values: str) -> Column:
-        return F.regexp_replace(F.expr(f"array_join({values}, '')"), f"[./n{WHITE_SPACE_CLASS}]+", "").alias("signature")
+        return F.regexp_replace(F.array_join(F.expr(values), ""), f"[./n{WHITE_SPACE_CLASS}]+", "").alias("signature")
 
     from_text = text_rows.select("doc_id", signature("tokens"), F.lit(True).alias("is_text"))
     from_tables = main_tables.selectExpr("doc_id", "columns", "explode(grid) as cells").select(

@@ -7,6 +7,7 @@ spreads any collection evenly, and everything else about a page is an array expr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docgrid.functions.evaluation import computed_once
 from docgrid.functions.text import has_text
 
 PAGE = ["doc_id", "page"]
@@ -17,11 +18,10 @@ TOLERANCE = 2
 
 def page_pieces(fragments: DataFrame) -> DataFrame:
     """(doc_id, page, pieces) for every page with text: its non-blank fragments from the top down, repeats once."""
-    # Exploding the piece makes generated code build it, which halves the cost of collecting it.
-    piece = "explode(array(struct(y0, x0, seq, x1, (x0 + x1) / 2 as x_mid, text))) as piece"
+    piece = F.expr("struct(y0, x0, seq, x1, (x0 + x1) / 2 as x_mid, text)")
     return (
         fragments.where(has_text("text"))
-        .selectExpr(*PAGE, piece)
+        .select(*PAGE, computed_once(piece).alias("piece"))
         .groupBy(*PAGE)
         .agg(F.sort_array(F.collect_set("piece"), asc=False).alias("pieces"))
     )

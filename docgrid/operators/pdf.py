@@ -32,13 +32,15 @@ _ESCAPE_LETTERS, _CONTROLS = "nrtbf", "\n\r\t\b\f"
 # WinAnsi differs from Latin-1 only in the codes 128 to 159.
 _WIN_ANSI = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
 
+_PAGE_NUMBER = "coalesce(position + 1, 0) as page"
 
-def file_kind(content: str = "content") -> Column:
-    """A first look at a file's bytes: 'empty', 'not_pdf', 'truncated' or 'pdf'."""
-    return F.expr(rf"""
-        case when length({content}) = 0 then 'empty'
-             when not startswith({content}, binary('%PDF-')) then 'not_pdf'
-             when decode({content}, 'ISO-8859-1') not rlike r'%%EOF[\r\n]*+\z' then 'truncated'
+
+def file_kind() -> Column:
+    """A first look at a file's `content`: 'empty', 'not_pdf', 'truncated' or 'pdf'."""
+    return F.expr(r"""
+        case when length(content) = 0 then 'empty'
+             when not startswith(content, binary('%PDF-')) then 'not_pdf'
+             when decode(content, 'ISO-8859-1') not rlike r'%%EOF[\r\n]*+\z' then 'truncated'
              else 'pdf' end
     """)
 
@@ -81,7 +83,7 @@ def decode_files(files: DataFrame, password: Column | None = None) -> DataFrame:
         .selectExpr(*kept, "file.status", "file.locked", "posexplode_outer(file.streams) as (position, stream)")
         .withColumn("stream", F.decode("stream", "ISO-8859-1"))
         .withColumn("drawn", drawn)
-        .selectExpr(*kept, "coalesce(position + 1, 0) as page", "status", "locked", f"transform(drawn, d -> {piece}) as pieces")
+        .selectExpr(*kept, _PAGE_NUMBER, "status", "locked", f"transform(drawn, d -> {piece}) as pieces")
     )
 
 
@@ -90,7 +92,9 @@ def simple_decoder(data: bytes) -> Iterator[list[Piece]]:
 
     def resolve(escape: re.Match[str]) -> str:
         code = escape[0][1:]
-        return chr(int(code, 8) % 256) if "0" <= code < "8" else code.translate(str.maketrans(_ESCAPE_LETTERS, _CONTROLS))
+        if "0" <= code < "8":
+            return chr(int(code, 8) % 256)
+        return code.translate(str.maketrans(_ESCAPE_LETTERS, _CONTROLS))
 
     def piece(size: str, x: str, y: str, literal: str) -> Piece:
         text = re.sub(f"(?s){_ESCAPE}", resolve, literal).translate(win_ansi)
@@ -107,12 +111,13 @@ def simple_decoder(data: bytes) -> Iterator[list[Piece]]:
 def decode_with(files: DataFrame, decoder: Decoder) -> DataFrame:
     """Like `decode_files`, by the caller's decoder. What that raises is kept in `error`, with status 'unreadable'."""
 
+    def checked(x0: float, x1: float, y0: float, text: str) -> dict:
+        """Conversion errors must arise here, where they cost one file, and not in Arrow."""
+        return {"x0": float(x0), "x1": float(x1), "y0": float(y0), "text": text.encode().decode()}
+
     def attempt(data: bytes) -> tuple[str | None, list]:
         try:
-            pages = [
-                [{"x0": float(x0), "x1": float(x1), "y0": float(y0), "text": text.encode().decode()} for x0, x1, y0, text in page]
-                for page in decoder(data)
-            ]
+            pages = [[checked(*piece) for piece in page] for page in decoder(data)]
         except Exception as error:
             return repr(error), []
         return None if pages else "the file has no pages", pages
@@ -125,7 +130,7 @@ def decode_with(files: DataFrame, decoder: Decoder) -> DataFrame:
     return (
         files.select(*kept, decode.asNondeterministic()("content").alias("file"))
         .selectExpr(*kept, "file.error", "posexplode_outer(file.pages) as (position, pieces)")
-        .selectExpr(*kept, "coalesce(position + 1, 0) as page", "if(error is null, 'ok', 'unreadable') as status", "error", "pieces")
+        .selectExpr(*kept, _PAGE_NUMBER, "if(error is null, 'ok', 'unreadable') as status", "error", "pieces")
     )
 
 

@@ -7,6 +7,7 @@ from docgrid.defaults import TOTALS
 from docgrid.functions.names import clean_name
 from docgrid.functions.notation import read_amount
 from docgrid.operators.joins import join_aggregate, lookup_table
+from docgrid.storage import stage
 
 LOAD = ["doc_id", "target_table"]
 
@@ -68,16 +69,12 @@ def best_rules(documents: DataFrame, names: DataFrame, declared: DataFrame) -> D
 
 def heading_spellings(tables: DataFrame) -> DataFrame:
     """(name, clean_name, n_docs, n_spellings) for every column name of `grid.page_tables`."""
-    return (
+    headings = stage(
         tables.selectExpr("doc_id", "explode(transform(columns, c -> c.name)) as name")
         .groupBy("name")
         .agg(F.count_distinct("doc_id").alias("n_docs"))
         .withColumn("clean_name", clean_name("name"))
     )
-
-
-def count_spellings(headings: DataFrame) -> DataFrame:
-    """Add to `heading_spellings` the number of names that share each clean name."""
     spellings = headings.groupBy("clean_name").agg(F.count("*").alias("n_spellings"))
     return join_aggregate(headings, spellings, ["clean_name"]).select("name", "clean_name", "n_docs", "n_spellings")
 

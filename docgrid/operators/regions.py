@@ -1,6 +1,6 @@
 """The table path across pages: stack a document's page tables and attach its header to their rows.
 
-All functions take the result of `grid.page_tables`.
+`tables` is the result of `grid.page_tables`. Stacking reads it twice, so stage it first.
 """
 
 from datetime import date
@@ -157,7 +157,8 @@ def wide_rows(content: DataFrame, target_table: str, columns: dict[str, str], ru
     return (
         content.where(F.col("target_table") == target_table)
         .select("doc_id", "rows_before", picked.alias("picked"), F.posexplode("grid").alias("row_idx", "cells"))
-        .select("doc_id", F.expr("rows_before + row_idx as row_no"), *values, midnight(run_date).alias("insertion_date"))
+        .select("doc_id", F.expr("rows_before + row_idx as row_no"), *values)
+        .withColumn("insertion_date", midnight(run_date))
     )
 
 
@@ -186,7 +187,8 @@ def load_names(tables: DataFrame) -> DataFrame:
     usable = (
         region_summaries(tables)
         .where("n_rows > 0")
-        .selectExpr(*region, "coalesce(max(header_names) over (partition by doc_id, rule_key), array()) as header_names")
+        .withColumn("header_names", F.expr("coalesce(max(header_names) over (partition by doc_id, rule_key), array())"))
+        .select(*region, "header_names")
     )
     return (
         tables.where("target_table is not null and n_rows > 0")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docgrid.functions.evaluation import computed_once
 from docgrid.functions.notation import read_amount
 
 # A trade that can be credited to a day and a contract, and one that also has a price.
@@ -10,6 +11,12 @@ BOOKABLE = "cv in ('C', 'V') and qtde > 0 and data_pregao is not null and mercad
 PRICED = f"{BOOKABLE} and preco > 0"
 
 
+def _those(trades: DataFrame, condition: str, *cells: str) -> DataFrame:
+    """The cells of the trades that meet a condition, which is tested on the cells already read."""
+    trade = F.struct("cv", "qtde", "data_pregao", "mercadoria", *cells)
+    return trades.select(computed_once(trade).alias("trade")).select("trade.*").where(condition)
+
+
 def load_totals(trades: DataFrame) -> DataFrame:
     """(load_id, debitos, creditos, taxas, nr_nota, liquido): what each load's small table should say."""
     return (
@@ -40,13 +47,14 @@ def reconcile_totals(trades: DataFrame, summaries: DataFrame) -> DataFrame:
              else 'mismatch' end as status
     """
     difference = "cast(printed_net - computed_net as decimal(28,2)) as difference"
-    return computed.join(printed, "load_id", "full").selectExpr("load_id", "computed_net", "printed_net", difference, status)
+    both = computed.join(printed, "load_id", "full")
+    return both.selectExpr("load_id", "computed_net", "printed_net", difference, status)
 
 
 def daily_summary(trades: DataFrame) -> DataFrame:
     """Volume and prices per trade date and contract."""
     return (
-        trades.where(PRICED)
+        _those(trades, PRICED, "preco", "conta")
         .groupBy("data_pregao", "mercadoria")
         .agg(
             F.expr("count(*) as n_trades"),
@@ -69,7 +77,7 @@ def positions(trades: DataFrame) -> DataFrame:
     holding = ["conta", "mercadoria", "vcto"]
     open_quantity = F.sum("net_qtde").over(Window.partitionBy(*holding).orderBy("data_pregao"))
     return (
-        trades.where(f"{BOOKABLE} and conta is not null and vcto is not null")
+        _those(trades, f"{BOOKABLE} and conta is not null and vcto is not null", "conta", "vcto", "taxa")
         .groupBy(*holding, "data_pregao")
         .agg(F.expr("sum(if(cv = 'C', qtde, -qtde)) as net_qtde"), F.expr("coalesce(sum(taxa), 0) as fees"))
         .select(*holding, "data_pregao", "net_qtde", open_quantity.alias("open_qtde"), "fees")

@@ -2,12 +2,13 @@
 
 A section may be as long as its document, so it is handled in parts, one per chunk of text.
 `section_parts` works out what each chunk would contribute; the other functions take its result,
-decide from small per-part summaries which parts count, and number their lines.
+decide from small per-part summaries which parts count, and number their lines. All but
+`row_widths` read the parts twice, so stage them first.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docgrid.functions.text import tokens
@@ -46,6 +47,10 @@ class Markers:
     def closing(self) -> str:
         return "\n" + self.end
 
+    @property
+    def overlap(self) -> bool:
+        return self.start in self.end or any(self.start.startswith(self.end[i:]) for i in range(len(self.end)))
+
     def from_start(self, text: Column) -> Column:
         """The text from its first start marker on, null if it has none."""
         return F.when(text.contains(self.start), F.substr(text, F.instr(text, self.start)))
@@ -214,6 +219,8 @@ def all_sections(chunks: DataFrame, markers: Markers = Markers()) -> DataFrame:
     holds a start marker is a section from there on. Chunk summaries carry two things across
     chunks: whether a section is open, and how many have been closed.
     """
+    if markers.overlap:
+        raise ValueError("to tell sections apart, the start marker must not be able to begin inside the end marker")
     stretches = F.split("text", "".join(f"\\x{{{ord(character):x}}}" for character in markers.closing))
     chunks = chunks.select(
         "doc_id",

@@ -69,7 +69,8 @@ def typed(stored: DataFrame, *carry: Column | str) -> DataFrame:
 def with_problems(stored: DataFrame) -> DataFrame:
     """The typed rows with their `raw` cells and `problems`, the data rules they break."""
     broken = ", ".join(f"if({condition}, null, '{problem}')" for problem, condition in DATA_RULES.items())
-    return typed(stored, F.struct(*CELLS).alias("raw")).withColumn("problems", F.expr(f"array_compact(array({broken}))"))
+    problems = F.expr(f"array_compact(array({broken}))")
+    return typed(stored, F.struct(*CELLS).alias("raw")).withColumn("problems", problems)
 
 
 def fill_blanks(stored: DataFrame) -> DataFrame:
@@ -79,10 +80,11 @@ def fill_blanks(stored: DataFrame) -> DataFrame:
     above = {f"{name}_above": latest(F.col(name), "row_no") for name in CARRIED_DOWN}
     fallbacks = {name: F.col(f"{name}_above.value") for name in CARRIED_DOWN}
     fallbacks |= {name: F.lit(value) for name, value in CELL_DEFAULTS.items()}
+    filled = ((F.isnull(name) & fallback.isNotNull()).cast("int") for name, fallback in fallbacks.items())
     return over_earlier_rows(rows, ["load_id"], ["row_no"], row_block("row_no"), **above).select(
         *ROW,
         *(F.coalesce(name, fallback).alias(name) for name, fallback in fallbacks.items()),
-        sum((F.isnull(name) & fallback.isNotNull()).cast("int") for name, fallback in fallbacks.items()).alias("n_filled"),
+        sum(filled).alias("n_filled"),
     )
 
 
@@ -117,15 +119,28 @@ def with_note(rows: DataFrame) -> DataFrame:
     return rows.withColumn("note", trimmed_or_null("nr_nota"))
 
 
-def latest_per_note(rows: DataFrame, source: str, time: str) -> DataFrame:
-    """Of each `note`, the rows of the `source` with the latest `time`, then the greatest; rows without a note stay."""
-    winners = rows.groupBy("note").agg(F.max(F.struct(time, source))[source].alias(source), F.lit(True).alias("wins"))
-    return rows.join(winners, ["note", source], "left").where("wins or note is null").drop("wins")
-
-
 def current_rows(stored: DataFrame) -> DataFrame:
-    """The stored rows of each note's latest load, once each and with `note`, cells unchanged."""
-    return once_each(latest_per_note(with_note(stored), "load_id", "insertion_date"))
+    """The rows of each note's latest load and those without a note, once each, unchanged and with `note`."""
+    rows = with_note(stored)
+    latest_loads = rows.groupBy("note").agg(
+        F.expr("max(struct(insertion_date, load_id)).load_id as load_id"), F.lit(True).alias("is_latest")
+    )
+    kept = rows.join(latest_loads, ["note", "load_id"], "left").where("is_latest or note is null")
+    return once_each(kept.drop("is_latest"))
+
+
+def incoming_notes(extracted: DataFrame, objects: DataFrame, target: DataFrame) -> DataFrame:
+    """Of each extracted `note`, the rows of its latest upload, with `action`: 'replaced' if the target has the note."""
+    winners = (
+        extracted.select("note", "doc_id")
+        .distinct()
+        .join(objects, "doc_id")
+        .groupBy("note")
+        .agg(F.expr("max(struct(uploaded_at, doc_id)).doc_id as doc_id"))
+        .join(target.selectExpr("note", "'replaced' as action").distinct(), "note", "left")
+        .fillna("inserted", ["action"])
+    )
+    return join_aggregate(extracted, winners, ["note", "doc_id"])
 
 
 def _load_contents(stored: DataFrame) -> DataFrame:
@@ -147,7 +162,8 @@ def note_versions(stored: DataFrame) -> DataFrame:
     """One row per note and version; a load starts a version if its trades differ from the load before."""
     order = ["loaded_at", "load_id"]
     block = F.struct("loaded_at", row_block("load_id"))
-    loads = over_earlier_rows(stage(_load_contents(stored)), ["nr_nota"], order, block, before=latest(F.col("digest"), *order))
+    loads = stage(_load_contents(stored))
+    loads = over_earlier_rows(loads, ["nr_nota"], order, block, before=latest(F.col("digest"), *order))
     loads = stage(loads.selectExpr("nr_nota", *order, "n_rows", "int(not digest <=> before.value) as starts"))
     # A load that starts a version also ends the one before, so it is counted into both.
     return (

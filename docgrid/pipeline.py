@@ -1,6 +1,6 @@
 """The two extraction paths over a collection of documents, and their loading into the warehouse."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docgrid.defaults import CELLS, RUN_DATE, TRADES_TABLE
 from docgrid.operators import grid, notifications, outcomes, pdf, regions, sections
+from docgrid.operators.blocks import page_block
 from docgrid.operators.joins import KeySet
 from docgrid.operators.rules import assign_rules, compile_rules
 from docgrid.session import concurrently
@@ -46,14 +47,21 @@ class Collection:
         """Files of a drop folder, decoded once. Their `file_id` serves as `doc_id`."""
         pages = stage(pdf.decode_files(files))
         objects = folder.describe(pages.where("page <= 1")).selectExpr(
-            "file_id as doc_id", "file_name as object_key", "path", "size_bytes", "rule_key", "nullif(status, 'ok') as why_unreadable"
+            "file_id as doc_id",
+            "file_name as object_key",
+            "path",
+            "size_bytes",
+            "rule_key",
+            "nullif(status, 'ok') as why_unreadable",
         )
         readable = pages.where("status = 'ok'").withColumnRenamed("file_id", "doc_id")
-        return cls(objects, readable.select("doc_id", "page", pdf.page_text()), pdf.page_fragments(readable, "doc_id"), compiled)
+        page_texts = readable.select("doc_id", "page", pdf.page_text())
+        return cls(objects, page_texts, pdf.page_fragments(readable, "doc_id"), compiled)
 
     def only(self, doc_ids: KeySet) -> "Collection":
-        tables = ("objects", "page_texts", "fragments")
-        return replace(self, **{name: doc_ids.restrict(getattr(self, name)) for name in tables})
+        """Just these documents. Fragments need not be cut exactly, as they are joined to the objects anyway."""
+        page_texts = doc_ids.restrict(self.page_texts, page_block())
+        return Collection(doc_ids.restrict(self.objects), page_texts, doc_ids.narrow(self.fragments), self.rules)
 
     def section_parts(self) -> DataFrame:
         return sections.section_parts(self.page_texts)
@@ -66,7 +74,8 @@ class Collection:
 
     def trades(self, run_date: date) -> DataFrame:
         """The rows for the default rule's trades table, in its columns."""
-        content = regions.content_tables(stage(self.page_tables().where(f"region = 'header' or target_table = '{TRADES_TABLE}'")))
+        areas = self.areas().where(f"region = 'header' or target_table = '{TRADES_TABLE}'")
+        content = regions.content_tables(stage(grid.page_tables(areas)))
         return regions.wide_rows(content, TRADES_TABLE, {name: name for name in CELLS}, run_date)
 
     def region_reports(self, tables: DataFrame | None = None) -> DataFrame:
@@ -84,16 +93,16 @@ class Collection:
 
 
 def store_rows(collection: Collection, doc_ids: KeySet, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Run both paths side by side over a collection whose ids are `doc_ids`, append their rows and return the reports."""
+    """Run both paths side by side over the documents `doc_ids`, append their rows and return the reports."""
 
     def text_path() -> DataFrame:
         parts = stage(collection.section_parts())
-        warehouse.pdf_text.append(sections.text_cells(parts), doc_ids.restrict)
+        warehouse.pdf_text.append(sections.text_cells(parts), doc_ids.narrow)
         return parts
 
     def table_path() -> DataFrame:
         tables = stage(collection.page_tables())
-        warehouse.targets.append(regions.target_cells(tables, run_date), doc_ids.restrict)
+        warehouse.targets.append(regions.target_cells(tables, run_date), doc_ids.narrow)
         return tables
 
     return collection.reports(*concurrently(warehouse.spark, text_path, table_path))
@@ -120,7 +129,7 @@ class Ingestion:
         if fresh.size:
             reports = store_rows(self.collection.only(fresh), fresh, self.warehouse, self.run_date)
             reason = F.expr("if(outcome = 'ok', null, 'text ' || text_status || ', rule ' || rule_status)")
-            loaded.append(reports.withColumn("reason", reason), fresh.restrict)
+            loaded.append(reports.withColumn("reason", reason), fresh.narrow)
         return named.restrict(loaded.read())
 
     def load(self, messages: DataFrame) -> DataFrame:
@@ -135,11 +144,14 @@ class Ingestion:
         )
 
     def acknowledge(self, deliveries: DataFrame) -> None:
-        """Quarantine the deliveries that did not fully succeed, then enter them all in the ledger."""
-        ledger = self.warehouse.deliveries
-        narrow = KeySet(deliveries, "receipt_handle").restrict if ledger.exists() else None
-        self.warehouse.quarantined_deliveries.append(deliveries.where("outcome != 'ok'"), narrow)
-        ledger.append(deliveries, narrow)
+        """Enter the deliveries in the ledger, and quarantine those that did not fully succeed."""
+        ledger, quarantine = self.warehouse.deliveries, self.warehouse.quarantined_deliveries
+        narrow = KeySet(deliveries, "receipt_handle").narrow if ledger.exists() else None
+        concurrently(
+            self.warehouse.spark,
+            lambda: ledger.append(deliveries, narrow),
+            lambda: quarantine.append(deliveries.where("outcome != 'ok'"), narrow),
+        )
 
     def process(self, messages: DataFrame) -> None:
         self.acknowledge(self.load(messages))

@@ -21,30 +21,36 @@ from docgrid.sources.tables import Inputs
 from docgrid.storage import stage
 
 
+def _stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).on_all_cores("pdf_files")
+
+
 def _drop_folder(spark: SparkSession, data_dir: str, folder: str | None) -> DropFolder:
-    return DropFolder(spark, folder) if folder else DropFolder.unpack(Inputs(spark, data_dir)["pdf_files"])
+    return DropFolder(spark, folder) if folder else DropFolder.unpack(_stored_files(spark, data_dir))
 
 
 def scan_documents(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """List a folder's PDF files with size, digest and a first health check, and point each copy to its original."""
     drop = _drop_folder(spark, data_dir, folder)
     files = drop.read().select(
-        "file_id", "path", F.col("size_bytes").alias("n_bytes"), F.sha2("content", 256).alias("sha256"), pdf.file_kind().alias("kind")
+        "file_id", "path", "size_bytes", F.sha2("content", 256).alias("sha256"), pdf.file_kind().alias("kind")
     )
     files = stage(drop.describe(files).where(F.col("file_name").rlike(r"(?i)\.pdf\z")))
     originals = files.groupBy("sha256").agg(F.min("file_id").alias("first_file_id"))
-    return join_aggregate(files, originals, ["sha256"]).select("file_id", "file_name", "n_bytes", "sha256", "kind", "first_file_id")
+    return join_aggregate(files, originals, ["sha256"]).selectExpr(
+        "file_id", "file_name", "size_bytes as n_bytes", "sha256", "kind", "first_file_id"
+    )
 
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each stored file into its page texts; a file that cannot be read gives one row that says why."""
-    pages = pdf.decode_files(Inputs(spark, data_dir)["pdf_files"])
+    pages = pdf.decode_files(_stored_files(spark, data_dir))
     return pages.select("file_id", "page", "status", pdf.page_text())
 
 
 def decode_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each readable stored file into positioned pieces of text, the input of the table path."""
-    return pdf.page_fragments(pdf.decode_files(Inputs(spark, data_dir)["pdf_files"]), "file_id")
+    return pdf.page_fragments(pdf.decode_files(_stored_files(spark, data_dir)), "file_id")
 
 
 def decode_protected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +71,13 @@ def decode_general_pdf(spark: SparkSession, data_dir: str, *, decoder: pdf.Decod
 
     A file on which the decoder raises gives one row with the error, and never fails the job.
     """
-    pages = pdf.decode_with(Inputs(spark, data_dir)["pdf_files"], decoder)
+    pages = pdf.decode_with(_stored_files(spark, data_dir), decoder)
     return pages.select("file_id", "page", "status", "error", pdf.page_text(), "pieces")
 
 
-def load_pdf_text(spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None) -> DataFrame:
+def load_pdf_text(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """Run the text path on a folder of files, append the rows to `pdf_text`, and return that table.
 
     Files that are empty, unreadable or encrypted, or whose widths mismatch, go to `quarantined_text_files`.
@@ -101,7 +109,8 @@ def load_pdf_tables(
     drop, warehouse = _drop_folder(spark, data_dir, folder), Warehouse(spark, output)
     files = Collection.of_files(drop, drop.read(), compile_rules(Inputs(spark, data_dir)["extraction_rules"]))
     text_status = F.expr("if(why_unreadable is null, null, 'unreadable')")
-    failed = outcomes.failures(assign_rules(files.objects, files.rules).withColumn("text_status", text_status), ["decode", "rule"])
+    reports = assign_rules(files.objects, files.rules).withColumn("text_status", text_status)
+    failed = outcomes.failures(reports, ["decode", "rule"])
     concurrently(
         spark,
         lambda: warehouse.targets.append(regions.target_cells(stage(files.page_tables()), run_date)),

@@ -47,8 +47,7 @@ def ingest_pending(
 
     keys = stage(messages.message_keys(notifications.with_object_key(inputs["queue_messages"]), acks.read()))
     pending = notifications.with_document(messages.pending_messages(keys), ingestion.collection.objects)
-    handled = notifications.with_document(messages.key_progress(keys), ingestion.collection.objects)
-    pending = stage(join_aggregate(pending, handled.select("doc_id", "any_done"), ["doc_id"], "left"))
+    pending = stage(join_aggregate(pending, messages.key_progress(keys), ["object_key"], "left"))
     loaded = ingestion.load_documents(pending.where("not any_done"))
     acks.append(pending.selectExpr("receipt_handle", "convert_timezone('UTC', localtimestamp()) as acked_at"))
 
@@ -70,7 +69,8 @@ def backfill_bucket(
     They are unannounced, announced only in a later record, or announced with '+' for a space.
     """
     ingestion = _ingestion(spark, data_dir, output, run_date)
-    unreached = stage(notifications.unreached_objects(ingestion.collection.objects, Inputs(spark, data_dir)["queue_messages"]))
+    inputs = Inputs(spark, data_dir)
+    unreached = stage(notifications.unreached_objects(inputs["bucket_objects"], inputs["queue_messages"]))
     return unreached.join(ingestion.load_documents(unreached).drop("reason"), "doc_id")
 
 
@@ -87,8 +87,12 @@ def clean_source(spark: SparkSession, data_dir: str, *, output: str | None = Non
              when outcome != 'ok' then 'keep_failed'
              else 'delete' end as action
     """)
-    reports = Collection.of_bucket(spark, data_dir).reports().join(messages.key_progress(keys), "object_key", "left")
-    decided = stage(reports.select(*inputs["bucket_objects"].columns, action))
+    objects = inputs["bucket_objects"]
+    decided = stage(
+        objects.join(Collection.of_bucket(spark, data_dir).reports().select("doc_id", "outcome"), "doc_id")
+        .join(messages.key_progress(keys), "object_key", "left")
+        .select(*objects.columns, action)
+    )
     concurrently(
         spark,
         lambda: warehouse.publish("keys_to_delete", decided.where("action = 'delete'").select("object_key")),

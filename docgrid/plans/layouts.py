@@ -16,6 +16,11 @@ from docgrid.storage import stage
 log = logging.getLogger(__name__)
 
 
+def _training_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return document_pages(inputs["text_fragments"], inputs["layout_labels"].where("fold = 'train'"))
+
+
 def ruled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables drawn with ruling lines on every page."""
     return lattice.table_outlines(lattice.find_ruled_tables(Inputs(spark, data_dir)["ruling_lines"]))
@@ -32,7 +37,14 @@ def detect_table_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.unruled_tables(page_pieces(Inputs(spark, data_dir)["text_fragments"])).drop("pieces")
 
 
-def frequent_anchors(spark: SparkSession, data_dir: str, *, min_share: float = 0.02, band_height: float = 20) -> DataFrame:
+def detected_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the cells of the unruled tables on every page, for documents that no rule fits yet."""
+    return geometry.unruled_cells(page_pieces(Inputs(spark, data_dir)["text_fragments"]))
+
+
+def frequent_anchors(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.02, band_height: float = 20
+) -> DataFrame:
     """Find the texts that recur at one height on many pages, as anchors for new rules."""
     anchors = layouts.recurring_texts(Inputs(spark, data_dir)["text_fragments"], min_share, band_height)
     return anchors.withColumnRenamed("n_pages", "approx_pages")
@@ -40,9 +52,12 @@ def frequent_anchors(spark: SparkSession, data_dir: str, *, min_share: float = 0
 
 def learn_separators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each layout's column separators from the trade lines of its training documents."""
-    inputs = Inputs(spark, data_dir)
-    training = inputs["layout_labels"].where("fold = 'train'").select("doc_id", "layout")
-    return geometry.separators_between_columns(geometry.trade_ink(document_pages(inputs["text_fragments"], training)))
+    return geometry.separators_between_columns(geometry.trade_ink(_training_pages(spark, data_dir)))
+
+
+def draft_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft an extraction rule for each labelled layout, so that nobody has to read coordinates off a plot."""
+    return geometry.drafted_rules(stage(geometry.region_examples(_training_pages(spark, data_dir))))
 
 
 def predict_layout(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -72,4 +87,5 @@ def predict_layout(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 def cluster_layouts(spark: SparkSession, data_dir: str, *, max_clusters: int = layouts.MAX_CLUSTERS) -> DataFrame:
     """Discover the collection's layouts without labels, with one example each, to show which rules need writing."""
-    return layouts.discover_layouts(stage(layouts.page_features(Inputs(spark, data_dir)["text_fragments"])), max_clusters)
+    pages = stage(layouts.page_features(Inputs(spark, data_dir)["text_fragments"]))
+    return layouts.discover_layouts(pages, max_clusters)

@@ -70,7 +70,8 @@ def best_fit_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bucket = Collection.of_bucket(spark, data_dir)
     candidates = bucket.rules.where("problem is null").agg(F.collect_list("rule_key")).scalar()
-    pages = page_pieces(bucket.fragments).withColumn("candidates", candidates).withColumn("rule_key", F.explode_outer("candidates"))
+    pages = page_pieces(bucket.fragments).withColumn("candidates", candidates)
+    pages = pages.withColumn("rule_key", F.explode_outer("candidates"))
     names = regions.load_names(stage(grid.page_tables(grid.crop_areas(pages, bucket.rules)).drop("grid")))
     return quality.best_rules(rules.with_default_rule(bucket.objects), names, _declared(spark, data_dir))
 

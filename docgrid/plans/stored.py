@@ -67,7 +67,8 @@ def validate_trades(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     warehouse = Warehouse(spark, output)
     checked = trades.with_problems(trades.once_each(_stored(spark, data_dir)))
-    checked = stage(checked.withColumns({"sound": F.expr("size(problems) = 0"), "raw": F.expr("if(size(problems) > 0, raw, null)")}), "sound")
+    checked = checked.withColumn("sound", F.size("problems") == 0).withColumn("raw", F.expr("if(sound, null, raw)"))
+    checked = stage(checked, "sound")
     _, rejected = concurrently(
         spark,
         lambda: warehouse.publish("clean_trades", checked.where("sound").drop("sound", "raw", "problems")),
@@ -117,7 +118,8 @@ def insert_missing_summaries(
     """
     summaries = Warehouse(spark, output).table("summaries", SCHEMAS["stored_summaries"], ("load_id",))
     summaries.append(Inputs(spark, data_dir)["stored_summaries"])
-    unsummarised = _stored(spark, data_dir).join(summaries.read(), "load_id", "left_anti")
+    # Repartitioning by row keeps a long load from staying in the one task that the join sent it to.
+    unsummarised = _stored(spark, data_dir).join(summaries.read(), "load_id", "left_anti").repartition(*trades.ROW)
     totals = reports.load_totals(trades.typed(trades.once_each(unsummarised)))
     totals = totals.withColumns({name: print_amount(F.col(name)) for name in TOTALS})
     inserted = summaries.append(spark.sql(_NEW_SUMMARIES, args={"run_date": run_date}, totals=totals))

@@ -19,7 +19,7 @@ def load_rules(spark: SparkSession, data_dir: str, *, output: str | None = None)
     Each malformed rule is reported in `invalid_rules` with everything that is wrong with it.
     """
     compiled = rules.compile_rules(Inputs(spark, data_dir)["extraction_rules"])
-    Warehouse(spark, output).publish("invalid_rules", compiled.where("problem is not null").select("rule_key", "problem"))
+    Warehouse(spark, output).publish("invalid_rules", compiled.select("rule_key", "problem").dropna())
     return rules.rule_areas(compiled).drop("strip_text", "page_ranges")
 
 
@@ -58,12 +58,13 @@ def region_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the header values attached to all of a document's rows, and count where later pages differ."""
-    return regions.header_variations(stage(Collection.of_bucket(spark, data_dir).page_tables().where("region = 'header'")))
+    headers = Collection.of_bucket(spark, data_dir).page_tables().where("region = 'header'")
+    return regions.header_variations(stage(headers))
 
 
 def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every column heading to its database-safe name, and show which spellings collapse into one."""
-    return quality.count_spellings(stage(quality.heading_spellings(Collection.of_bucket(spark, data_dir).page_tables())))
+    return quality.heading_spellings(Collection.of_bucket(spark, data_dir).page_tables())
 
 
 def main_rows_wide(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,10 +1,10 @@
 """Jobs on the decoded text of pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from docgrid.functions.text import has_text
 from docgrid.operators import chunks, notes, outcomes, sections
+from docgrid.operators.blocks import page_block
+from docgrid.operators.joins import KeySet
 from docgrid.operators.sections import Markers
 from docgrid.session import concurrently
 from docgrid.sinks.warehouse import Warehouse
@@ -30,19 +30,7 @@ def _load(parts: DataFrame, warehouse: Warehouse) -> None:
 def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each bucket object's pages, and those that are blank or lost."""
     inputs = Inputs(spark, data_dir)
-    counts = (
-        inputs["page_texts"]
-        .select("doc_id", "page", has_text("text").alias("has_text"))
-        .distinct()
-        .groupBy("doc_id")
-        .agg(
-            F.expr("count(*) as n_pages"),
-            F.expr("max(page) as last_page"),
-            F.expr("count_if(not has_text) as n_blank"),
-            F.expr("greatest(max(page), 0) - count_if(page > 0) as n_lost"),
-        )
-    )
-    return inputs["bucket_objects"].select("doc_id").join(counts, "doc_id", "left").fillna(0, ["n_pages", "n_blank", "n_lost"])
+    return chunks.count_pages(inputs["bucket_objects"], inputs["page_texts"])
 
 
 def document_text(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -95,9 +83,9 @@ def retry_fused_pages(
 
     Recovered rows are appended to `pdf_text`; documents that still mismatch stay in `quarantined_sections`.
     """
-    first_try = check_row_widths(spark, data_dir, markers=markers)
-    lost = stage(first_try.where("status in ('width_mismatch', 'no_section')").selectExpr("doc_id", "status as old_status"))
-    pages = Inputs(spark, data_dir)["page_texts"].join(lost, "doc_id", "left_semi")
+    first_try = check_row_widths(spark, data_dir, markers=markers).selectExpr("doc_id", "status as old_status")
+    lost = stage(first_try.where("old_status in ('width_mismatch', 'no_section')"))
+    pages = KeySet(lost, "doc_id").restrict(Inputs(spark, data_dir)["page_texts"], page_block())
     parts = stage(sections.section_parts(chunks.keep_pages_apart(pages), markers))
     _load(parts, Warehouse(spark, output))
     return lost.join(sections.row_widths(parts), "doc_id").selectExpr(

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Notes are files of a few kilobytes; by default a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A batch of the service compiles more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -49,6 +49,13 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table for reading, with the schema and key that its files record."""
+        stored = spark.read.option("basePath", path).parquet(*finished_revisions(spark, path))
+        schema = stored.drop("_removed", "revision").schema
+        return cls(spark, path, schema, tuple(field.name for field in schema if field.metadata.get("key")))
+
     def exists(self) -> bool:
         return any(finished_revisions(self.spark, self.path))
 
@@ -65,7 +72,7 @@ class Table:
             newer = self._scan(*replacements).select(*self.key, "revision").distinct()
             same_key = [rows[name] == newer[name] for name in self.key]
             rows = rows.join(newer, [*same_key, rows.revision < newer.revision], "left_anti")
-        return rows.where("_removed is null").select(*self.schema.names)
+        return rows.where("_removed is null").select(self._columns)
 
     def append(self, rows: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, creating the table if absent; return those added.
@@ -75,28 +82,35 @@ class Table:
         if self.exists():
             stored = narrow(self.read()) if narrow else self.read()
             rows = join_aggregate(rows, stored.select(*self.key).distinct(), self.key, "left_anti")
-        return self._write(rows.select(*self.schema.names), APPEND)
+        return self._write(rows.select(self._columns), APPEND)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put the rows in place of those stored under their keys; `keys` without new rows are emptied."""
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(self._columns)
         if keys is not None and self.exists():
             rows = rows.unionByName(keys.select(*self.key, F.lit(True).alias("_removed")), allowMissingColumns=True)
         self._write(rows, REPLACE)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        return self._write(rows.select(*self.schema.names), FULL)
+        return self._write(rows.select(self._columns), FULL)
 
     def compact(self) -> None:
         """Fold all revisions into one with files of even size; older folders are not read again."""
         self.publish(self.read().hint("rebalance", *self.partition_by))
 
+    @property
+    def _columns(self) -> list[str]:
+        """The names quoted, since those that come from documents may hold any character."""
+        return [f"`{name.replace('`', '``')}`" for name in self.schema.names]
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = next_revision(self.spark, self.path, kind)
+        for name in self.key:
+            rows = rows.withMetadata(name, {"key": True})
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(folder)
-        return self._scan(folder).select(*self.schema.names)
+        return self._scan(folder).select(self._columns)
 
     def _scan(self, *folders: str) -> DataFrame:
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("revision", "string")

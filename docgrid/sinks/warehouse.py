@@ -20,6 +20,10 @@ class Warehouse:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, f"{self.root}/{name}", schema, key, partition_by)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that a job has written."""
+        return Table.open(self.spark, f"{self.root}/{name}").read()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as the whole content of a table, and return it as stored."""
         return self.table(name, rows.schema).publish(rows)

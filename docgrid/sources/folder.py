@@ -58,7 +58,7 @@ class DropFolder:
     def unpack(cls, pdf_files: DataFrame) -> "DropFolder":
         """Write the files kept in a table to a new working folder on shared storage."""
         spark = pdf_files.sparkSession
-        folder = cls(spark, storage.scratch_folder(spark, "files"), pdf_files.select("file_id", "file_name", "rule_key"))
+        folder = cls(spark, storage.scratch_folder(spark, "files"), pdf_files.drop("content", "modified_at"))
         storage.make_folder(spark, folder.location)
         root = folder.root
 

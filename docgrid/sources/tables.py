@@ -52,3 +52,8 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def on_all_cores(self, name: str) -> DataFrame:
+        """A table whose rows are costly to process, dealt out if it has fewer splits than there are cores."""
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

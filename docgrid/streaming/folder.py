@@ -44,7 +44,10 @@ def start_folder_watch(
             return ids.restrict(entries.selectExpr("*", "file_id as doc_id"))
 
         entries = store_rows(files, ids, warehouse, run_date or date.today()).selectExpr(
-            "*", "doc_id as file_id", "coalesce(why_unreadable, 'ok') as decode_status", "main_rows + small_rows as table_rows"
+            "*",
+            "doc_id as file_id",
+            "coalesce(why_unreadable, 'ok') as decode_status",
+            "main_rows + small_rows as table_rows",
         )
         ledger.append(entries, of_this_batch)
         folder.archive(of_this_batch(ledger.read()).where("outcome = 'ok'"))
@@ -55,8 +58,9 @@ def start_folder_watch(
 def stream_pdf_folder(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Pass the stored files through a watched working folder in waves, and report what became of each."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    folder = DropFolder.unpack(inputs["pdf_files"])
+    folder = DropFolder.unpack(inputs.on_all_cores("pdf_files"))
     wave = max(ceil(inputs["pdf_files"].count() / REPLAY_BATCHES), 1)
-    wait_for(start_folder_watch(folder, inputs["extraction_rules"], warehouse, run_date=run_date, batch_limit=wave, poll_seconds=None))
+    rules = inputs["extraction_rules"]
+    wait_for(start_folder_watch(folder, rules, warehouse, run_date=run_date, batch_limit=wave, poll_seconds=None))
     remaining = folder.listing().selectExpr("file_id", "false as cleared")
     return processed_files(warehouse).read().drop("path").join(remaining, "file_id", "left").fillna(True, ["cleared"])

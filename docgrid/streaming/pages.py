@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docgrid.operators import sections
+from docgrid.operators.blocks import page_block
 from docgrid.operators.joins import KeySet
 from docgrid.session import concurrently
 from docgrid.sinks.table import Table
@@ -28,8 +29,8 @@ def start_page_assembly(pages: Feed, warehouse: Warehouse, poll_seconds: int | N
 
     def reassemble(batch: DataFrame, _: int) -> None:
         touched = KeySet(batch, "doc_id")
-        received.append(batch.dropDuplicates(["doc_id", "page"]), touched.restrict)
-        known = touched.restrict(received.read())
+        received.append(batch.dropDuplicates(["doc_id", "page"]), touched.narrow)
+        known = touched.restrict(received.read(), page_block())
         parts = stage(sections.section_parts(known))
         statuses = sections.row_widths(parts).join(known.groupBy("doc_id").agg(F.count("*").alias("n_pages")), "doc_id")
         concurrently(

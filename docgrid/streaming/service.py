@@ -64,7 +64,9 @@ def ingest_queue_stream(spark: SparkSession, data_dir: str, *, run_date: date =
     return warehouse.deliveries.read()
 
 
-def ingest_after_restart(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, stop_at: int = 1) -> DataFrame:
+def ingest_after_restart(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, stop_at: int = 1
+) -> DataFrame:
     """Rehearse a recovery: stop the service at its worst moment, restart it, and count what is stored.
 
     The stop falls in batch `stop_at`, after the batch's rows are written and before it is acknowledged.

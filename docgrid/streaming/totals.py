@@ -45,7 +45,7 @@ def _shares(rows: DataFrame, batch_id: int) -> DataFrame:
 def _changes(shares: DataFrame, batch_id: int) -> DataFrame:
     """The shares that count since this batch, and negated, those that no longer do."""
     is_new = F.col("batch_id") == batch_id
-    history = KeySet(shares.where(is_new), "nr_nota").restrict(shares)
+    history = KeySet(shares.where(is_new), "nr_nota").restrict(shares, F.col("load_id"))
     load = F.struct("loaded_at", "load_id")
     current = history.groupBy("nr_nota").agg(
         F.max(load).load_id.alias("load_now"), F.max(F.when(~is_new, load)).load_id.alias("load_before")
@@ -60,7 +60,8 @@ def _changes(shares: DataFrame, batch_id: int) -> DataFrame:
 def start_daily_totals(rows: Feed, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
     """After each batch, upsert the groups it changed into `daily_totals`. A replayed batch changes nothing."""
     totals = daily_totals(warehouse)
-    shares = warehouse.table("load_shares", f"nr_nota string, load_id bigint, loaded_at timestamp_ntz, {_TOTALS}", ("batch_id",))
+    schema = f"nr_nota string, load_id bigint, loaded_at timestamp_ntz, {_TOTALS}"
+    shares = warehouse.table("load_shares", schema, ("batch_id",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         shares.append(_shares(batch, batch_id), lambda stored: stored.where(F.col("batch_id") == batch_id))
