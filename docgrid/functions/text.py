@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Every character that Python's str.split() splits at; the last of them is U+3000.
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
 
+# The same characters as a SQL literal.
+WHITE_SPACE_SQL = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "'"
+
 # The same characters as the body of a character class. Java matches this form much faster than ranges.
 WHITE_SPACE_CLASS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 TOKEN = f"[^{WHITE_SPACE_CLASS}]++"
@@ -32,11 +35,6 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def without(text: Column | str, characters: Column) -> Column:
-    """The text with every occurrence of each of the characters deleted."""
-    return F.call_function("translate", text, characters, F.lit(""))
-
-
 def ascii_upper(text: Column | str) -> Column:
     """Upper-case a to z and nothing else."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

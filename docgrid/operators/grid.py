@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docgrid.functions.text import trimmed, without
+from docgrid.functions.text import WHITE_SPACE_SQL
 from docgrid.operators.pages import document_pages, with_lines
 from docgrid.operators.rules import with_default_rule
 
@@ -34,45 +34,37 @@ def document_areas(documents: DataFrame, fragments: DataFrame, compiled: DataFra
     return crop_areas(document_pages(fragments, rules), compiled)
 
 
-def _column_of(piece: Column) -> Column:
-    """The number of `separators` at or left of the piece's midpoint."""
-    return F.size(F.filter("separators", lambda separator: separator <= piece.x_mid))
-
-
-def _stripped(piece: Column, characters: Column) -> Column:
-    return trimmed(without(piece.text, characters))
+def _placed(strip: str) -> str:
+    """SQL for the piece `p` with its column, and its text without the characters in the column `strip`."""
+    return f"""
+        struct(p.x0, p.seq, size(filter(separators, s -> s <= p.x_mid)) as col_idx,
+               btrim(translate(p.text, {strip}, ''), {WHITE_SPACE_SQL}) as text)
+    """
 
 
 def area_fragments(areas: DataFrame) -> DataFrame:
     """One row per piece of `crop_areas`, with its edges, its column and its stripped text."""
-    piece = F.col("piece")
-    return areas.withColumn("piece", F.explode("pieces")).select(
-        *PAGE_TABLE,
-        "rule_key",
-        "separators",
-        *(f"piece.{field}" for field in ("seq", "x0", "x1", "x_mid", "y0")),
-        _column_of(piece).alias("col_idx"),
-        _stripped(piece, F.col("strip_text")).alias("text"),
+    kept = (*PAGE_TABLE, "rule_key", "separators")
+    return (
+        areas.selectExpr(*kept, "strip_text", "explode(pieces) as p")
+        .selectExpr(*kept, "p", f"{_placed('strip_text')} as placed")
+        .select(*kept, "p.x1", "p.x_mid", "p.y0", "placed.*")
     )
 
 
-def lay_out(lines: Column | str, strip: Column) -> Column:
+def _lay_out(lines: str, strip: str = "strip_text") -> Column:
     """Each line as one value per column between the `separators`: its texts joined from left to right."""
-
-    def place(piece: Column) -> Column:
-        return F.struct(piece.x0, piece.seq, _column_of(piece).alias("col_idx"), _stripped(piece, strip).alias("text"))
-
-    def cell(line: Column, col_idx: Column) -> Column:
-        return F.array_join(F.array_remove(F.filter(line, lambda piece: piece.col_idx == col_idx).text, ""), " ")
-
-    placed = F.transform(lines, lambda line: F.sort_array(F.transform(line, place)))
-    columns = F.expr("sequence(0, size(separators))")
-    return F.transform(placed, lambda line: F.transform(columns, lambda col_idx: cell(line, col_idx)))
+    return F.expr(f"""
+        transform(
+            transform({lines}, line -> sort_array(transform(line, p -> {_placed(strip)}))),
+            line -> transform(sequence(0, size(separators)),
+                              c -> array_join(array_remove(filter(line, p -> p.col_idx = c).text, ''), ' ')))
+    """)
 
 
 def with_grid(tables: DataFrame) -> DataFrame:
     """Add `grid`, the values of each row, to tables that have `lines`, `separators` and `strip_text`."""
-    return tables.withColumn("grid", lay_out("lines", F.col("strip_text")))
+    return tables.withColumn("grid", _lay_out("lines"))
 
 
 def page_grids(areas: DataFrame) -> DataFrame:
@@ -103,7 +95,7 @@ def name_columns(grids: DataFrame) -> DataFrame:
     """
     return (
         grids.withColumn("promoted", F.expr("fix_header and size(lines) > 1"))
-        .withColumn("headings", lay_out(F.slice("lines", 1, 1), F.col("strip_text"))[0])
+        .withColumn("headings", _lay_out("slice(lines, 1, 1)")[0])
         .withColumn("columns", F.expr(columns))
         .selectExpr(
             *PAGE_TABLE,
@@ -137,7 +129,8 @@ def named_cells(tables: DataFrame, *keys: str) -> DataFrame:
 def changed_cells(areas: DataFrame, new_strip: str) -> DataFrame:
     """The grid cells whose value changes when `new_strip` takes the place of the areas' `strip_text`."""
     both = "zip_with(grid, new_grid, (old_value, new_value) -> arrays_zip(old_value, new_value))"
-    grids = page_grids(areas).withColumn("new_grid", lay_out("lines", F.lit(new_strip)))
+    grids = page_grids(areas.withColumn("new_strip", F.lit(new_strip)))
+    grids = grids.withColumn("new_grid", _lay_out("lines", "new_strip"))
     return (
         explode_grid(grids.withColumn("grid", F.expr(both)), *PAGE_TABLE, "rule_key")
         .select(*PAGE_TABLE, "row_idx", "col_idx", "rule_key", "value.old_value", "value.new_value")

@@ -74,7 +74,9 @@ class Collection:
 
     def trades(self, run_date: date) -> DataFrame:
         """The rows for the default rule's trades table, in its columns."""
-        areas = self.areas().where(f"region = 'header' or target_table = '{TRADES_TABLE}'")
+        rules = self.rules.where(F.array_contains("areas.target_table", TRADES_TABLE))
+        areas = grid.document_areas(self.objects, self.fragments, rules)
+        areas = areas.where(f"region = 'header' or target_table = '{TRADES_TABLE}'")
         content = regions.content_tables(stage(grid.page_tables(areas)))
         return regions.wide_rows(content, TRADES_TABLE, {name: name for name in CELLS}, run_date)
 
@@ -134,11 +136,14 @@ class Ingestion:
 
     def load(self, messages: DataFrame) -> DataFrame:
         """Load the documents that the deliveries name; return the deliveries with their outcomes."""
-        parsed = notifications.with_object_key(messages).select("receipt_handle", "message_id", "body", "object_key")
-        deliveries = stage(notifications.with_document(parsed, self.collection.objects))
+        parsed = notifications.with_object_key(messages)
+        parsed = stage(parsed.select("receipt_handle", "message_id", "body", "object_key"))
+        # Cutting the listing down first spares a small batch from shuffling all of it.
+        named = self.collection.objects.join(parsed.select("object_key").distinct(), "object_key", "left_semi")
+        named = stage(named.select("object_key", "doc_id"))
         outcome = F.expr("coalesce(outcome, if(object_key is null, 'bad_message', 'missing'))")
         return (
-            deliveries.join(self.load_documents(deliveries), "doc_id", "left")
+            parsed.join(named.join(self.load_documents(named), "doc_id"), "object_key", "left")
             .withColumns({"outcome": outcome, "reason": F.coalesce("reason", outcome)})
             .fillna(0, ROW_COUNTS)
         )

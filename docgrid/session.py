@@ -12,6 +12,7 @@ MAX_CONCURRENT_JOBS = 8
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
