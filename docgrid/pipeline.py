@@ -138,9 +138,7 @@ class Ingestion:
         """Load the documents that the deliveries name; return the deliveries with their outcomes."""
         parsed = notifications.with_object_key(messages)
         parsed = stage(parsed.select("receipt_handle", "message_id", "body", "object_key"))
-        # Cutting the listing down first spares a small batch from shuffling all of it.
-        named = self.collection.objects.join(parsed.select("object_key").distinct(), "object_key", "left_semi")
-        named = stage(named.select("object_key", "doc_id"))
+        named = stage(notifications.named_objects(self.collection.objects, parsed))
         outcome = F.expr("coalesce(outcome, if(object_key is null, 'bad_message', 'missing'))")
         return (
             parsed.join(named.join(self.load_documents(named), "doc_id"), "object_key", "left")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docgrid import storage
-from docgrid.operators.joins import join_aggregate
 
 APPEND, REPLACE, FULL = "append", "replace", "full"
 _PREFIX = "revision="
@@ -80,8 +79,10 @@ class Table:
         `narrow` may cut the stored rows down to those that can share a key with `rows`.
         """
         if self.exists():
-            stored = narrow(self.read()) if narrow else self.read()
-            rows = join_aggregate(rows, stored.select(*self.key).distinct(), self.key, "left_anti")
+            stored = (narrow(self.read()) if narrow else self.read()).select(*self.key).dropna()
+            # Left to find out at run time that there are few keys or none, Spark would first shuffle all new rows.
+            if not stored.isEmpty():
+                rows = rows.join(storage.stage(stored.distinct()), list(self.key), "left_anti")
         return self._write(rows.select(self._columns), APPEND)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:

@@ -1,9 +1,10 @@
-"""Start streaming queries and wait for them."""
+"""Start streaming queries, write their batches once, and wait for them."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from docgrid.sinks.table import Table
 from docgrid.storage import temporary_scratch
@@ -11,28 +12,50 @@ from docgrid.storage import temporary_scratch
 POLL_SECONDS = 20
 
 
-def writer(stream: DataFrame, progress_folder: str, poll_seconds: int | None) -> DataStreamWriter:
-    """A writer that polls at the given interval, or with None takes what is there and stops."""
-    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    return stream.writeStream.option("checkpointLocation", progress_folder).trigger(**trigger)
-
-
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_folder: str, poll_seconds: int | None
 ) -> StreamingQuery:
-    """Hand each batch to `handle`, which must be safe to repeat; its scratch files are cleared after each."""
+    """Hand each batch's new or changed rows to `handle`, which must be safe to repeat; then clear its scratch files.
+
+    The query polls at the given interval, or with None takes what is there and stops.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
             handle(batch, batch_id)
 
-    return writer(stream, progress_folder, poll_seconds).foreachBatch(run).start()
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
+    return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def keep_current(aggregate: DataFrame, table: Table, progress_folder: str, poll_seconds: int | None) -> StreamingQuery:
     """Upsert the groups of a streaming aggregate that each batch changed."""
-    updates = writer(aggregate, progress_folder, poll_seconds).outputMode("update")
-    return updates.foreachBatch(lambda changed, _: table.replace(changed)).start()
+    return for_each_batch(aggregate, lambda changed, _: table.replace(changed), progress_folder, poll_seconds)
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows to a table whose key is `batch_id`; a replay adds nothing."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    table.append(rows, lambda stored: stored.where(F.col("batch_id") == batch_id))
+
+
+def added_once(table: Table, changes: DataFrame, measures: list[str], batch_id: int) -> DataFrame:
+    """The table's groups with a batch's changes added to their measures, ready to replace the stored ones.
+
+    Each group records the last `batch_id` counted into it, so a replay yields no rows.
+    """
+    return (
+        changes.unionByName(table.read(), allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(
+            *(F.sum(name).alias(name) for name in measures),
+            F.bool_or(F.isnull("batch_id")).alias("changed"),
+            F.bool_or(F.col("batch_id").eqNullSafe(batch_id)).alias("counted"),
+        )
+        .where("changed and not counted")
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    )
 
 
 def wait_for(*queries: StreamingQuery) -> None:

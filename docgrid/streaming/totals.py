@@ -15,7 +15,7 @@ from docgrid.sinks.table import Table
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.feeds import Feed
 from docgrid.sources.tables import Inputs
-from docgrid.streaming.runner import POLL_SECONDS, for_each_batch, wait_for
+from docgrid.streaming.runner import POLL_SECONDS, added_once, append_once, for_each_batch, wait_for
 
 GROUP = ["data_pregao", "mercadoria"]
 MEASURES = ["n_trades", "volume", "turnover"]
@@ -27,7 +27,7 @@ def daily_totals(warehouse: Warehouse) -> Table:
     return warehouse.table("daily_totals", _TOTALS, tuple(GROUP))
 
 
-def _shares(rows: DataFrame, batch_id: int) -> DataFrame:
+def _shares(rows: DataFrame) -> DataFrame:
     """Rows that count towards no group still date their load, so they are kept with a null group."""
     return (
         trades.typed(rows)
@@ -37,7 +37,6 @@ def _shares(rows: DataFrame, batch_id: int) -> DataFrame:
             F.expr("count(*) as n_trades"),
             F.expr("sum(qtde) as volume"),
             F.expr("cast(sum(qtde * preco) as decimal(38,2)) as turnover"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
     )
 
@@ -64,19 +63,8 @@ def start_daily_totals(rows: Feed, warehouse: Warehouse, poll_seconds: int | Non
     shares = warehouse.table("load_shares", schema, ("batch_id",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        shares.append(_shares(batch, batch_id), lambda stored: stored.where(F.col("batch_id") == batch_id))
-        updated = (
-            _changes(shares.read(), batch_id)
-            .unionByName(totals.read(), allowMissingColumns=True)
-            .groupBy(*GROUP)
-            .agg(
-                *(F.sum(name).alias(name) for name in MEASURES),
-                F.bool_or(F.isnull("batch_id")).alias("changed"),
-                F.bool_or(F.col("batch_id").eqNullSafe(batch_id)).alias("applied"),
-            )
-            .where("changed and not applied")
-        )
-        totals.replace(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        append_once(shares, _shares(batch), batch_id)
+        totals.replace(added_once(totals, _changes(shares.read(), batch_id), MEASURES, batch_id))
 
     return for_each_batch(trades.once_each(rows.read()), apply, warehouse.progress_folder("daily_totals"), poll_seconds)
 
