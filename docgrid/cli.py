@@ -56,7 +56,7 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    folder, rules = DropFolder(spark, arguments.source), Inputs(spark, arguments.input)["extraction_rules"]
+    folder, rules = DropFolder.at(spark, arguments.source), Inputs(spark, arguments.input)["extraction_rules"]
     options = {name: getattr(arguments, name) for name in ("run_date", "batch_limit", "poll_seconds")}
     wait_for(start_folder_watch(folder, rules, Warehouse(spark, arguments.output), **options))
 

@@ -26,7 +26,7 @@ def _stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drop_folder(spark: SparkSession, data_dir: str, folder: str | None) -> DropFolder:
-    return DropFolder(spark, folder) if folder else DropFolder.unpack(_stored_files(spark, data_dir))
+    return DropFolder.at(spark, folder) if folder else DropFolder.unpack(_stored_files(spark, data_dir))
 
 
 def scan_documents(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -54,6 +54,14 @@ class DropFolder:
     def root(self) -> str:
         return storage.qualified(self.spark, self.location)
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "DropFolder":
+        """A folder that others fill, with files of any name. They must appear whole, for instance by renaming."""
+        folder = cls(spark, location)
+        if folder.root.startswith("file:") and storage.file_name_encoding(spark) != "UTF-8":
+            raise ValueError("start Spark under a UTF-8 locale, or it will overlook files with accents in their names")
+        return folder
+
     @classmethod
     def unpack(cls, pdf_files: DataFrame) -> "DropFolder":
         """Write the files kept in a table to a new working folder on shared storage."""

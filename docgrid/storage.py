@@ -41,6 +41,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def file_name_encoding(spark: SparkSession) -> str:
+    """How the JVM reads the names of local files; its locale decides."""
+    return spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -72,6 +72,7 @@ def test_only_strict_json_is_accepted_and_of_a_repeated_member_the_last_counts(s
     def body(members: str) -> str:
         return '{"Records": [{"s3": {"object": {' + members + "}}}]}"
 
+    # The corrupted bodies are made up for the test.
     cases = {
         body('"key": "a", "key": "b"'): ("ok", "b"),
         "\n " + body('"key": "\\u00e7"') + "\n": ("ok", "ç"),

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from docgrid import storage
 from docgrid.plans import files
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources import pdf_streams
@@ -183,6 +184,16 @@ def test_the_watched_folder_reports_every_file_and_clears_the_successful(spark,
     assert_same(stream_pdf_folder(spark, medium_data), expected)
 
 
+def test_a_real_folder_is_scanned_unless_the_locale_would_hide_files(spark, small_data, tmp_path, monkeypatch):
+    (tmp_path / "7--ação.PDF").write_bytes(NOTE)
+    (tmp_path / "9--copy.pdf").write_bytes(NOTE)
+    scanned = files.scan_documents(spark, small_data, folder=str(tmp_path))
+    assert_same(scanned.select("file_name", "first_file_id"), [("7--ação.PDF", 7), ("9--copy.pdf", 7)])
+    monkeypatch.setattr(storage, "file_name_encoding", lambda spark: "ANSI_X3.4-1968")
+    with pytest.raises(ValueError, match="UTF-8 locale"):
+        files.scan_documents(spark, small_data, folder=str(tmp_path))
+
+
 def test_a_restarted_watch_loads_no_file_twice(spark, small_data, tmp_path, output, monkeypatch):
     drop, warehouse = tmp_path / "drop box", Warehouse(spark, output)
     (drop / "sub").mkdir(parents=True)
@@ -191,7 +202,7 @@ def test_a_restarted_watch_loads_no_file_twice(spark, small_data, tmp_path, outp
 
     def watch():
         rules = Inputs(spark, small_data)["extraction_rules"]
-        wait_for(start_folder_watch(DropFolder(spark, str(drop)), rules, warehouse, poll_seconds=None))
+        wait_for(start_folder_watch(DropFolder.at(spark, str(drop)), rules, warehouse, poll_seconds=None))
 
     def archive_and_stop(folder, done, archive=DropFolder.archive):
         assert warehouse.pdf_text.read().count() == 2

@@ -104,6 +104,7 @@ def test_validation_puts_each_trade_in_exactly_one_table(spark, awkward_data, ou
 
 
 def test_statement_values_are_bound_not_pasted(spark, small_data):
+    # The injection attempt is made up for the test.
     statement, hostile = "select count(*) from stored_trades where nr_nota = :note", "x' or 'a' = 'a"
     assert_same(stored.query_stored_tables(spark, small_data, statement=statement, values={"note": hostile}), [(0,)])
 
