@@ -1,4 +1,4 @@
-"""The command line: one sub-command per job, plus `serve` and `watch` for the continuous services."""
+"""The command line: one sub-command per job, `serve` and `watch` for the continuous services, and `compact`."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from docgrid.jobs import Job, all_jobs
 from docgrid.operators.sections import Markers
 from docgrid.session import build_session
+from docgrid.sinks.table import Table
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.feeds import BATCH_LIMIT, Feed
 from docgrid.sources.folder import DropFolder
@@ -61,6 +62,11 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     wait_for(start_folder_watch(folder, rules, Warehouse(spark, arguments.output), **options))
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in arguments.tables:
+        Table.open(spark, path.rstrip("/")).compact()
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
     for name in inspect.signature(job).parameters:
@@ -93,6 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
     watch = add("watch", "Extract the files of a drop folder continuously and archive those that succeed.")
     _add_service_options(watch, "the drop folder")
     watch.set_defaults(run=_watch)
+    compact = commands.add_parser("compact", help="Fold each table's revisions into one, while nothing writes to it.")
+    compact.add_argument("tables", nargs="+", metavar="TABLE_FOLDER")
+    compact.set_defaults(run=_compact)
     for name, job in all_jobs().items():
         _add_job_options(add(name, inspect.getdoc(job)), job)
     return parser

@@ -53,12 +53,17 @@ def area_fragments(areas: DataFrame) -> DataFrame:
 
 
 def _lay_out(lines: str, strip: str = "strip_text") -> Column:
-    """Each line as one value per column between the `separators`: its texts joined from left to right."""
+    """Each line as one value per column between the `separators`: its texts joined from left to right.
+
+    Most lines have one piece in each column but the first, and are taken as they are.
+    """
     return F.expr(f"""
         transform(
             transform({lines}, line -> sort_array(transform(line, p -> {_placed(strip)}))),
-            line -> transform(sequence(0, size(separators)),
-                              c -> array_join(array_remove(filter(line, p -> p.col_idx = c).text, ''), ' ')))
+            line -> if(line.col_idx = sequence(1, size(separators)),
+                       array_prepend(line.text, ''),
+                       transform(sequence(0, size(separators)),
+                                 c -> array_join(array_remove(filter(line, p -> p.col_idx = c).text, ''), ' '))))
     """)
 
 

@@ -3,7 +3,8 @@ WITH cells AS (
     FROM (SELECT *, unnest(range(len(ys) - 1))::INT AS row_idx FROM ruled_levels)
 )
 SELECT c.doc_id, c.page, table_id, row_idx, col_idx,
-       coalesce(string_agg(nullif(regexp_replace(text, '^[{WS}]+|[{WS}]+$', '', 'g'), ''), ' ' ORDER BY x0, seq), '') AS value
+       coalesce(string_agg(nullif(regexp_replace(text, '^[{WS}]+|[{WS}]+$', '', 'g'), ''), ' ' ORDER BY x0, seq), '')
+           AS value
 FROM cells c
 LEFT JOIN (SELECT DISTINCT * FROM text_fragments) f
     ON f.doc_id = c.doc_id AND f.page = c.page

@@ -3,7 +3,8 @@ WITH records AS (
     SELECT receipt_handle, unnest(items) AS record, generate_subscripts(items, 1) - 1 AS record_idx
     FROM (SELECT receipt_handle, json_extract(try_cast(body AS JSON), '$.Records[*]') AS items FROM queue_messages)
 ), keyed AS (
-    SELECT *, CASE WHEN json_type(record, '$.s3.object.key') = 'VARCHAR' THEN record ->> '$.s3.object.key' END AS raw_key
+    SELECT *, CASE WHEN json_type(record, '$.s3.object.key') = 'VARCHAR' THEN record ->> '$.s3.object.key' END
+               AS raw_key
     FROM records
 ), cut AS (
     -- Each part is one character, or the escapes of as much of one UTF-8 sequence as is well formed.
@@ -16,6 +17,7 @@ WITH records AS (
 )
 SELECT receipt_handle, record_idx::INT AS record_idx, record, raw_key,
        replace(array_to_string(
-           [CASE WHEN length(part) = 1 THEN part ELSE coalesce(try(url_decode(part)), chr(65533)) END FOR part IN parts],
+           [CASE WHEN length(part) = 1 THEN part ELSE coalesce(try(url_decode(part)), chr(65533)) END
+               FOR part IN parts],
            ''), '+(', ' (') AS object_key
 FROM cut

@@ -4,7 +4,8 @@ WITH rejoined AS (
     FROM distinct_pages JOIN check_row_widths USING (doc_id)
     WHERE status IN ('width_mismatch', 'no_section') GROUP BY doc_id, status
 ), measured AS (
-    SELECT *, [len(regexp_extract_all(line, '[^{WS}]+')) FOR line IN string_split(section, chr(10)) IF line <> ''] AS widths
+    SELECT *, [len(regexp_extract_all(line, '[^{WS}]+')) FOR line IN string_split(section, chr(10)) IF line <> '']
+               AS widths
     FROM rejoined
 )
 SELECT doc_id, old_status,

@@ -1,6 +1,7 @@
 -- Each ruled table with its ascending x and y levels.
 WITH RECURSIVE segments AS (
-    SELECT DISTINCT doc_id, page, seq, least(x0, x1) AS xa, greatest(x0, x1) AS xb, least(y0, y1) AS ya, greatest(y0, y1) AS yb
+    SELECT DISTINCT doc_id, page, seq, least(x0, x1) AS xa, greatest(x0, x1) AS xb, least(y0, y1) AS ya,
+           greatest(y0, y1) AS yb
     FROM ruling_lines WHERE (x0 = x1) <> (y0 = y1)
 ), touching AS (
     SELECT doc_id, page, a.seq, b.seq AS other FROM segments a JOIN segments b USING (doc_id, page)
@@ -11,8 +12,10 @@ WITH RECURSIVE segments AS (
     SELECT doc_id, page, other, origin FROM reach JOIN touching USING (doc_id, page, seq) WHERE origin < other
 ), figures AS (
     SELECT doc_id, page, table_id, count(*) AS n_segments,
-           list(DISTINCT xa ORDER BY xa) FILTER (xa = xb) AS all_x, list(DISTINCT ya ORDER BY ya) FILTER (ya = yb) AS all_y
-    FROM segments JOIN (SELECT doc_id, page, seq, min(origin) AS table_id FROM reach GROUP BY ALL) USING (doc_id, page, seq)
+           list(DISTINCT xa ORDER BY xa) FILTER (xa = xb) AS all_x,
+           list(DISTINCT ya ORDER BY ya) FILTER (ya = yb) AS all_y
+    FROM segments
+    JOIN (SELECT doc_id, page, seq, min(origin) AS table_id FROM reach GROUP BY ALL) USING (doc_id, page, seq)
     GROUP BY ALL
 )
 SELECT doc_id, page, table_id, n_segments,

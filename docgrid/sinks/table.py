@@ -50,10 +50,11 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
-        """An existing table for reading, with the schema and key that its files record."""
+        """An existing table, with the schema, key and partitioning that its files record."""
         stored = spark.read.option("basePath", path).parquet(*finished_revisions(spark, path))
-        schema = stored.drop("_removed", "revision").schema
-        return cls(spark, path, schema, tuple(field.name for field in schema if field.metadata.get("key")))
+        key = tuple(field.name for field in stored.schema if field.metadata.get("key"))
+        partition_by = tuple(stored.columns[stored.columns.index("revision") + 1 :])
+        return cls(spark, path, stored.drop("_removed", "revision").schema, key, partition_by)
 
     def exists(self) -> bool:
         return any(finished_revisions(self.spark, self.path))

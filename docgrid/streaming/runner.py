@@ -1,17 +1,35 @@
 """Start streaming queries, write their batches once, and wait for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docgrid.sinks.table import Table
-from docgrid.storage import temporary_scratch
+from docgrid.storage import runs_locally, temporary_scratch
 
 POLL_SECONDS = 20
 
 
+@contextmanager
+def _partitions_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Start local queries with one partition per core, not Spark's 200, unless the session names a number.
+
+    A query keeps the number it first starts with, and adaptive execution cannot merge partitions of state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    unset = runs_locally(spark) and spark.conf.get(setting, None) is None
+    if unset:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(setting)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_folder: str, poll_seconds: int | None
 ) -> StreamingQuery:
@@ -26,7 +44,8 @@ def for_each_batch(
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    return writer.trigger(**trigger).foreachBatch(run).start()
+    with _partitions_by_cores(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def keep_current(aggregate: DataFrame, table: Table, progress_folder: str, poll_seconds: int | None) -> StreamingQuery:
@@ -61,8 +80,9 @@ def added_once(table: Table, changes: DataFrame, measures: list[str], batch_id:
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended; if one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

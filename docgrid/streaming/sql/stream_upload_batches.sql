@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, uploaded_at > lag(uploaded_at) OVER (PARTITION BY uploader ORDER BY uploaded_at) + INTERVAL 10 MINUTE AS starts
+    SELECT *, uploaded_at > lag(uploaded_at) OVER (PARTITION BY uploader ORDER BY uploaded_at) + INTERVAL 10 MINUTE
+               AS starts
     FROM bucket_objects WHERE uploader IS NOT NULL
 )
 SELECT uploader, min(uploaded_at) AS first_at, max(uploaded_at) AS last_at, count(*) AS n_files,

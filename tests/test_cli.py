@@ -24,6 +24,15 @@ def test_the_service_drains_its_source(spark, small_data, tmp_path, output):
     assert_same(Warehouse(spark, output).deliveries.read(), defined(small_data, "ingest_queue_batch"))
 
 
+def test_compacting_keeps_a_table_as_its_jobs_know_it(spark, output):
+    table = Warehouse(spark, output).table("t", "k int, part string, v int", ("k",), ("part",))
+    table.append(spark.sql("values (1, 'a', 1), (2, 'b', 2) as t(k, part, v)"))
+    table.replace(spark.sql("values (2, 'c', 3) as t(k, part, v)"))
+    main(["compact", table.path])
+    assert all("-full/part=" in file for file in table.read().inputFiles())
+    assert_same(table.read(), [(1, "a", 1), (2, "c", 3)])
+
+
 def test_defaults():
     service = build_parser().parse_args(["serve", "feed", "--input", "in", "--output", "out"])
     assert (service.poll_seconds, service.batch_limit) == (20, 10)

@@ -126,6 +126,19 @@ def test_a_database_append_completes_a_partial_one(spark):
     assert_same(database.query(spark, "select count(*) as n from trades"), [(8,)])
 
 
+def test_a_database_append_survives_a_task_that_commits_twice(spark, monkeypatch):
+    rows, calls = spark.range(8).selectExpr("id as doc_id", "0 as row_no"), []
+
+    def commit_part_early(database, missing, table, insert=Database._insert):
+        if not missing.isEmpty() and not calls:
+            calls.append(table)
+            insert(database, missing.where("doc_id < 3"), table)
+        insert(database, missing, table)
+
+    monkeypatch.setattr(Database, "_insert", commit_part_early)
+    assert_same(Database.embedded(spark).append(rows, "trades"), rows)
+
+
 def test_a_database_error_fails_the_append(spark):
     rows = spark.range(2).selectExpr("1L as doc_id", "0 as row_no")
     with pytest.raises(Py4JJavaError, match="duplicate key"):
