@@ -36,6 +36,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under a path, and their total size."""
+    file_system, location = _resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
