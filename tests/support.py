@@ -1,6 +1,7 @@
 """Writing input tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,17 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return sql(data_dir, definition(name))
 
 
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changes:
+            spark.conf.unset(key)
+
+
 def _comparable(value):
     if isinstance(value, dict):
         value = list(value.values())

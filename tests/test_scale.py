@@ -1,6 +1,5 @@
 """The properties that let the jobs grow: no group in one task, no unchecked broadcast, few steps on long chains."""
 
-from contextlib import contextmanager
 from random import Random
 
 import pytest
@@ -15,7 +14,7 @@ from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.tables import Inputs
 from docgrid.storage import stage
 from docgrid.streaming.service import stored_counts
-from tests.support import assert_same, defined, read_rows
+from tests.support import assert_same, defined, read_rows, settings
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -28,17 +27,6 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changes:
-            spark.conf.unset(key)
-
-
 def test_blockwise_running_values_equal_a_window_over_the_group(spark):
     rows = spark.range(-200, 200).selectExpr("nullif(pmod(id, 3), 0) as g", "id", "if(pmod(id, 37) < 3, id, null) as v")
     earlier = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
