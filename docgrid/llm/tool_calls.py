@@ -26,7 +26,8 @@ def _keyed_messages(messages: DataFrame) -> DataFrame:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
 
     calls = F.coalesce(F.array_compact(optional("tool_calls", f"array<{TOOL_CALL}>")), F.array()).alias("calls")
-    rows = messages.select("conv_id", "turn", "role", "text", calls, optional("tool_call_id", "string").alias("answers"))
+    answers = optional("tool_call_id", "string").alias("answers")
+    rows = messages.select("conv_id", "turn", "role", "text", calls, answers)
     digest = F.xxhash64("text", F.to_json(F.struct("role", "calls", "answers"))).alias("digest")
     return rows.withColumn("message", F.struct("conv_id", F.isnull("turn").alias("unnumbered"), "turn", digest))
 
@@ -107,7 +108,7 @@ def _unmet_dependencies(events: DataFrame, links: DataFrame) -> DataFrame:
 
 def _ordered_events(messages: DataFrame) -> DataFrame:
     """(message, index, kind, tool, problems, position), with each result moved behind the calls of its level."""
-    events = stage(_events(messages))
+    events = stage(_events(messages).distinct())
     links = stage(_links(events)).hint("shuffle_hash")
     is_call, is_result, place = F.col("kind") == "call", F.col("kind") == "result", F.col("place")
     problems = names_of_true(
