@@ -9,9 +9,6 @@ from docgrid.operators.joins import lookup_table
 from docgrid.operators.pages import PAGE, TOLERANCE, with_lines
 from docgrid.operators.rules import REGIONS
 
-# The widest page that the PDF format allows, in points. It bounds the rows per layout below.
-MAX_PAGE_WIDTH = 14_400
-
 # A position belongs to a column if it has at least this share of the layout's densest ink.
 COLUMN_INK = 0.5
 
@@ -27,46 +24,48 @@ ALIGNED_SHARE = 0.6
 MARGIN = 4
 
 
+def _running_count(changes: DataFrame, *group: str) -> DataFrame:
+    """One row per `x` of a group, with the sum of the `change`s there and the `level` that they leave."""
+    summed = changes.groupBy(*group, "x").agg(F.sum("change").alias("change"))
+    return summed.selectExpr("*", f"sum(change) over (partition by {', '.join(group)} order by x) as level")
+
+
 def trade_ink(pages: DataFrame) -> DataFrame:
-    """(layout, x, n_docs): how many documents have text of a trade line at each whole point from the left.
+    """(layout, x, width, n_docs): how many documents have text of a trade line on the `width` whole points from `x`.
 
     A trade line is at the height of a lone 'C' or 'V'. Each document counts once however long it is.
+    Only the places where ink begins and ends become rows, so text may lie anywhere and be of any width.
     """
     side = rf"\A[{WHITE_SPACE_CLASS}]*+[CV][{WHITE_SPACE_CLASS}]*+\z"
-    on_trade_lines = f"""
-        filter(pieces, p -> p.x0 between 0 and p.x1 and p.x1 <= {MAX_PAGE_WIDTH}
-                            and exists(heights, y -> abs(p.y0 - y) <= {TOLERANCE}))
-    """
-    points = f"array_distinct(flatten(transform({on_trade_lines}, p -> sequence(int(round(p.x0)), int(round(p.x1))))))"
-    return (
+    on_trade_lines = f"filter(pieces, p -> exists(heights, y -> abs(p.y0 - y) <= {TOLERANCE}))"
+    edges = (
         pages.selectExpr("*", f"explode(array(filter(pieces, p -> p.text rlike r'{side}').y0)) as heights")
-        .selectExpr("layout", "doc_id", f"explode({points}) as x")
-        .groupBy("layout", "x")
-        .agg(F.count_distinct("doc_id").alias("n_docs"))
+        .selectExpr("layout", "doc_id", f"inline({on_trade_lines})")
+        .selectExpr("layout", "doc_id", "stack(2, least(x0, x1) + 0.5d, 1, greatest(x0, x1) + 1.5d, -1) as (x, change)")
+        .withColumn("x", F.expr("x - pmod(x, 1)"))
     )
+    of_documents = _running_count(edges, "layout", "doc_id")
+    turns = of_documents.selectExpr("layout", "x", "int(level > 0) - int(level > change) as change")
+    width = "lead(x) over (partition by layout order by x) - x as width"
+    return _running_count(turns.where("change != 0"), "layout").selectExpr("layout", "x", width, "level as n_docs")
 
 
 def separators_between_columns(ink: DataFrame) -> DataFrame:
     """(layout, sep_idx, x) from `trade_ink`: in each valley between two columns, the middle of its floor."""
-    along = "over (partition by layout order by x)"
-    # Runs of points without ink have no rows; each is represented by its middle.
-    with_gaps = """
-        inline(filter(array(struct(double(x) as x, n_docs, 1 as width),
-                            struct((x + next_x) / 2 as x, 0L as n_docs, next_x - x - 1 as width)), s -> s.width > 0))
-    """
+    along, valley = "over (partition by layout order by x)", "partition by layout, valley"
     return (
-        ink.selectExpr("*", f"lead(x) {along} as next_x", "max(n_docs) over (partition by layout) as densest")
-        .selectExpr("layout", "densest", with_gaps)
+        ink.selectExpr("*", "max(n_docs) over (partition by layout) as densest")
         .withColumn("in_column", F.expr(f"n_docs >= {COLUMN_INK} * densest"))
         .selectExpr(
             "*", f"count_if(in_column) {along} as valley", "count_if(in_column) over (partition by layout) as margin"
         )
         .where("not in_column and valley not in (0, margin)")
-        .selectExpr("*", "min(n_docs) over (partition by layout, valley) as emptiest")
+        .selectExpr("*", f"min(n_docs) over ({valley}) as emptiest")
         .where(f"n_docs <= emptiest + {STRAY_INK} * densest")
-        .groupBy("layout", "valley")
-        .agg(F.expr("percentile(x, 0.5, width) as x"))
-        .selectExpr("layout", f"row_number() {along} - 1 as sep_idx", "x")
+        .selectExpr("*", f"sum(width) over ({valley} order by x) - sum(width) over ({valley}) / 2 as past_middle")
+        .where("past_middle >= 0 and past_middle < width")
+        .selectExpr("layout", f"row_number() {along} - 1 as sep_idx", "x + width - past_middle - 0.5d as middle")
+        .withColumnRenamed("middle", "x")
     )
 
 
