@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docgrid.operators import messages, notifications
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.tables import Inputs
+from docgrid.storage import stage
 
 
 def parse_notifications(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -13,6 +14,7 @@ def parse_notifications(spark: SparkSession, data_dir: str, *, output: str | Non
     Bodies that hold none are marked, and kept in `quarantined_bodies` for inspection.
     """
     parsed = notifications.with_object_key(Inputs(spark, data_dir)["queue_messages"])
+    parsed = stage(parsed.selectExpr("* except (body)", "if(status = 'ok', null, body) as body"))
     Warehouse(spark, output).publish(
         "quarantined_bodies", parsed.where("status != 'ok'").select("receipt_handle", "message_id", "status", "body")
     )
