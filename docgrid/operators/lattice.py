@@ -1,5 +1,8 @@
 """Tables drawn with ruling lines."""
 
+from itertools import pairwise
+from math import ceil, sqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,9 +12,11 @@ from docgrid.operators import grid
 from docgrid.operators.pages import PAGE, TOLERANCE, page_pieces
 from docgrid.operators.rules import with_default_rule
 
+SEGMENTS_PER_CELL = 512
 
-def _label_figures(left: np.ndarray, right: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> np.ndarray:
-    """Label one page's segments by the figure they are in, flooding outwards over the unlabelled ones."""
+
+def _flood(left: np.ndarray, right: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Label segments by the first of the figure they are in, flooding outwards over the unlabelled ones."""
     labels = np.empty(len(left), dtype=np.int32)
     waiting = np.arange(len(left))
     while waiting.size:
@@ -29,6 +34,30 @@ def _label_figures(left: np.ndarray, right: np.ndarray, bottom: np.ndarray, top:
     return labels
 
 
+def _strips(members: np.ndarray, low: np.ndarray, high: np.ndarray, n_strips: int) -> list[np.ndarray]:
+    """Deal segments into evenly filled strips, so that any two that touch share one."""
+    cuts = np.sort(low[members])[:: ceil(len(members) / n_strips)]
+    edges = pairwise([*np.unique(cuts), np.inf])
+    return [members[(low[members] < end) & (start - high[members] <= TOLERANCE)] for start, end in edges]
+
+
+def _label_figures(left: np.ndarray, right: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Label one page's segments by figure. A crowded page is flooded cell by cell, and the labels are merged."""
+    n_strips = ceil(sqrt(len(left) / SEGMENTS_PER_CELL))
+    if n_strips == 1:
+        return _flood(left, right, bottom, top)
+    labels = np.arange(len(left), dtype=np.int32)
+    rows = _strips(labels, bottom, top, n_strips)
+    cells = (cell for row in rows for cell in _strips(row, left, right, n_strips))
+    links = np.hstack([(cell, cell[_flood(left[cell], right[cell], bottom[cell], top[cell])]) for cell in cells])
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(labels, links.max(axis=0), links.min(axis=0))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+        links = labels[links]
+    return labels
+
+
 def _figures(left: pd.Series, right: pd.Series, bottom: pd.Series, top: pd.Series) -> pd.Series:
     return pd.Series(list(map(_label_figures, left, right, bottom, top)))
 
