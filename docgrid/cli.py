@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,13 +20,16 @@ from docgrid.sources.tables import Inputs
 from docgrid.storage import temporary_scratch
 from docgrid.streaming.folder import start_folder_watch
 from docgrid.streaming.runner import POLL_SECONDS, wait_for
-from docgrid.streaming.service import start_service
+from docgrid.streaming.service import Extraction, start_service
 
 # The job parameters that can be set from the command line.
 _OPTIONS = {
     "output": {"help": "warehouse folder; without it the run is a trial and keeps nothing"},
     "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "insertion date (default: today)"},
     "folder": {"help": "folder of PDF files to read instead of the table pdf_files"},
+    "rule": {"help": "key of the rule for all files (default: padrao)"},
+    "decoder": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "reads PDFs of any make"},
+    "lattice": {"action": "store_true", "help": "also extract the regions whose tables are drawn with lines"},
     "markers": {"nargs": 2, "metavar": ("START", "END"), "help": "texts that open and close a section"},
     "statement": {"help": "SQL over stored_trades and stored_summaries"},
     "values": {"nargs": "*", "metavar": "NAME=VALUE", "help": "values for the statement's :names"},
@@ -50,16 +54,29 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show()
 
 
+def _extraction(spark: SparkSession, arguments: argparse.Namespace) -> Extraction:
+    options = {name: getattr(arguments, name) for name in ("run_date", "rules_table", "lattice", "wide", "decoder")}
+    return Extraction(Inputs(spark, arguments.input), **options)
+
+
+def _folder(spark: SparkSession, location: str, arguments: argparse.Namespace) -> DropFolder:
+    file_rules = spark.read.parquet(arguments.file_rules) if arguments.file_rules else None
+    return DropFolder(spark, location, arguments.rule, file_rules)
+
+
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if not arguments.bucket and (arguments.rule or arguments.file_rules or arguments.decoder):
+        raise SystemExit("--rule, --file-rules and --decoder apply to raw files; name their folder with --bucket")
     feed = Feed(spark, "queue_messages", arguments.source, arguments.batch_limit)
-    timing = {"run_date": arguments.run_date, "poll_seconds": arguments.poll_seconds}
-    wait_for(start_service(feed, arguments.input, Warehouse(spark, arguments.output), **timing))
+    bucket = _folder(spark, arguments.bucket, arguments) if arguments.bucket else None
+    extraction, warehouse = _extraction(spark, arguments), Warehouse(spark, arguments.output)
+    wait_for(start_service(feed, extraction, warehouse, bucket=bucket, poll_seconds=arguments.poll_seconds))
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    folder, rules = DropFolder.at(spark, arguments.source), Inputs(spark, arguments.input)["extraction_rules"]
-    options = {name: getattr(arguments, name) for name in ("run_date", "batch_limit", "poll_seconds")}
-    wait_for(start_folder_watch(folder, rules, Warehouse(spark, arguments.output), **options))
+    folder, warehouse = _folder(spark, arguments.source, arguments), Warehouse(spark, arguments.output)
+    options = {name: getattr(arguments, name) for name in ("batch_limit", "poll_seconds")}
+    wait_for(*start_folder_watch(folder, _extraction(spark, arguments), warehouse, **options))
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -79,6 +96,11 @@ def _add_service_options(command: argparse.ArgumentParser, source: str) -> None:
     command.add_argument("source", help=source)
     command.add_argument("--output", required=True, help="warehouse folder, which also keeps the progress")
     command.add_argument("--run-date", type=date.fromisoformat, help="insertion date (default: the day of each batch)")
+    for name in ("rule", "decoder", "lattice"):
+        command.add_argument(f"--{name}", **_OPTIONS[name])
+    command.add_argument("--file-rules", help="Parquet table (file_name, rule_key) of files with a rule of their own")
+    command.add_argument("--rules-table", choices=("extraction_rules", "ruled_rules"), default="extraction_rules")
+    command.add_argument("--wide", action="store_true", help="store one column per heading, under wide/")
     command.add_argument("--batch-limit", type=int, default=BATCH_LIMIT, help="most files in one batch")
     command.add_argument("--poll-seconds", type=int, default=POLL_SECONDS)
     command.add_argument("--drain", dest="poll_seconds", action="store_const", help="take what is there, then stop")
@@ -95,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     serve = add("serve", "Ingest deliveries continuously as they arrive.")
     _add_service_options(serve, "folder into which deliveries arrive as Parquet files")
+    serve.add_argument("--bucket", help="folder that holds the announced files, instead of the decoded tables")
     serve.set_defaults(run=_serve)
     watch = add("watch", "Extract the files of a drop folder continuously and archive those that succeed.")
     _add_service_options(watch, "the drop folder")

@@ -65,27 +65,43 @@ def page_blocks(page_texts: DataFrame) -> DataFrame:
     )
 
 
-def text_chunks(page_texts: DataFrame) -> DataFrame:
-    """(doc_id, chunk, pages, text): in `chunk` order the texts make up the document's text.
-
-    Chunks break only just before a line feed. `pages` holds the share each page has in `text`.
-    Only a document's first chunk can have a number below 1.
-    """
+def split_blocks(page_texts: DataFrame) -> DataFrame:
+    """(doc_id, block, n_pages, head, body, tail): each block's whole lines, and the partial ones at its edges."""
     blocks = page_blocks(page_texts).selectExpr(
         "*",
         r"array_min(filter(pages, p -> contains(p.text, '\n')).page) as first_broken",
         r"array_max(filter(pages, p -> contains(p.text, '\n')).page) as last_broken",
     )
-    inner = blocks.selectExpr("doc_id", "2 * block as chunk", f"{_INNER} as pages")
-    edges = blocks.selectExpr("doc_id", "block", f"posexplode(array({_HEAD}, {_TAIL})) as (is_tail, pages)")
+    parts = f"{_HEAD} as head", f"{_INNER} as body", f"{_TAIL} as tail"
+    return blocks.selectExpr("doc_id", "block", "size(pages) as n_pages", *parts)
+
+
+def body_chunks(blocks: DataFrame) -> DataFrame:
+    """The `text_chunks` that lie inside one of the `split_blocks`."""
+    return blocks.selectExpr("doc_id", "2 * block as chunk", "body as pages", "array_join(body.text, '') as text")
+
+
+def seam_chunks(blocks: DataFrame) -> DataFrame:
+    """The `text_chunks` that are mended from the edges of all a document's `split_blocks`."""
     so_far = Window.partitionBy("doc_id").orderBy("block", "is_tail").rowsBetween(Window.unboundedPreceding, 0)
-    seams = (
-        edges.where("size(pages) > 0")
+    return (
+        blocks.selectExpr("doc_id", "block", "posexplode(array(head, tail)) as (is_tail, pages)")
+        .where("size(pages) > 0")
         .withColumn("chunk", F.max(F.expr("if(is_tail = 1, 2 * block + 1, -1)")).over(so_far))
         .groupBy("doc_id", "chunk")
         .agg(F.expr("sort_array(flatten(collect_list(pages))) as pages"))
+        .withColumn("text", F.array_join("pages.text", ""))
     )
-    return inner.unionByName(seams).withColumn("text", F.array_join("pages.text", ""))
+
+
+def text_chunks(page_texts: DataFrame) -> DataFrame:
+    """(doc_id, chunk, pages, text): in `chunk` order the texts make up the document's text.
+
+    Chunks break only just before a line feed. `pages` holds the share each page has in `text`.
+    Only a document's first chunk can have a number below 1.
+    """
+    blocks = split_blocks(page_texts)
+    return body_chunks(blocks).unionByName(seam_chunks(blocks))
 
 
 def whole_texts(page_texts: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """The table path, page by page: crop text to a rule's areas, lay it out as a grid, name the columns."""
 
-from pyspark.sql import Column, DataFrame
+from math import inf
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docgrid.functions.text import WHITE_SPACE_SQL
+from docgrid.operators.joins import MAX_LOOKUP_ROWS
 from docgrid.operators.pages import document_pages, with_lines
-from docgrid.operators.rules import with_default_rule
+from docgrid.operators.rules import only_areas, with_default_rule
 
 PAGE_TABLE = ["doc_id", "region", "page", "area_idx"]
 
+# The scan tests at most this many boxes; of more, the one box around them all.
+MAX_SCAN_BOXES = 32
+
 # The pieces whose midpoint and baseline lie in the area x1, y1, x2, y2; without one, all.
 INSIDE = "if(x1 is null, pieces, filter(pieces, p -> p.y0 >= y2 and p.y0 <= y1 and p.x_mid >= x1 and p.x_mid <= x2))"
 
@@ -28,10 +34,35 @@ def crop_areas(pages: DataFrame, compiled: DataFrame) -> DataFrame:
     )
 
 
+def _in_any(areas: list[Row]) -> str:
+    """SQL for the fragments that may lie in one of the areas, and on its pages."""
+
+    def box(area: Row) -> tuple[float, ...]:
+        first = min(-inf if pages.first_page is None else pages.first_page for pages in area.page_ranges)
+        last = max(inf if pages.last_page is None else pages.last_page for pages in area.page_ranges)
+        return first, last, *((-inf, inf) * 2 if area.x1 is None else (area.y2, area.y1, area.x1, area.x2))
+
+    def inside(edges: tuple[float, ...]) -> str:
+        tests = (f"{value} {sign}" for value in ("page", "y0", "(x0 + x1) / 2") for sign in (">=", "<="))
+        return " and ".join(["true", *(f"{test} {edge}" for test, edge in zip(tests, edges) if abs(edge) < inf)])
+
+    boxes = sorted(set(map(box, areas)))
+    if len(boxes) > MAX_SCAN_BOXES:
+        boxes = [tuple(outermost(edges) for outermost, edges in zip((min, max) * 3, zip(*boxes)))]
+    return " or ".join(["false", *map(inside, boxes)])
+
+
 def document_areas(documents: DataFrame, fragments: DataFrame, compiled: DataFrame) -> DataFrame:
-    """`crop_areas` for every page of the documents, each under its own rule."""
-    rules = with_default_rule(documents).select("doc_id", "rule_key")
-    return crop_areas(document_pages(fragments, rules), compiled)
+    """`crop_areas` for every page of the documents, each under its own rule.
+
+    Text outside all areas, and that of documents whose rule has none, is dropped before pages are gathered.
+    """
+    documents = with_default_rule(documents).select("doc_id", "rule_key")
+    rules = only_areas(compiled, "a.flavor = 'stream'").take(MAX_LOOKUP_ROWS + 1)
+    if len(rules) <= MAX_LOOKUP_ROWS:
+        documents = documents.where(F.col("rule_key").isin([rule.rule_key for rule in rules]))
+        fragments = fragments.where(_in_any([area for rule in rules for area in rule.areas]))
+    return crop_areas(document_pages(fragments, documents), compiled)
 
 
 def _placed(strip: str) -> str:

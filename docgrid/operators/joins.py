@@ -1,7 +1,12 @@
 """Join strategies. A side is marked for broadcast only after its size has been checked."""
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +15,30 @@ from docgrid.storage import stage
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_LOOKUP_ROWS = 10_000
 MAX_LISTED_KEYS = 200
+MAX_KEY_RANGES = 16
+# A Bloom filter has at most this many rows of two numbers, however many keys it holds.
+BLOOM_WORDS = 1 << 20
+
+
+def fetch_if_few(rows: DataFrame) -> pa.Table | None:
+    """All the rows if they are few and small enough to be part of a plan, else None."""
+    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    return None if head.num_rows > MAX_LOOKUP_ROWS or (head.num_rows and head.nbytes > MAX_BROADCAST_BYTES) else head
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Evaluate a configuration table once and mark it for broadcast; a large one is left as it is."""
-    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    few = fetch_if_few(rows)
+    return rows if few is None else F.broadcast(rows.sparkSession.createDataFrame(few, rows.schema))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return rows.agg(F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Like `lookup_table`, but the rows are measured in tasks and never become part of a plan."""
-    n_bytes = rows.agg(F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")).first()[0]
-    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,27 +60,55 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
     return rows.join(aggregate.hint("rebalance"), list(keys), how)
 
 
+def _in_ranges(key: Column, values: list) -> Column:
+    """A test for a few ranges that hold all the sorted values. Whole numbers are split at their widest gaps."""
+    gaps = range(1, len(values)) if isinstance(values[0], int) else ()
+    cuts = sorted(nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda place: values[place] - values[place - 1]))
+    stretches = pairwise([0, *cuts, len(values)])
+    return reduce(or_, (key.between(values[first], values[end - 1]) for first, end in stretches))
+
+
 class KeySet:
     """The distinct non-null values of a column, fixed so that they can narrow large tables."""
 
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
-        self.keys = stage(rows.select(column).dropna().distinct())
-        row_bytes = F.octet_length(F.col(column).cast("string")) + 8
-        self.size, self._n_bytes = self.keys.agg(F.count("*"), F.sum(row_bytes)).first()
-        self._listed = None
-        if self.size <= MAX_LISTED_KEYS:
-            self._listed = F.col(column).isin([row[0] for row in self.keys.collect()])
-
-    @property
-    def is_small(self) -> bool:
-        return self._listed is not None or self._n_bytes <= MAX_BROADCAST_BYTES
+        keys = rows.select(column).dropna().distinct()
+        if (few := fetch_if_few(keys)) is None:
+            self.keys = stage(keys)
+            row_bytes = F.octet_length(F.col(column).cast("string")) + 8
+            summary = self.keys.agg(F.count("*"), F.sum(row_bytes), F.min(column), F.max(column))
+            self.size, n_bytes, least, greatest = summary.first()
+            self._is_listed, self._scan_filter = False, F.col(column).between(least, greatest)
+        else:
+            self.keys = rows.sparkSession.createDataFrame(few, keys.schema)
+            self.size, n_bytes, values = few.num_rows, few.nbytes, sorted(few[column].to_pylist())
+            self._is_listed = self.size <= MAX_LISTED_KEYS
+            self._scan_filter = F.col(column).isin(values) if self._is_listed else _in_ranges(F.col(column), values)
+        self.is_small = self._is_listed or n_bytes <= MAX_BROADCAST_BYTES
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Filter by the keys or ranges of them, so that the scan skips the files and row groups that hold none."""
+        return rows.where(self._scan_filter)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows with other keys if that takes no shuffle: by a filter that reaches the scan, or a broadcast."""
-        if self._listed is not None:
-            return rows.where(self._listed)
-        return rows.join(F.broadcast(self.keys), self.column, "left_semi") if self.is_small else rows
+        """Drop rows with other keys without a shuffle: all if the keys can be broadcast, else by a Bloom filter."""
+        rows = self.prune(rows)
+        if self.is_small:
+            return rows if self._is_listed else rows.join(F.broadcast(self.keys), self.column, "left_semi")
+        word, bits = self._bloom_place()
+        may_be_key = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return rows.join(F.broadcast(self._bloom_filter), may_be_key, "left_semi")
+
+    def _bloom_place(self) -> tuple[Column, Column]:
+        """A key's word in the filter, and its three bits there."""
+        bits = (f"shiftleft(1L, hash({seed}, {self.column}))" for seed in range(3))
+        return F.expr(f"pmod(xxhash64({self.column}), {BLOOM_WORDS})"), F.expr(" | ".join(bits))
+
+    @cached_property
+    def _bloom_filter(self) -> DataFrame:
+        word, bits = self._bloom_place()
+        return stage(self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
 
     def restrict(self, rows: DataFrame, block: Column | None = None) -> DataFrame:
         """Exactly the rows with these keys. Should they have to be shuffled, `block` splits the rows of a key."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docgrid.functions.evaluation import computed_once
 from docgrid.functions.text import has_text
+from docgrid.operators.joins import KeySet, fits_broadcast
 
 PAGE = ["doc_id", "page"]
 
@@ -16,13 +17,13 @@ PAGE = ["doc_id", "page"]
 TOLERANCE = 2
 
 
-def page_pieces(fragments: DataFrame) -> DataFrame:
-    """(doc_id, page, pieces) for every page with text: its non-blank fragments from the top down, repeats once."""
+def page_pieces(fragments: DataFrame, *carry: str) -> DataFrame:
+    """(doc_id, page, *carry, pieces) for every page with text: its non-blank fragments from the top, repeats once."""
     piece = F.expr("struct(y0, x0, seq, x1, (x0 + x1) / 2 as x_mid, text)")
     return (
         fragments.where(has_text("text"))
-        .select(*PAGE, computed_once(piece).alias("piece"))
-        .groupBy(*PAGE)
+        .select(*PAGE, *carry, computed_once(piece).alias("piece"))
+        .groupBy(*PAGE, *carry)
         .agg(F.sort_array(F.collect_set("piece"), asc=False).alias("pieces"))
     )
 
@@ -30,9 +31,13 @@ def page_pieces(fragments: DataFrame) -> DataFrame:
 def document_pages(fragments: DataFrame, documents: DataFrame) -> DataFrame:
     """`page_pieces` of the given documents, with the documents' columns.
 
-    Only the page numbers travel to the documents. The result then meets the pages where they
+    Other documents' fragments are dropped before the shuffle. If the documents are too many to
+    broadcast, only the page numbers travel to them. The result then meets the pages where they
     already are, so their content is neither shuffled again nor gathered by document.
     """
+    if fits_broadcast(documents):
+        return page_pieces(fragments.join(F.broadcast(documents), "doc_id"), *documents.drop("doc_id").columns)
+    fragments = KeySet(documents, "doc_id").narrow(fragments)
     numbers = fragments.select(*PAGE).distinct().join(documents, "doc_id")
     return page_pieces(fragments).join(numbers.hint("shuffle_hash"), PAGE)
 

@@ -1,18 +1,20 @@
-"""From PDF bytes to page texts and positioned text.
+"""From PDF bytes to page texts, positioned text and drawn lines.
 
-Python only unpacks each file into the content streams of its pages. Reading the text operators,
-resolving escapes and assembling lines are Spark expressions over one row per page.
+Python only cuts a file into the packed streams of its pages and, once those are spread over tasks,
+unpacks them one at a time. Reading the operators, resolving escapes and assembling lines are Spark
+expressions over one row per page.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docgrid.functions.evaluation import computed_once
 from docgrid.operators.pages import TOLERANCE
-from docgrid.sources.pdf_streams import page_streams
+from docgrid.operators.tasks import flat_map
+from docgrid.sources.pdf_streams import page_streams, unpack
+from docgrid.storage import stage
 
 # A decoder turns a file's bytes into its pages, each a sequence of (x0, x1, y0, text) in drawing order.
 Piece = tuple[float, float, float, str]
@@ -20,10 +22,14 @@ Decoder = Callable[[bytes], Iterable[Iterable[Piece]]]
 
 # The width of every Courier character, as a share of the font size.
 CHARACTER_WIDTH = 0.6
-
-# One piece of text: size, x, y and the string.
-_NUMBER = r"([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))"
-_PIECE = rf"(?s)BT\s+/\S+\s+{_NUMBER}\s+Tf\s+{_NUMBER}\s+{_NUMBER}\s+Td\s*\(((?:[^\\)]++|\\.|\)(?!\s*Tj\s+ET))*+)\)"
+PAGES_TOGETHER = 16
+
+# What a page may draw: a piece of text, a stroked line or rectangle, or text in a form that is not understood.
+_NUMBER = r"[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\s++"
+_PLAIN = r"[^\\()]++|\\."
+_PIECE = rf"BT\s++/[^\s(]++\s++{_NUMBER}Tf\s++{_NUMBER * 2}Td\s*+\((?:{_PLAIN}|\((?:{_PLAIN})*+\))*+\)\s*+Tj\s++ET"
+_STROKE = rf"(?<!\S){_NUMBER * 2}(?:m\s++{_NUMBER * 2}l|{_NUMBER * 2}re)\s++S(?!\S)"
+_OTHER_TEXT = r"""[)>\]]\s*+(?:T[jJ]|['"])"""
 _ESCAPE = r"\\[0-7]{1,3}|\\."
 
 # The letters that stand for control characters after a backslash, and those characters.
@@ -32,7 +38,12 @@ _ESCAPE_LETTERS, _CONTROLS = "nrtbf", "\n\r\t\b\f"
 # WinAnsi differs from Latin-1 only in the codes 128 to 159.
 _WIN_ANSI = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
 
-_PAGE_NUMBER = "coalesce(position + 1, 0) as page"
+_STREAM = "file_id bigint, page int, status string, locked boolean, stream binary"
+_PAGE = """
+    file_id bigint, page int, status string, locked boolean, error string,
+    pieces array<struct<x0: double, x1: double, y0: double, text: string>>,
+    segments array<struct<x0: double, y0: double, x1: double, y1: double>>
+"""
 
 
 def file_kind() -> Column:
@@ -45,8 +56,14 @@ def file_kind() -> Column:
     """)
 
 
-def _unpack(contents: pd.Series, passwords: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(list(map(page_streams, contents, passwords)), columns=["status", "locked", "streams"])
+def _split_file(file_id: int, content: bytes, password: str | None) -> Iterator[tuple]:
+    status, locked, pages = page_streams(content, password)
+    for page, packed in enumerate(pages, 1) if pages else [(0, (b"", None, False))]:
+        yield file_id, page, status, locked, *packed
+
+
+def _unpack_page(*values) -> Iterator[tuple]:
+    yield *values[:-3], unpack(*values[-3:])
 
 
 def _unescape(literal: Column) -> Column:
@@ -63,74 +80,101 @@ def _unescape(literal: Column) -> Column:
     return F.translate(latin, "".join(_WIN_ANSI), "".join(_WIN_ANSI.values()))
 
 
-def decode_files(files: DataFrame, password: Column | None = None) -> DataFrame:
-    """Replace each file's `content` by one row per page, with `page`, `status`, `locked` and `pieces`.
+def _pieces() -> Column:
+    """(x0, x1, y0, text) for each 'BT /F1 size Tf x y Td (text) Tj ET' in `drawn`."""
+    taken_apart = F.expr(r"""
+        transform(filter(drawn, d -> startswith(d, 'BT')), d -> struct(
+            split(substring_index(d, '(', 1), r'\s+') as words,
+            substr(left(d, length(d) - length(substring_index(d, ')', -1)) - 1), instr(d, '(') + 1) as literal))
+    """)
 
-    `pieces` holds (x0, x1, y0, text) in drawing order. A file that is not 'ok' gives one row, with
-    page 0 and null pieces.
-    """
-    unpack = F.pandas_udf(_unpack, "status string, locked boolean, streams array<binary>").asNondeterministic()
-    password = F.lit(None).cast("string") if password is None else password
-    kept = [name for name in files.columns if name != "content"]
-    size, x, y, literal = (F.regexp_extract_all("stream", F.lit(_PIECE), group) for group in (1, 2, 3, 4))
-    drawn = F.arrays_zip(
-        *(numbers.cast("array<double>").alias(name) for name, numbers in {"size": size, "x": x, "y": y}.items()),
-        F.transform(literal, _unescape).alias("text"),
-    )
-    piece = f"struct(d.x as x0, d.x + {CHARACTER_WIDTH}d * d.size * length(d.text) as x1, d.y as y0, d.text)"
-    return (
-        files.select(*kept, unpack("content", password).alias("file"))
-        .selectExpr(*kept, "file.status", "file.locked", "posexplode_outer(file.streams) as (position, stream)")
-        .withColumn("stream", F.decode("stream", "ISO-8859-1"))
-        .withColumn("drawn", drawn)
-        .selectExpr(*kept, _PAGE_NUMBER, "status", "locked", f"transform(drawn, d -> {piece}) as pieces")
-    )
+    def typed(part: Column) -> Column:
+        numbers = (part["words"][at].cast("double").alias(name) for name, at in {"size": 2, "x": 4, "y": 5}.items())
+        return F.struct(*numbers, _unescape(part["literal"]).alias("text"))
 
+    def placed(piece: Column) -> Column:
+        right = piece["x"] + CHARACTER_WIDTH * piece["size"] * F.length(piece["text"])
+        return F.struct(piece["x"].alias("x0"), right.alias("x1"), piece["y"].alias("y0"), piece["text"].alias("text"))
 
-def simple_decoder(data: bytes) -> Iterator[list[Piece]]:
-    """A `Decoder` for the files that `decode_files` reads, and a model for writing others."""
+    return F.transform(F.transform(taken_apart, typed), placed)
 
-    def resolve(escape: re.Match[str]) -> str:
-        code = escape[0][1:]
-        if "0" <= code < "8":
-            return chr(int(code, 8) % 256)
-        return code.translate(str.maketrans(_ESCAPE_LETTERS, _CONTROLS))
 
-    def piece(size: str, x: str, y: str, literal: str) -> Piece:
-        text = re.sub(f"(?s){_ESCAPE}", resolve, literal).translate(win_ansi)
-        return float(x), float(x) + CHARACTER_WIDTH * float(size) * len(text), float(y), text
+def _segments() -> Column:
+    """(x0, y0, x1, y1) for each 'x y m a b l S' in `drawn`, and for the four sides of each 'x y a b re S'."""
 
-    win_ansi = str.maketrans(_WIN_ANSI)
-    status, _, streams = page_streams(data)
-    if status != "ok":
-        raise ValueError(f"the file is {status}")
-    for stream in streams:
-        yield [piece(*fields) for fields in re.findall(_PIECE, stream.decode("latin-1"))]
+    def path(*corners: tuple[str, str]) -> str:
+        sides = zip(corners, corners[1:])
+        return ", ".join(f"struct({x0} as x0, {y0} as y0, {x1} as x1, {y1} as y1)" for (x0, y0), (x1, y1) in sides)
+
+    start, right, top = ("s.x", "s.y"), "s.x + s.a", "s.y + s.b"
+    line, box = path(start, ("s.a", "s.b")), path(start, (right, "s.y"), (right, top), ("s.x", top), start)
+    return F.expr(rf"""
+        flatten(transform(
+            transform(transform(filter(drawn, d -> endswith(d, 'S')), d -> array_remove(split(d, r'\s+'), 'm')),
+                      w -> struct(double(w[0]) as x, double(w[1]) as y, double(w[2]) as a, double(w[3]) as b,
+                                  w[4] = 'l' as is_line)),
+            s -> if(s.is_line, array({line}), array({box}))))
+    """)
 
 
-def decode_with(files: DataFrame, decoder: Decoder) -> DataFrame:
-    """Like `decode_files`, by the caller's decoder. What that raises is kept in `error`, with status 'unreadable'."""
+def _read_pages(files: DataFrame, password: Column) -> DataFrame:
+    contents = files.select("file_id", "content", password)
+    packed = flat_map(contents, _split_file, f"{_STREAM}, key binary, compressed boolean")
+    spread = packed.repartition("file_id", F.expr(f"page div {PAGES_TOGETHER}"))
+    drawn = F.regexp_extract_all(F.decode("stream", "ISO-8859-1"), F.lit(f"(?s){_PIECE}|{_STROKE}|{_OTHER_TEXT}"), 0)
+    error = F.expr("""
+        case when status != 'ok' then 'the file is ' || status
+             when drawn is null then 'page ' || page || ' is damaged'
+             when exists(drawn, d -> left(d, 1) in (')', '>', ']')) then 'page ' || page || ' has text of another form'
+        end
+    """)
+    return (
+        flat_map(spread, _unpack_page, _STREAM)
+        .withColumn("drawn", computed_once(drawn))
+        .withColumns({"error": error, "pieces": _pieces(), "segments": _segments()})
+        .drop("stream", "drawn")
+    )
 
-    def checked(x0: float, x1: float, y0: float, text: str) -> dict:
-        """Conversion errors must arise here, where they cost one file, and not in Arrow."""
-        return {"x0": float(x0), "x1": float(x1), "y0": float(y0), "text": text.encode().decode()}
 
-    def attempt(data: bytes) -> tuple[str | None, list]:
+def _read_pages_with(files: DataFrame, decoder: Decoder) -> DataFrame:
+    def decode(file_id: int, content: bytes) -> Iterator[tuple]:
+        page = 0
         try:
-            pages = [[checked(*piece) for piece in page] for page in decoder(data)]
+            for page, pieces in enumerate(decoder(content), 1):
+                # Conversion errors must arise here, where they cost one file, and not in Arrow.
+                checked = [(float(x0), float(x1), float(y0), text.encode().decode()) for x0, x1, y0, text in pieces]
+                yield file_id, page, "ok", False, None, checked, []
+            if not page:
+                raise ValueError("the file has no pages")
         except Exception as error:
-            return repr(error), []
-        return None if pages else "the file has no pages", pages
+            yield file_id, page + 1, "unreadable" if content else "empty", False, repr(error), None, None
 
-    @F.pandas_udf("error string, pages array<array<struct<x0: double, x1: double, y0: double, text: string>>>")
-    def decode(contents: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(attempt, contents)), columns=["error", "pages"])
+    pages = flat_map(files.select("file_id", "content"), decode, _PAGE)
+    return pages.repartition("file_id", F.expr(f"page div {PAGES_TOGETHER}"))
 
-    kept = [name for name in files.columns if name != "content"]
+
+def decode_files(files: DataFrame, decoder: Decoder | None = None, password: Column | None = None) -> DataFrame:
+    """(file_id, page, status, locked, error, pieces, segments) for every page of the files (file_id, content).
+
+    `pieces` and `segments` are in drawing order. If any page of a file cannot be read in full, the file gives
+    just one row, with page 0 and the first `error`. A `decoder` takes the place of the built-in reading; it
+    finds no segments, and what it raises becomes the error. The pages are staged, so they are decoded once.
+    """
+    password = F.lit(None).cast("string") if password is None else password
+    pages = stage(_read_pages_with(files, decoder) if decoder else _read_pages(files, password))
+    faults = pages.dropna(subset="error").groupBy("file_id").agg(F.min_by("error", "page").alias("error"))
     return (
-        files.select(*kept, decode.asNondeterministic()("content").alias("file"))
-        .selectExpr(*kept, "file.error", "posexplode_outer(file.pages) as (position, pieces)")
-        .selectExpr(*kept, _PAGE_NUMBER, "if(error is null, 'ok', 'unreadable') as status", "error", "pieces")
+        pages.drop("error")
+        .join(stage(faults), "file_id", "left")
+        .where("error is null or page <= 1")
+        .selectExpr(
+            "file_id",
+            "if(error is null, page, 0) as page",
+            "if(error is null or status != 'ok', status, 'unreadable') as status",
+            "locked",
+            "error",
+            *(f"if(error is null, {name}, null) as {name}" for name in ("pieces", "segments")),
+        )
     )
 
 
@@ -140,10 +184,10 @@ def page_text() -> Column:
     return F.expr(f"array_join(transform(pieces, (p, i) -> {separator} || p.text), '')").alias("text")
 
 
-def page_fragments(pages: DataFrame, key: str) -> DataFrame:
-    """(key, page, seq, x0, x1, y0, text) for every piece of decoded pages."""
+def in_drawing_order(pages: DataFrame, key: str, drawn: str) -> DataFrame:
+    """(key, page, seq, ...) for each of the `pieces` or `segments` of decoded pages."""
     return (
-        pages.selectExpr(key, "page", "posexplode_outer(pieces) as (seq, piece)")
+        pages.selectExpr(key, "page", f"posexplode_outer({drawn}) as (seq, item)")
         .where("seq is not null")
-        .select(key, "page", "seq", "piece.*")
+        .select(key, "page", "seq", "item.*")
     )

@@ -51,8 +51,11 @@ def region_summaries(tables: DataFrame) -> DataFrame:
     )
 
 
-def with_region_statuses(assigned: DataFrame, tables: DataFrame) -> DataFrame:
-    """Add to `rules.assign_rules` one column per region: (region, status, n_tables, n_rows, target_table)."""
+def with_region_statuses(assigned: DataFrame, tables: DataFrame, lattice: bool = False) -> DataFrame:
+    """Add to `rules.assign_rules` one column per region: (region, status, n_tables, n_rows, target_table).
+
+    `lattice` tells whether the tables include those of that flavor.
+    """
     found = (
         region_summaries(tables)
         .groupBy("doc_id")
@@ -64,7 +67,7 @@ def with_region_statuses(assigned: DataFrame, tables: DataFrame) -> DataFrame:
         return F.expr(f"""
             struct('{region}' as region,
                    case when rule_status != 'ok' then 'bad_rule'
-                        when {area}.flavor != 'stream' then 'other_flavor'
+                        when {area}.flavor != 'stream' and not {lattice} then 'other_flavor'
                         when {summary}.ambiguous then 'ambiguous_columns'
                         when {summary}.n_rows > 0 then 'ok'
                         else 'empty' end as status,

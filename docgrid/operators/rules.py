@@ -85,6 +85,11 @@ def rule_areas(compiled: DataFrame) -> DataFrame:
     return compiled.select("rule_key", F.inline("areas"))
 
 
+def only_areas(compiled: DataFrame, condition: str) -> DataFrame:
+    """The rules that have an area `a` which meets the SQL condition, with just those areas."""
+    return compiled.withColumn("areas", F.expr(f"filter(areas, a -> {condition})")).where("size(areas) > 0")
+
+
 def with_default_rule(documents: DataFrame) -> DataFrame:
     return documents.withColumn("rule_key", F.coalesce("rule_key", F.lit(DEFAULT_RULE)))
 

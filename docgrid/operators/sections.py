@@ -63,6 +63,11 @@ def section_parts(page_texts: DataFrame, markers: Markers = Markers()) -> DataFr
     end marker and `closes` tells whether there is one. `header` holds the tokens of an opening
     line, and `widths` counts the later lines of non-zero length by their number of tokens.
     """
+    return chunk_parts(text_chunks(page_texts), markers)
+
+
+def chunk_parts(chunks: DataFrame, markers: Markers = Markers()) -> DataFrame:
+    """The `section_parts` of these chunks. No chunk's parts depend on another chunk."""
     text = F.col("text")
     readings = F.array(
         F.struct(F.lit(True).alias("opens"), markers.from_start(text).alias("text")),
@@ -70,8 +75,7 @@ def section_parts(page_texts: DataFrame, markers: Markers = Markers()) -> DataFr
     )
     row_lines = F.expr("array_remove(slice(lines, 2, size(lines)), '')")
     return (
-        text_chunks(page_texts)
-        .select("doc_id", "chunk", F.inline(readings))
+        chunks.select("doc_id", "chunk", F.inline(readings))
         .where("text is not null and (opens or chunk != 0)")
         .withColumns({"closes": text.contains(markers.closing), "text": F.substring_index(text, markers.closing, 1)})
         .withColumn("lines", F.split(text, "\n"))
@@ -188,6 +192,17 @@ def text_rows(parts: DataFrame) -> DataFrame:
     )
 
 
+def heading_names(parts: DataFrame) -> DataFrame:
+    """(doc_id, name, repeated): the distinct headings of each section that forms a table."""
+    return (
+        _placed(parts)
+        .where("chosen and opens and max_width = size(names)")
+        .selectExpr("doc_id", "explode(names) as name")
+        .groupBy("doc_id", "name")
+        .agg(F.expr("count(*) > 1 as repeated"))
+    )
+
+
 def text_cells(parts: DataFrame) -> DataFrame:
     """(doc_id, row_no, col_idx, name, value): `text_rows` in long form, null where a row is short."""
     return (

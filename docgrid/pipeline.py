@@ -1,23 +1,29 @@
 """The two extraction paths over a collection of documents, and their loading into the warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgrid.defaults import CELLS, RUN_DATE, TRADES_TABLE
+from docgrid.defaults import CELLS, TRADES_TABLE
 from docgrid.operators import grid, notifications, outcomes, pdf, regions, sections
 from docgrid.operators.blocks import page_block
 from docgrid.operators.joins import KeySet
-from docgrid.operators.rules import assign_rules, compile_rules
+from docgrid.operators.lattice import ruled_page_tables
+from docgrid.operators.rules import assign_rules, compile_rules, only_areas
 from docgrid.session import concurrently
+from docgrid.sinks.cells import CellTables
 from docgrid.sinks.warehouse import Warehouse
+from docgrid.sinks.wide import WideTables
 from docgrid.sources.folder import DropFolder
 from docgrid.sources.tables import Inputs
 from docgrid.storage import stage
 
 ROW_COUNTS = ["text_rows", "main_rows", "small_rows"]
+_ENTRY = ["outcome", *ROW_COUNTS, "decode_status", "reason"]
+
+Sink = CellTables | WideTables
 
 
 @dataclass(frozen=True)
@@ -25,43 +31,40 @@ class Collection:
     """Documents, their decoded pages and the compiled rules to extract them by.
 
     `objects` has doc_id, object_key, size_bytes, rule_key and `why_unreadable`, the cause to report
-    should the document have no pages.
+    should the document have no pages. Without `ruling_lines`, regions of the lattice flavor are left out.
     """
 
     objects: DataFrame
     page_texts: DataFrame
     fragments: DataFrame
     rules: DataFrame | None
+    ruling_lines: DataFrame | None = None
 
     @classmethod
-    def of_bucket(cls, spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> "Collection":
+    def of_bucket(
+        cls, spark: SparkSession, data_dir: str, rules: DataFrame | None = None, lattice: bool = False
+    ) -> "Collection":
         """The bucket's documents, under the stored extraction rules unless others are given."""
         inputs = Inputs(spark, data_dir)
         compiled = compile_rules(inputs["extraction_rules"] if rules is None else rules)
         cause = F.expr("if(size_bytes = 0, 'zero_bytes', 'undecoded')")
         objects = inputs["bucket_objects"].withColumn("why_unreadable", cause)
-        return cls(objects, inputs["page_texts"], inputs["text_fragments"], compiled)
+        lines = inputs["ruling_lines"] if lattice else None
+        return cls(objects, inputs["page_texts"], inputs["text_fragments"], compiled, lines)
 
-    @classmethod
-    def of_files(cls, folder: DropFolder, files: DataFrame, compiled: DataFrame | None = None) -> "Collection":
-        """Files of a drop folder, decoded once. Their `file_id` serves as `doc_id`."""
-        pages = stage(pdf.decode_files(files))
-        objects = folder.describe(pages.where("page <= 1")).selectExpr(
-            "file_id as doc_id",
-            "file_name as object_key",
-            "path",
-            "size_bytes",
-            "rule_key",
-            "nullif(status, 'ok') as why_unreadable",
-        )
-        readable = pages.where("status = 'ok'").withColumnRenamed("file_id", "doc_id")
-        page_texts = readable.select("doc_id", "page", pdf.page_text())
-        return cls(objects, page_texts, pdf.page_fragments(readable, "doc_id"), compiled)
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The objects that have one of the distinct `object_key`s, with the other columns of `keys`."""
+        return self.objects.join(keys, "object_key")
 
-    def only(self, doc_ids: KeySet) -> "Collection":
-        """Just these documents. Fragments need not be cut exactly, as they are joined to the objects anyway."""
+    def open(self, objects: DataFrame, doc_ids: KeySet) -> "Collection":
+        """Just these objects. Fragments and lines need not be cut exactly, as they are joined to the objects anyway."""
+        lines = None if self.ruling_lines is None else doc_ids.narrow(self.ruling_lines)
         page_texts = doc_ids.restrict(self.page_texts, page_block())
-        return Collection(doc_ids.restrict(self.objects), page_texts, doc_ids.narrow(self.fragments), self.rules)
+        return Collection(objects, page_texts, doc_ids.prune(self.fragments), self.rules, lines)
+
+    def only_areas(self, condition: str) -> "Collection":
+        """The collection under just those areas `a` of its rules that meet the SQL condition."""
+        return replace(self, rules=only_areas(self.rules, condition))
 
     def section_parts(self) -> DataFrame:
         return sections.section_parts(self.page_texts)
@@ -69,21 +72,23 @@ class Collection:
     def areas(self) -> DataFrame:
         return grid.document_areas(self.objects, self.fragments, self.rules)
 
+    def ruled_tables(self) -> DataFrame:
+        return ruled_page_tables(self.objects, self.ruling_lines, self.fragments, self.rules)
+
     def page_tables(self) -> DataFrame:
-        return grid.page_tables(self.areas())
+        tables = grid.page_tables(self.areas())
+        return tables if self.ruling_lines is None else tables.unionByName(self.ruled_tables())
 
     def trades(self, run_date: date) -> DataFrame:
         """The rows for the default rule's trades table, in its columns."""
-        rules = self.rules.where(F.array_contains("areas.target_table", TRADES_TABLE))
-        areas = grid.document_areas(self.objects, self.fragments, rules)
-        areas = areas.where(f"region = 'header' or target_table = '{TRADES_TABLE}'")
-        content = regions.content_tables(stage(grid.page_tables(areas)))
-        return regions.wide_rows(content, TRADES_TABLE, {name: name for name in CELLS}, run_date)
+        its_header = f"a.region = 'header' and array_contains(areas.target_table, '{TRADES_TABLE}')"
+        tables = stage(self.only_areas(f"a.target_table = '{TRADES_TABLE}' or {its_header}").page_tables())
+        return regions.wide_rows(regions.content_tables(tables), TRADES_TABLE, {name: name for name in CELLS}, run_date)
 
     def region_reports(self, tables: DataFrame | None = None) -> DataFrame:
         """One row per document with the status of its rule and of each region."""
-        tables = self.page_tables() if tables is None else tables
-        return regions.with_region_statuses(assign_rules(self.objects, self.rules), tables)
+        tables, assigned = self.page_tables() if tables is None else tables, assign_rules(self.objects, self.rules)
+        return regions.with_region_statuses(assigned, tables, lattice=self.ruling_lines is not None)
 
     def reports(self, parts: DataFrame | None = None, tables: DataFrame | None = None) -> DataFrame:
         """One row per document with the statuses and row counts of both paths and its outcome.
@@ -94,67 +99,134 @@ class Collection:
         return outcomes.with_outcome(outcomes.with_text_status(self.region_reports(tables), widths))
 
 
-def store_rows(collection: Collection, doc_ids: KeySet, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Run both paths side by side over the documents `doc_ids`, append their rows and return the reports."""
+@dataclass(frozen=True)
+class FileBucket:
+    """Raw files in a folder, decoded when they are asked for. Their `file_id` serves as `doc_id`."""
+
+    folder: DropFolder
+    rules: DataFrame | None = None
+    decoder: pdf.Decoder | None = None
+    lattice: bool = False
+
+    def listing(self) -> DataFrame:
+        """All files as objects."""
+        return self._as_objects(self.folder.listing())
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The files that have one of the distinct `object_key`s as their name, with the other columns of `keys`."""
+        return self._as_objects(self.folder.find(keys.selectExpr("object_key as file_name"))).join(keys, "object_key")
+
+    def open(self, objects: DataFrame, doc_ids: KeySet | None = None) -> Collection:
+        """Read and decode these staged objects and no others."""
+        files = self.folder.read(objects.withColumnRenamed("doc_id", "file_id"))
+        pages = pdf.decode_files(files, self.decoder).withColumnRenamed("file_id", "doc_id")
+        statuses = pages.where("page <= 1").selectExpr("doc_id", "nullif(status, 'ok') as why_unreadable")
+        readable = pages.where("error is null")
+        return Collection(
+            stage(objects.join(statuses, "doc_id")),
+            readable.select("doc_id", "page", pdf.page_text()),
+            pdf.in_drawing_order(readable, "doc_id", "pieces"),
+            self.rules,
+            pdf.in_drawing_order(readable, "doc_id", "segments") if self.lattice else None,
+        )
+
+    @staticmethod
+    def _as_objects(files: DataFrame) -> DataFrame:
+        return files.withColumnsRenamed({"file_id": "doc_id", "file_name": "object_key"})
 
-    def text_path() -> DataFrame:
-        parts = stage(collection.section_parts())
-        warehouse.pdf_text.append(sections.text_cells(parts), doc_ids.narrow)
-        return parts
 
-    def table_path() -> DataFrame:
-        tables = stage(collection.page_tables())
-        warehouse.targets.append(regions.target_cells(tables, run_date), doc_ids.narrow)
-        return tables
+def store_rows(collection: Collection, doc_ids: KeySet, sink: Sink, outdated: Column | None = None) -> DataFrame:
+    """Run both paths over the documents `doc_ids`, append their rows and return the objects with their outcomes.
 
-    return collection.reports(*concurrently(warehouse.spark, text_path, table_path))
+    Rows that are stored already stay, unless their document's result meets the condition `outdated`.
+    """
+    spark = sink.warehouse.spark
+    parts, tables = concurrently(
+        spark, lambda: stage(collection.section_parts()), lambda: stage(collection.page_tables())
+    )
+
+    def report() -> DataFrame:
+        status = "if(text_status = 'unreadable', why_unreadable, 'ok') as decode_status"
+        reason = "if(outcome = 'ok', null, 'text ' || text_status || ', rule ' || rule_status) as reason"
+        reports = collection.reports(parts, tables).selectExpr("*", status, reason)
+        return stage(reports.select(*collection.objects.columns, *_ENTRY))
+
+    reports, _ = concurrently(spark, report, lambda: sink.append(collection.objects, parts, tables, doc_ids))
+    if outdated is not None and not reports.where(outdated).isEmpty():
+        changed = KeySet(reports.where(outdated), "doc_id")
+        for table in sink.document_tables():
+            table.remove(changed.restrict(table.read()))
+        sink.append(collection.objects, parts, tables, doc_ids)
+    return reports
 
 
 @dataclass(frozen=True)
 class Ingestion:
     """Loads announced documents exactly once.
 
-    Rows are stored first, then the document is noted as loaded, and only then are its deliveries
+    Rows are stored first, then the document's outcome is noted, and only then are its deliveries
     acknowledged. Each write skips what is stored already, so work can stop anywhere and be repeated.
     """
 
-    collection: Collection
-    warehouse: Warehouse
-    run_date: date = RUN_DATE
+    bucket: Collection | FileBucket
+    sink: Sink
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return self.sink.warehouse
 
-    def load_documents(self, documents: DataFrame) -> DataFrame:
-        """Load those of the documents that are not loaded yet; return the outcome and counts of them all."""
-        loaded = self.warehouse.loaded_documents
-        named = fresh = KeySet(documents, "doc_id")
+    def load_documents(self, keys: DataFrame) -> DataFrame:
+        """Load the documents with these distinct `object_key`s; return the key, doc_id, outcome and counts of each.
+
+        A document that was 'ok' before is not read again. Any other is tried anew, since its pages or its rule
+        may have arrived. Rows that it stored before stay as they are, unless their number has changed.
+        """
+        loaded, objects = self.warehouse.loaded_documents, stage(self.bucket.find(keys))
+        entries, outdated = loaded.read().select("doc_id", F.struct(*_ENTRY).alias("before")), None
         if loaded.exists():
-            fresh = KeySet(named.keys.join(named.restrict(loaded.read()), "doc_id", "left_anti"), "doc_id")
-        if fresh.size:
-            reports = store_rows(self.collection.only(fresh), fresh, self.warehouse, self.run_date)
-            reason = F.expr("if(outcome = 'ok', null, 'text ' || text_status || ', rule ' || rule_status)")
-            loaded.append(reports.withColumn("reason", reason), fresh.narrow)
-        return named.restrict(loaded.read())
+            objects = stage(objects.join(KeySet(objects, "doc_id").narrow(entries), "doc_id", "left"))
+            outdated = F.expr(" or ".join(f"before.{count} not in (0, {count})" for count in ROW_COUNTS))
+        else:
+            objects = objects.join(entries, "doc_id", "left")
+        done = objects.where("before.outcome = 'ok'").select("object_key", "doc_id", "before.*")
+        due = objects.where("before.outcome is distinct from 'ok'")
+        if not (doc_ids := KeySet(due, "doc_id")).size:
+            return done
+        reports = store_rows(self.bucket.open(due, doc_ids), doc_ids, self.sink, outdated)
+        loaded.replace(reports)
+        return done.union(reports.select(done.columns))
 
     def load(self, messages: DataFrame) -> DataFrame:
         """Load the documents that the deliveries name; return the deliveries with their outcomes."""
-        parsed = notifications.with_object_key(messages)
-        parsed = stage(parsed.select("receipt_handle", "message_id", "body", "object_key"))
-        named = stage(notifications.named_objects(self.collection.objects, parsed))
+        parsed = stage(notifications.with_object_key(messages).drop("sent_at", "status", "raw_key"))
+        keys = parsed.groupBy("object_key").agg(F.min(F.struct("received_at", "receipt_handle")).alias("arrival"))
         outcome = F.expr("coalesce(outcome, if(object_key is null, 'bad_message', 'missing'))")
-        return (
-            parsed.join(named.join(self.load_documents(named), "doc_id"), "object_key", "left")
+        return stage(
+            parsed.join(self.load_documents(keys), "object_key", "left")
             .withColumns({"outcome": outcome, "reason": F.coalesce("reason", outcome)})
             .fillna(0, ROW_COUNTS)
         )
 
     def acknowledge(self, deliveries: DataFrame) -> None:
-        """Enter the deliveries in the ledger, and quarantine those that did not fully succeed."""
-        ledger, quarantine = self.warehouse.deliveries, self.warehouse.quarantined_deliveries
-        narrow = KeySet(deliveries, "receipt_handle").narrow if ledger.exists() else None
-        concurrently(
-            self.warehouse.spark,
-            lambda: ledger.append(deliveries, narrow),
-            lambda: quarantine.append(deliveries.where("outcome != 'ok'"), narrow),
-        )
+        """Quarantine the deliveries that did not fully succeed, then enter all in the ledger, each once."""
+        ledger = self.warehouse.deliveries
+        if ledger.exists():
+            earlier = KeySet(deliveries, "receipt_handle").narrow(ledger.read())
+            if not earlier.isEmpty():
+                deliveries = deliveries.join(earlier, "receipt_handle", "left_anti")
+        self.warehouse.quarantined_deliveries.replace(deliveries.where("outcome != 'ok'"))
+        ledger.insert(deliveries)
 
     def process(self, messages: DataFrame) -> None:
         self.acknowledge(self.load(messages))
+
+    def retry_quarantine(self) -> None:
+        """Deliver the quarantined notifications again under new handles, and keep only those that still fail.
+
+        A new handle follows from the old one, so a retry that is interrupted and repeated delivers nothing twice.
+        """
+        quarantine = self.warehouse.quarantined_deliveries
+        waiting = quarantine.read()
+        handle = F.concat(F.lit("retry-"), F.sha2("receipt_handle", 256))
+        self.process(waiting.drop("reason").withColumn("receipt_handle", handle))
+        quarantine.remove(waiting)

@@ -1,7 +1,7 @@
 """Jobs on raw PDF files.
 
 Jobs that take `folder` read the files below it. Without it they unpack the table `pdf_files` into
-a working folder and read that.
+a working folder and read that. Those that take a `decoder` read files of any make with it.
 """
 
 from datetime import date
@@ -13,29 +13,30 @@ from docgrid.defaults import RUN_DATE
 from docgrid.operators import outcomes, pdf, regions, sections
 from docgrid.operators.joins import broadcast_if_small, join_aggregate
 from docgrid.operators.rules import assign_rules, compile_rules, with_default_rule
-from docgrid.pipeline import Collection
+from docgrid.pipeline import FileBucket
 from docgrid.session import concurrently
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.folder import DropFolder
 from docgrid.sources.tables import Inputs
-from docgrid.storage import stage
+from docgrid.storage import stage, temporary_scratch
 
 
 def _stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).on_all_cores("pdf_files")
+    return Inputs(spark, data_dir)["pdf_files"]
 
 
-def _drop_folder(spark: SparkSession, data_dir: str, folder: str | None) -> DropFolder:
-    return DropFolder.at(spark, folder) if folder else DropFolder.unpack(_stored_files(spark, data_dir))
+def _drop_folder(spark: SparkSession, data_dir: str, folder: str | None, rule: str | None = None) -> DropFolder:
+    if folder:
+        return DropFolder(spark, folder, rule)
+    return DropFolder.unpack(Inputs(spark, data_dir).on_all_cores("pdf_files"), rule)
 
 
 def scan_documents(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """List a folder's PDF files with size, digest and a first health check, and point each copy to its original."""
     drop = _drop_folder(spark, data_dir, folder)
-    files = drop.read().select(
-        "file_id", "path", "size_bytes", F.sha2("content", 256).alias("sha256"), pdf.file_kind().alias("kind")
-    )
-    files = stage(drop.describe(files).where(F.col("file_name").rlike(r"(?i)\.pdf\z")))
+    listed = stage(drop.listing().where(F.col("file_name").rlike(r"(?i)\.pdf\z")))
+    checks = F.sha2("content", 256).alias("sha256"), pdf.file_kind().alias("kind")
+    files = stage(listed.join(drop.read(listed).select("file_id", *checks), "file_id"))
     originals = files.groupBy("sha256").agg(F.min("file_id").alias("first_file_id"))
     return join_aggregate(files, originals, ["sha256"]).selectExpr(
         "file_id", "file_name", "size_bytes as n_bytes", "sha256", "kind", "first_file_id"
@@ -50,47 +51,63 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each readable stored file into positioned pieces of text, the input of the table path."""
-    return pdf.page_fragments(pdf.decode_files(_stored_files(spark, data_dir)), "file_id")
+    return pdf.in_drawing_order(pdf.decode_files(_stored_files(spark, data_dir)), "file_id", "pieces")
+
+
+def decode_ruling_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode each readable file of `ruled_files` into the segments stroked on its pages, for the lattice flavor.
+
+    A stroked rectangle gives its four sides, and a filled one none.
+    """
+    return pdf.in_drawing_order(pdf.decode_files(Inputs(spark, data_dir)["ruled_files"]), "file_id", "segments")
 
 
 def decode_protected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open each locked file with the password of its rule and decode its pages.
 
-    Passwords travel only as column values, so they appear in no plan, log or result.
+    Passwords travel only as column values, so they appear in no plan, log, table or result.
     """
     inputs = Inputs(spark, data_dir)
     passwords = broadcast_if_small(inputs["extraction_rules"].select("rule_key", "password"))
     files = with_default_rule(inputs["pdf_files"].where("contains(content, binary('/Encrypt'))"))
     status = F.expr("if(status = 'encrypted', 'no_password', status) as status")
-    pages = pdf.decode_files(files.join(passwords, "rule_key", "left"), F.col("password"))
+    pages = pdf.decode_files(files.join(passwords, "rule_key", "left"), password=F.col("password"))
     return pages.where("locked").select("file_id", "page", status, pdf.page_text())
 
 
-def decode_general_pdf(spark: SparkSession, data_dir: str, *, decoder: pdf.Decoder = pdf.simple_decoder) -> DataFrame:
-    """Decode files of any make with the caller's decoder, into each page's text and positioned pieces.
+def decode_general_pdf(spark: SparkSession, data_dir: str, *, decoder: pdf.Decoder | None = None) -> DataFrame:
+    """Show each page's text and positioned pieces as the loaders would get them, and why any file fails.
 
-    A file on which the decoder raises gives one row with the error, and never fails the job.
+    Use it to find the files that need a decoder of their own, and to try one. An error never fails the job.
     """
-    pages = pdf.decode_with(_stored_files(spark, data_dir), decoder)
+    pages = pdf.decode_files(Inputs(spark, data_dir).on_all_cores("pdf_files"), decoder)
     return pages.select("file_id", "page", "status", "error", pdf.page_text(), "pieces")
 
 
 def load_pdf_text(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    decoder: pdf.Decoder | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Run the text path on a folder of files, append the rows to `pdf_text`, and return that table.
 
     Files that are empty, unreadable or encrypted, or whose widths mismatch, go to `quarantined_text_files`.
     """
-    drop, warehouse = _drop_folder(spark, data_dir, folder), Warehouse(spark, output)
-    files = Collection.of_files(drop, drop.read())
-    parts = stage(files.section_parts())
-    failed = outcomes.failures(outcomes.with_text_status(files.objects, sections.row_widths(parts)), ["decode", "text"])
-    concurrently(
-        spark,
-        lambda: warehouse.pdf_text.append(sections.text_cells(parts)),
-        lambda: warehouse.quarantine("text_files").replace(failed, keys=files.objects),
-    )
+    warehouse = Warehouse(spark, output)
+    with temporary_scratch(spark):
+        bucket = FileBucket(_drop_folder(spark, data_dir, folder), decoder=decoder)
+        files = bucket.open(stage(bucket.listing()))
+        parts = stage(files.section_parts())
+        reports = outcomes.with_text_status(files.objects, sections.row_widths(parts))
+        failed = outcomes.failures(reports, ["decode", "text"])
+        concurrently(
+            spark,
+            lambda: warehouse.pdf_text.append(sections.text_cells(parts)),
+            lambda: warehouse.quarantine("text_files").replace(failed, keys=files.objects),
+        )
     return warehouse.pdf_text.read().withColumnRenamed("doc_id", "file_id")
 
 
@@ -99,21 +116,27 @@ def load_pdf_tables(
     data_dir: str,
     *,
     folder: str | None = None,
+    decoder: pdf.Decoder | None = None,
+    rule: str | None = None,
+    lattice: bool = False,
     output: str | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Run the table path on a folder of files, append the cells to `targets`, and return that table.
 
-    Files that cannot be decoded or have no usable rule go to `quarantined_table_files`.
+    `rule` names the rule for all files, and `lattice` includes the regions of that flavor. Files that
+    cannot be decoded or have no usable rule go to `quarantined_table_files`.
     """
-    drop, warehouse = _drop_folder(spark, data_dir, folder), Warehouse(spark, output)
-    files = Collection.of_files(drop, drop.read(), compile_rules(Inputs(spark, data_dir)["extraction_rules"]))
-    text_status = F.expr("if(why_unreadable is null, null, 'unreadable')")
-    reports = assign_rules(files.objects, files.rules).withColumn("text_status", text_status)
-    failed = outcomes.failures(reports, ["decode", "rule"])
-    concurrently(
-        spark,
-        lambda: warehouse.targets.append(regions.target_cells(stage(files.page_tables()), run_date)),
-        lambda: warehouse.quarantine("table_files").replace(failed, keys=files.objects),
-    )
+    warehouse, compiled = Warehouse(spark, output), compile_rules(Inputs(spark, data_dir)["extraction_rules"])
+    with temporary_scratch(spark):
+        bucket = FileBucket(_drop_folder(spark, data_dir, folder, rule), compiled, decoder, lattice)
+        files = bucket.open(stage(bucket.listing()))
+        text_status = F.expr("if(why_unreadable is null, null, 'unreadable')")
+        reports = assign_rules(files.objects, compiled).withColumn("text_status", text_status)
+        failed = outcomes.failures(reports, ["decode", "rule"])
+        concurrently(
+            spark,
+            lambda: warehouse.targets.append(regions.target_cells(stage(files.page_tables()), run_date)),
+            lambda: warehouse.quarantine("table_files").replace(failed, keys=files.objects),
+        )
     return warehouse.targets.read().withColumnRenamed("doc_id", "file_id")

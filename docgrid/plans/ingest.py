@@ -10,13 +10,14 @@ from docgrid.operators import messages, notifications
 from docgrid.operators.joins import join_aggregate
 from docgrid.pipeline import ROW_COUNTS, Collection, Ingestion
 from docgrid.session import concurrently
+from docgrid.sinks.cells import CellTables
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.tables import SCHEMAS, Inputs
-from docgrid.storage import stage
+from docgrid.storage import stage, temporary_scratch
 
 
 def _ingestion(spark: SparkSession, data_dir: str, output: str | None, run_date: date) -> Ingestion:
-    return Ingestion(Collection.of_bucket(spark, data_dir), Warehouse(spark, output), run_date)
+    return Ingestion(Collection.of_bucket(spark, data_dir), CellTables(Warehouse(spark, output), run_date))
 
 
 def ingest_queue_batch(
@@ -26,13 +27,28 @@ def ingest_queue_batch(
 
     Rows go to `pdf_text` and `targets`, once per document. Every delivery is acknowledged in
     `deliveries`, failed or not; those that did not fully succeed are kept in `quarantined_deliveries`.
-    A rerun adds nothing.
+    A document that did not fully succeed is tried again whenever it is announced. No row is stored twice.
     """
     ingestion = _ingestion(spark, data_dir, output, run_date)
-    ingestion.process(Inputs(spark, data_dir)["queue_messages"])
+    with temporary_scratch(spark):
+        ingestion.process(Inputs(spark, data_dir)["queue_messages"])
     return ingestion.warehouse.deliveries.read()
 
 
+def retry_quarantine(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Deliver a warehouse's quarantined notifications again, and return those that still fail.
+
+    Run it once missing pages, objects or rules have arrived. Documents that failed for want of them now
+    load, and their entry in `loaded_documents` is replaced. Documents that were 'ok' are not touched.
+    """
+    ingestion = _ingestion(spark, data_dir, output, run_date)
+    with temporary_scratch(spark):
+        ingestion.retry_quarantine()
+    return ingestion.warehouse.quarantined_deliveries.read()
+
+
 def ingest_pending(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -46,9 +62,9 @@ def ingest_pending(
     acks.append(inputs["queue_acks"])
 
     keys = stage(messages.message_keys(notifications.with_object_key(inputs["queue_messages"]), acks.read()))
-    pending = notifications.with_document(messages.pending_messages(keys), ingestion.collection.objects)
+    pending = notifications.with_document(messages.pending_messages(keys), inputs["bucket_objects"])
     pending = stage(join_aggregate(pending, messages.key_progress(keys), ["object_key"], "left"))
-    loaded = ingestion.load_documents(pending.where("not any_done"))
+    loaded = ingestion.load_documents(pending.where("not any_done").select("object_key").distinct()).drop("object_key")
     acks.append(pending.selectExpr("receipt_handle", "convert_timezone('UTC', localtimestamp()) as acked_at"))
 
     outcome = """
@@ -71,7 +87,8 @@ def backfill_bucket(
     ingestion = _ingestion(spark, data_dir, output, run_date)
     inputs = Inputs(spark, data_dir)
     unreached = stage(notifications.unreached_objects(inputs["bucket_objects"], inputs["queue_messages"]))
-    return unreached.join(ingestion.load_documents(unreached).drop("reason"), "doc_id")
+    loaded = ingestion.load_documents(unreached.select("object_key"))
+    return unreached.join(loaded.select("doc_id", "outcome", *ROW_COUNTS), "doc_id")
 
 
 def clean_source(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

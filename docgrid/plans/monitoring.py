@@ -43,10 +43,8 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the trades that the text path and the table path got from each document."""
-    bucket = Collection.of_bucket(spark, data_dir)
-    parts, tables = concurrently(
-        spark, lambda: stage(bucket.section_parts()), lambda: stage(bucket.page_tables().where("region = 'main'"))
-    )
+    bucket = Collection.of_bucket(spark, data_dir).only_areas("a.region = 'main'")
+    parts, tables = concurrently(spark, lambda: stage(bucket.section_parts()), lambda: stage(bucket.page_tables()))
     compared = outcomes.compare_paths(sections.text_rows(parts), regions.stack_tables(tables))
     return compared.join(bucket.objects, "doc_id", "left_semi")
 

@@ -58,7 +58,7 @@ def region_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the header values attached to all of a document's rows, and count where later pages differ."""
-    headers = Collection.of_bucket(spark, data_dir).page_tables().where("region = 'header'")
+    headers = Collection.of_bucket(spark, data_dir).only_areas("a.region = 'header'").page_tables()
     return regions.header_variations(stage(headers))
 
 
@@ -74,5 +74,5 @@ def main_rows_wide(spark: SparkSession, data_dir: str, *, run_date: date = RUN_D
 
 def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read debits, credits, fees and net from each document's small table, under headings or as a list."""
-    small = stage(Collection.of_bucket(spark, data_dir).page_tables().where("region = 'small'"))
+    small = stage(Collection.of_bucket(spark, data_dir).only_areas("a.region = 'small'").page_tables())
     return quality.printed_totals(regions.stack_tables(small))

@@ -9,7 +9,7 @@ from docgrid.operators.sections import Markers
 from docgrid.session import concurrently
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.tables import Inputs
-from docgrid.storage import stage
+from docgrid.storage import stage, temporary_scratch
 
 
 def _parts(spark: SparkSession, data_dir: str, markers: Markers) -> DataFrame:
@@ -72,7 +72,8 @@ def load_text_table(
     rows succeed and store nothing.
     """
     warehouse = Warehouse(spark, output)
-    _load(stage(_parts(spark, data_dir, markers)), warehouse)
+    with temporary_scratch(spark):
+        _load(stage(_parts(spark, data_dir, markers)), warehouse)
     return warehouse.pdf_text.read()
 
 

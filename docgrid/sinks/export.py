@@ -3,6 +3,9 @@
 Each export is a new revision of the export folder, with one folder per month in it. A month's
 files are those of the newest finished revision that has the month. Exporting again therefore
 replaces them in one step and leaves the other months alone.
+
+Other tools need not know this. Every export ends by listing the current files of all months in a
+new file under `_manifests`, one relative path to a line; the last by name counts.
 """
 
 from uuid import uuid4
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docgrid import storage
-from docgrid.sinks.table import REPLACE, finished_revisions, next_revision
+from docgrid.sinks.table import REPLACE, live_revisions, next_revision
 
 MONTH = "export_month"
 
@@ -35,14 +38,22 @@ _DIALECT = {
 def write_months(rows: DataFrame, time_column: str, folder: str) -> None:
     """Export the rows by the month of `time_column`. A large month is split over several tasks."""
     month = F.format_string("%04d-%02d", F.year(time_column), F.month(time_column))
+    spark, revision = rows.sparkSession, next_revision(rows.sparkSession, folder, REPLACE)
     writer = rows.withColumn(MONTH, month).hint("rebalance", MONTH).write.partitionBy(MONTH)
-    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(next_revision(rows.sparkSession, folder, REPLACE))
+    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(revision)
+    lines = (
+        f"{path.removeprefix(f'{folder}/')}/{name}\n"
+        for _, path in sorted(month_folders(spark, folder).items())
+        for name in storage.child_names(spark, path)
+        if name.endswith(".csv")
+    )
+    storage.write_text(spark, f"{folder}/_manifests/{revision.rpartition('=')[2]}.txt", "".join(lines))
 
 
 def month_folders(spark: SparkSession, folder: str) -> dict[str, str]:
     """The folder that holds each month's current files."""
     current: dict[str, str] = {}
-    for revision in finished_revisions(spark, folder):
+    for revision in live_revisions(spark, folder):
         for name in storage.child_names(spark, revision):
             if name.startswith(f"{MONTH}="):
                 current.setdefault(name.partition("=")[2], f"{revision}/{name}")

@@ -13,26 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docgrid import storage
+from docgrid.operators.joins import fetch_if_few
 
 APPEND, REPLACE, FULL = "append", "replace", "full"
+FOLD_AT = 8
+_SMALL_BYTES, _LARGE_BYTES = 1 << 20, 1 << 30
 _PREFIX = "revision="
 
 
-def _revision_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in storage.child_names(spark, path) if name.startswith(_PREFIX)]
+def _revisions(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in reversed(storage.child_names(spark, path)) if name.startswith(_PREFIX)]
+
+
+def _span(folder: str) -> tuple[int, int]:
+    """A revision's number, and that of the oldest it stands for."""
+    *numbers, kind = folder.rpartition(_PREFIX)[2].split("-")
+    return int(numbers[0]), 0 if kind == FULL else int(numbers[-1])
 
 
 def next_revision(spark: SparkSession, path: str, kind: str) -> str:
     """The folder for the next write, numbered after all earlier attempts, finished or not."""
-    numbers = [int(name.removeprefix(_PREFIX).partition("-")[0]) for name in _revision_names(spark, path)]
-    return f"{path}/{_PREFIX}{max(numbers, default=0) + 1:09d}-{kind}"
+    latest, _ = next(map(_span, _revisions(spark, path)), (0, 0))
+    return f"{path}/{_PREFIX}{latest + 1:09d}-{kind}"
 
 
-def finished_revisions(spark: SparkSession, path: str) -> Iterator[str]:
-    """The folders of the writes that finished, newest first."""
-    for name in reversed(_revision_names(spark, path)):
-        if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
-            yield f"{path}/{name}"
+def live_revisions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders of the finished writes that no later one stands for, newest first."""
+    covered_from = float("inf")
+    for folder in _revisions(spark, path):
+        if _span(folder)[0] < covered_from and storage.exists(spark, f"{folder}/_SUCCESS"):
+            _, covered_from = _span(folder)
+            yield folder
 
 
 @dataclass(frozen=True)
@@ -51,28 +62,17 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """An existing table, with the schema, key and partitioning that its files record."""
-        stored = spark.read.option("basePath", path).parquet(*finished_revisions(spark, path))
-        key = tuple(field.name for field in stored.schema if field.metadata.get("key"))
+        stored = spark.read.option("basePath", path).parquet(*live_revisions(spark, path))
+        key = tuple(name for field in stored.schema for name in field.metadata.get("table_key", ()))
         partition_by = tuple(stored.columns[stored.columns.index("revision") + 1 :])
         return cls(spark, path, stored.drop("_removed", "revision").schema, key, partition_by)
 
     def exists(self) -> bool:
-        return any(finished_revisions(self.spark, self.path))
+        return any(live_revisions(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned frame."""
-        folders = []
-        for folder in finished_revisions(self.spark, self.path):
-            folders.append(folder)
-            if folder.endswith(FULL):
-                break
-        rows = self._scan(*folders)
-        replacements = [folder for folder in folders[:-1] if folder.endswith(REPLACE)]
-        if replacements:
-            newer = self._scan(*replacements).select(*self.key, "revision").distinct()
-            same_key = [rows[name] == newer[name] for name in self.key]
-            rows = rows.join(newer, [*same_key, rows.revision < newer.revision], "left_anti")
-        return rows.where("_removed is null").select(self._columns)
+        return self._merged(*live_revisions(self.spark, self.path)).where("_removed is null").select(self._columns)
 
     def append(self, rows: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, creating the table if absent; return those added.
@@ -80,10 +80,17 @@ class Table:
         `narrow` may cut the stored rows down to those that can share a key with `rows`.
         """
         if self.exists():
-            stored = (narrow(self.read()) if narrow else self.read()).select(*self.key).dropna()
+            stored = (narrow(self.read()) if narrow else self.read()).select(*self.key).dropna().distinct()
             # Left to find out at run time that there are few keys or none, Spark would first shuffle all new rows.
-            if not stored.isEmpty():
-                rows = rows.join(storage.stage(stored.distinct()), list(self.key), "left_anti")
+            if (few := fetch_if_few(stored)) is None:
+                rows = rows.join(storage.stage(stored), list(self.key), "left_anti")
+            elif few.num_rows:
+                listed = self.spark.createDataFrame(few, stored.schema)
+                rows = rows.join(F.broadcast(listed), list(self.key), "left_anti")
+        return self.insert(rows)
+
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys are known not to be stored, and return them as stored."""
         return self._write(rows.select(self._columns), APPEND)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -93,6 +100,9 @@ class Table:
             rows = rows.unionByName(keys.select(*self.key, F.lit(True).alias("_removed")), allowMissingColumns=True)
         self._write(rows, REPLACE)
 
+    def remove(self, keys: DataFrame) -> None:
+        self.replace(self._scan(), keys.select(*self.key).distinct())
+
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         return self._write(rows.select(self._columns), FULL)
@@ -106,14 +116,36 @@ class Table:
         """The names quoted, since those that come from documents may hold any character."""
         return [f"`{name.replace('`', '``')}`" for name in self.schema.names]
 
+    def _merged(self, *folders: str) -> DataFrame:
+        """The rows and removals of these revisions that no later one of them replaces."""
+        rows = self._scan(*folders)
+        if replacements := [folder for folder in folders[:-1] if folder.endswith(REPLACE)]:
+            newer = self._scan(*replacements).select(*self.key, "revision").distinct()
+            same_key = [rows[name] == newer[name] for name in self.key]
+            rows = rows.join(newer, [*same_key, rows.revision < newer.revision], "left_anti")
+        return rows.drop("revision")
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = next_revision(self.spark, self.path, kind)
-        for name in self.key:
-            rows = rows.withMetadata(name, {"key": True})
+        rows = rows.withMetadata(self.key[0], {"table_key": self.key}) if self.key else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(folder)
+        if _span(folder)[0] % FOLD_AT == 0:
+            self._fold_newest()
         return self._scan(folder).select(self._columns)
 
+    def _fold_newest(self) -> None:
+        """Merge the newest small revisions up to a much larger one, so that few stay live and little is rewritten."""
+        folders, total = [], _SMALL_BYTES
+        for folder in live_revisions(self.spark, self.path):
+            _, size = storage.files_and_bytes(self.spark, folder)
+            if size > _LARGE_BYTES or (folders and size > 2 * total):
+                break
+            folders, total = [*folders, folder], total + size
+        if len(folders) > 1:
+            kind = REPLACE if any(folder.endswith(REPLACE) for folder in folders) else APPEND
+            self._write(self._merged(*folders).hint("rebalance", *self.partition_by), f"{_span(folders[-1])[1]}-{kind}")
+
     def _scan(self, *folders: str) -> DataFrame:
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("revision", "string")
         if not folders:

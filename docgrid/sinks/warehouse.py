@@ -44,12 +44,15 @@ class Warehouse:
             doc_id bigint, region string, row_no int, origin string, col_idx int, target_table string,
             name string, value string, insertion_date timestamp_ntz
         """
-        return self.table("targets", schema, ("doc_id",), ("target_table",))
+        return self.table("targets", schema, ("doc_id", "target_table"), ("target_table",))
 
     @property
     def loaded_documents(self) -> Table:
-        """The documents whose rows are all stored."""
-        schema = "doc_id bigint, outcome string, text_rows bigint, main_rows bigint, small_rows bigint, reason string"
+        """What the latest attempt made of each document. Its rows are all stored."""
+        schema = """
+            doc_id bigint, outcome string, text_rows bigint, main_rows bigint, small_rows bigint,
+            decode_status string, reason string
+        """
         return self.table("loaded_documents", schema, ("doc_id",))
 
     @property
@@ -63,7 +66,7 @@ class Warehouse:
 
     @property
     def quarantined_deliveries(self) -> Table:
-        schema = "receipt_handle string, message_id string, body string, reason string"
+        schema = "receipt_handle string, message_id string, body string, received_at timestamp_ntz, reason string"
         return self.table("quarantined_deliveries", schema, ("receipt_handle",))
 
     def quarantine(self, name: str) -> Table:

@@ -1,53 +1,74 @@
-"""A drop folder of raw files. Files are listed, read, written and moved in tasks."""
+"""A folder of raw files. Files are listed, read, written and moved in tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from errno import ENAMETOOLONG
+from functools import cached_property
 from posixpath import dirname
 from uuid import uuid4
 
-import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgrid import storage
+from docgrid.operators.tasks import flat_map
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_ENTRY = "path string, size_bytes bigint, is_folder boolean"
+# What tells one upload from any other.
+UPLOAD = ("path", "size_bytes", "modified_ns")
+UPLOAD_SCHEMA = "path string, size_bytes bigint, modified_ns bigint"
 
 # Unpacked files are dealt over subfolders so that many tasks can list them.
 _SUBFOLDERS = 32
 
+# Checksums and uploads in progress: hidden names that do not end like a PDF's.
+_NOT_AN_UPLOAD = r"(?i)(^|/)\.[^/]*+(?<!\.pdf)\z"
+# Names that would lead out of the folder, or that no file can have.
+_UNSAFE_NAME = r"(^|/)\.{0,2}(/|\z)|\x00"
 
-def _open(folder: str) -> fs.FileSystem:
-    """The file system below a path that Hadoop has qualified."""
-    if folder.startswith("file:"):
-        return fs.SubTreeFileSystem(folder.removeprefix("file:"), fs.LocalFileSystem())
-    file_system, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(path, file_system)
 
+@dataclass(frozen=True)
+class _Files:
+    """The file system below a path that Hadoop has qualified, opened once in each task."""
+
+    root: str
+
+    @cached_property
+    def system(self) -> fs.FileSystem:
+        if self.root.startswith("file:"):
+            return fs.SubTreeFileSystem(self.root.removeprefix("file:"), fs.LocalFileSystem())
+        file_system, path = fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
+        return fs.SubTreeFileSystem(path, file_system)
 
-def _run_in_tasks(rows: DataFrame, action) -> None:
-    """Call `action` with every Arrow batch of the rows. It must be safe to repeat, as tasks are retried."""
+    def upload_at(self, path: str) -> list[tuple]:
+        """The `UPLOAD` that lies at the path, if any."""
+        try:
+            entry = self.system.get_file_info(path)
+        except OSError as error:
+            if error.errno != ENAMETOOLONG:
+                raise
+            return []
+        return [(path, entry.size, entry.mtime_ns)] if entry.is_file else []
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            action(batch)
-            yield pd.DataFrame({"n_rows": [len(batch)]})
 
-    rows.mapInPandas(run, "n_rows bigint").write.format("noop").mode("append").save()
+def _run_in_tasks(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call `action` with the values of every row. It must be safe to repeat, as tasks are retried."""
+    flat_map(rows, lambda *values: action(*values) or (), "nothing int").write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """The files below a folder, other than hidden ones (whose name starts with '.' or '_').
+    """The files below a folder, but for hidden ones (whose name starts with '.') that do not end in '.pdf'.
 
-    A file named `<number>--<anything>` has that number as its `file_id`, any other a hash of its
-    path. `catalog` may give files a `file_name` and a `rule_key` by their `file_id`.
+    A file named `<number>--<anything>` has that number as its `file_id`, any other a hash of its path, size and
+    time. Its rule is that in `file_rules` (file_name, rule_key), else `rule_key`, else that in the `catalog`,
+    which says where the files of an unpacked table lie.
     """
 
     spark: SparkSession
     location: str
+    rule_key: str | None = None
+    file_rules: DataFrame | None = None
     catalog: DataFrame | None = None
 
     @property
@@ -55,91 +76,81 @@ class DropFolder:
         return storage.qualified(self.spark, self.location)
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "DropFolder":
-        """A folder that others fill, with files of any name. They must appear whole, for instance by renaming."""
-        folder = cls(spark, location)
-        if folder.root.startswith("file:") and storage.file_name_encoding(spark) != "UTF-8":
-            raise ValueError("start Spark under a UTF-8 locale, or it will overlook files with accents in their names")
-        return folder
-
-    @classmethod
-    def unpack(cls, pdf_files: DataFrame) -> "DropFolder":
+    def unpack(cls, stored: DataFrame, rule_key: str | None = None) -> "DropFolder":
         """Write the files kept in a table to a new working folder on shared storage."""
-        spark = pdf_files.sparkSession
-        folder = cls(spark, storage.scratch_folder(spark, "files"), pdf_files.drop("content", "modified_at"))
+        name = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 100)"
+        path = f"pmod(xxhash64(file_id), {_SUBFOLDERS}) || '/' || file_id || '--' || {name} as path"
+        spark, stored = stored.sparkSession, stored.selectExpr("*", path)
+        folder = cls(spark, storage.scratch_folder(spark, "files"), rule_key, catalog=stored.drop("content"))
         storage.make_folder(spark, folder.location)
-        root = folder.root
+        files = _Files(folder.root)
 
-        def write(batch: pd.DataFrame) -> None:
-            file_system = _open(root)
-            for subfolder in set(map(dirname, batch.path)):
-                file_system.create_dir(subfolder)
-            for path, content in zip(batch.path, batch.content):
-                with file_system.open_output_stream(path, compression=None) as file:
-                    file.write(content)
+        def write(path: str, content: bytes) -> None:
+            files.system.create_dir(dirname(path))
+            with files.system.open_output_stream(path, compression=None) as file:
+                file.write(content)
 
-        name = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 100)"
-        path = f"pmod(xxhash64(file_id), {_SUBFOLDERS}) || '/' || file_id || '--' || {name} as path"
-        _run_in_tasks(pdf_files.selectExpr(path, "content"), write)
+        _run_in_tasks(stored.select("path", "content"), write)
         return folder
 
     def listing(self) -> DataFrame:
-        """(file_id, path, size_bytes) for every file, `path` being relative to the folder."""
-        root = self.root
-
-        def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch[~batch.is_folder]
-                for path in batch.path[batch.is_folder]:
-                    found = _open(root).get_file_info(fs.FileSelector(path, recursive=bool(path), allow_not_found=True))
-                    entries = [(entry.path, entry.size or 0, not entry.is_file) for entry in found]
-                    yield pd.DataFrame(entries, columns=batch.columns)
-
-        top = self.spark.sql("select '' as path, 0L as size_bytes, true as is_folder").mapInPandas(expand, _ENTRY)
-        entries = top.repartition(self.spark.sparkContext.defaultParallelism, "path").mapInPandas(expand, _ENTRY)
-        return _identified(entries.where("not is_folder and path not rlike '(^|/)[._]'").drop("is_folder"))
-
-    def empty_files(self) -> DataFrame:
-        """The zero-byte files, which Spark's file sources pass over, in the form of `read`."""
-        return self.listing().where("size_bytes = 0").withColumn("content", F.lit(b""))
-
-    def read(self) -> DataFrame:
-        """(file_id, path, size_bytes, content) for every file."""
-        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-        return self._relative(scan).unionByName(self.empty_files())
-
-    def read_stream(self, files_per_batch: int) -> DataFrame:
-        """The non-empty files as they arrive, however old their modification time is."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        # A replayed batch may name files that its first attempt has archived.
-        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
-        return self._relative(reader.options(maxFilesPerTrigger=files_per_batch, **options).load(self.location))
-
-    def describe(self, files: DataFrame) -> DataFrame:
-        """Add `file_name` and `rule_key`; without a catalog entry they are the path and null."""
+        """(file_id, file_name, rule_key, *UPLOAD) for every file, `path` being relative to the folder."""
+        files, schema = _Files(self.root), f"{UPLOAD_SCHEMA}, is_file boolean"
+
+        def expand(path: str, size_bytes: int | None, modified_ns: int | None, is_file: bool) -> Iterable[tuple]:
+            if is_file:
+                return [(path, size_bytes, modified_ns, True)]
+            found = files.system.get_file_info(fs.FileSelector(path, recursive=bool(path), allow_not_found=True))
+            return ((entry.path, entry.size, entry.mtime_ns, entry.is_file) for entry in found)
+
+        top = flat_map(self.spark.sql("select '', 0L as size_bytes, 0L as modified_ns, false"), expand, schema)
+        entries = flat_map(self._spread(top), expand, schema)
+        return self._described(entries.where(F.col("is_file") & ~F.col("path").rlike(_NOT_AN_UPLOAD)))
+
+    def find(self, names: DataFrame) -> DataFrame:
+        """Like `listing`, for the latest upload under each of the distinct `file_name`s. Nothing is listed."""
         if self.catalog is None:
-            return files.selectExpr("*", "path as file_name", "string(null) as rule_key")
-        return files.join(self.catalog, "file_id", "left").withColumn("file_name", F.coalesce("file_name", "path"))
+            paths = names.selectExpr("file_name as path").where(~F.col("path").rlike(_UNSAFE_NAME))
+        else:
+            latest = F.expr("max_by(path, (modified_at, file_id)) as path")
+            paths = self.catalog.join(names, "file_name", "left_semi").groupBy("file_name").agg(latest).select("path")
+        return self._described(flat_map(self._spread(paths), _Files(self.root).upload_at, UPLOAD_SCHEMA))
 
-    def archive(self, files: DataFrame) -> None:
-        """Move files, given by `path`, to a new folder below `<folder>-archive`. Nothing is overwritten."""
-        parent, _, name = self.root.rpartition("/")
-        target = f"{name}-archive/{uuid4().hex}"
+    def read(self, listed: DataFrame) -> DataFrame:
+        """(file_id, content) of the listed files, but for those that have since gone or been uploaded again."""
+        files = _Files(self.root)
 
-        def move(batch: pd.DataFrame) -> None:
-            file_system = _open(parent + "/")
-            for path in batch.path:
-                if file_system.get_file_info(f"{name}/{path}").is_file:
-                    file_system.create_dir(dirname(f"{target}/{path}"))
-                    file_system.move(f"{name}/{path}", f"{target}/{path}")
+        def read(file_id: int, *upload) -> Iterator[tuple]:
+            if upload in files.upload_at(upload[0]):
+                with files.system.open_input_stream(upload[0], compression=None) as file:
+                    yield file_id, file.read()
 
-        _run_in_tasks(files.select("path").repartition(self.spark.sparkContext.defaultParallelism, "path"), move)
+        return flat_map(self._spread(listed.select("file_id", *UPLOAD)), read, "file_id bigint, content binary")
 
-    def _relative(self, scan: DataFrame) -> DataFrame:
-        files = scan.selectExpr(f"substr(path, {len(self.root) + 2}) as path", "length as size_bytes", "content")
-        return _identified(files)
+    def archive(self, listed: DataFrame) -> None:
+        """Move listed files to a new folder below `<folder>-archive`. A newer upload stays; nothing is overwritten."""
+        parent, _, name = self.root.rpartition("/")
+        files, around, target = _Files(self.root), _Files(parent + "/"), f"{name}-archive/{uuid4().hex}"
+
+        def move(*upload) -> None:
+            if upload in files.upload_at(path := upload[0]):
+                around.system.create_dir(dirname(f"{target}/{path}"))
+                around.system.move(f"{name}/{path}", f"{target}/{path}")
 
+        _run_in_tasks(self._spread(listed.select(*UPLOAD)), move)
 
-def _identified(files: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", r"(?:^|/)(-?[0-9]+)--[^/]*\z", 1).try_cast("bigint")
-    return files.select(F.coalesce(number, F.xxhash64("path")).alias("file_id"), "*")
+    def _spread(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
+
+    def _described(self, uploads: DataFrame) -> DataFrame:
+        if self.catalog is None:
+            number = F.regexp_extract("path", r"(?:^|/)(-?[0-9]+)--[^/]*\z", 1).try_cast("bigint")
+            uploads = uploads.selectExpr("*", "path as file_name", "string(null) as rule_key")
+            uploads = uploads.withColumn("file_id", F.coalesce(number, F.xxhash64(*UPLOAD)))
+        else:
+            uploads = uploads.join(self.catalog, "path")
+        rule = F.coalesce(F.lit(self.rule_key), "rule_key")
+        if self.file_rules is not None:
+            own_rules = self.file_rules.groupBy("file_name").agg(F.max("rule_key").alias("own_rule"))
+            uploads, rule = uploads.join(own_rules, "file_name", "left"), F.coalesce("own_rule", rule)
+        return uploads.select("file_id", "file_name", rule.alias("rule_key"), *UPLOAD)

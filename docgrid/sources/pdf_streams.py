@@ -7,12 +7,13 @@ security handler (ISO 32000-1, sections 7.5 and 7.6).
 import hashlib
 import re
 import zlib
+from contextlib import suppress
 
 # The string that the PDF standard pads passwords with.
 PASSWORD_PADDING = bytes.fromhex("28bf4e5e4e758a4164004e56fffa01082e2e00b6d0683e802f0ca9fe6453697a")
 
-# A file that inflates beyond this is reported as unreadable rather than allowed to end its executor.
-MAX_INFLATED_BYTES = 1 << 30
+# A page's stream as it lies in the file: its bytes, the key that locks them and whether they are compressed.
+Packed = tuple[bytes, bytes | None, bool]
 
 
 def rc4(key: bytes, data: bytes) -> bytes:
@@ -50,7 +51,6 @@ class _File:
     def __init__(self, data: bytes, trailer: bytes):
         self.data, self.trailer = data, trailer
         self.offsets: dict[int, int] = {}
-        self.budget = MAX_INFLATED_BYTES
         table = _find(rb"xref\s(.*?)trailer", data, int(_find(rb"startxref\s+(\d+)", trailer)[1]))[1]
         number = 0
         for fields in map(bytes.split, table.splitlines()):
@@ -83,29 +83,21 @@ class _File:
         key = key.digest()[:5]
         return key if rc4(key, PASSWORD_PADDING) == _hex_string(b"/U", handler) else None
 
-    def _stream(self, number: int, key: bytes | None) -> bytes:
+    def _stream(self, number: int, key: bytes | None) -> Packed:
         found = self._object(number)
         end = found.end() + int(_find(rb"/Length\s+(\d+)", found[2])[1])
         _find(rb"\A\s*endstream", self.data[end : end + 16])
-        content = self.data[found.end() : end]
-        if key:
-            content = rc4(hashlib.md5(key + number.to_bytes(3, "little") + bytes(2)).digest()[:10], content)
-        if b"/Filter" in found[2]:
-            inflater = zlib.decompressobj()
-            content = inflater.decompress(content, max(self.budget, 1))
-            if not inflater.eof:
-                raise ValueError(f"stream {number} is cut off or too large")
-        self.budget -= len(content)
-        return content
-
-    def pages(self, key: bytes | None) -> list[bytes]:
+        own_key = key and hashlib.md5(key + number.to_bytes(3, "little") + bytes(2)).digest()[:10]
+        return self.data[found.end() : end], own_key, b"/Filter" in found[2]
+
+    def pages(self, key: bytes | None) -> list[Packed]:
         tree = self._follow(b"/Pages", self._follow(b"/Root", self.trailer))
         kids = re.findall(rb"(\d+)\s+\d+\s+R", _find(rb"/Kids\s*\[(.*?)\]", tree)[1])
         return [self._stream(_reference(b"/Contents", self._object(int(kid))[2]), key) for kid in kids]
 
 
-def page_streams(data: bytes, password: str | None = None) -> tuple[str, bool, list[bytes]]:
-    """The file's status, whether it is locked, and the content of all its pages if the status is 'ok'.
+def page_streams(data: bytes, password: str | None = None) -> tuple[str, bool, list[Packed]]:
+    """The file's status, whether it is locked, and the packed streams of all its pages if the status is 'ok'.
 
     The other statuses are 'empty', 'unreadable', 'encrypted' (locked, and no password given) and 'wrong_password'.
     """
@@ -126,3 +118,10 @@ def page_streams(data: bytes, password: str | None = None) -> tuple[str, bool, l
     except (ValueError, LookupError, OverflowError, zlib.error):
         pages = []
     return "ok" if pages else "unreadable", locked, pages
+
+
+def unpack(stream: bytes, key: bytes | None, compressed: bool) -> bytes | None:
+    """One page's content, None if it is damaged."""
+    content = rc4(key, stream) if key else stream
+    with suppress(zlib.error):
+        return zlib.decompress(content) if compressed else content

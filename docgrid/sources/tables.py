@@ -17,6 +17,12 @@ _REGION_SETTINGS = ", ".join(
     for region in ("header", "main", "small")
 )
 
+_RULES = (
+    "rule_key string, name string, flavor string, pages string, strip_text string, password string, "
+    f"small_sanitize boolean, {_REGION_SETTINGS}"
+)
+_FILES = "file_id bigint, file_name string, modified_at timestamp_ntz, rule_key string, content binary"
+
 SCHEMAS = {
     "queue_messages": (
         "receipt_handle string, message_id string, body string, sent_at timestamp_ntz, received_at timestamp_ntz"
@@ -29,11 +35,10 @@ SCHEMAS = {
     "page_texts": "doc_id bigint, page int, text string",
     "text_fragments": "doc_id bigint, page int, seq int, x0 double, x1 double, y0 double, text string",
     "ruling_lines": "doc_id bigint, page int, seq int, x0 double, y0 double, x1 double, y1 double",
-    "pdf_files": "file_id bigint, file_name string, modified_at timestamp_ntz, rule_key string, content binary",
-    "extraction_rules": (
-        "rule_key string, name string, flavor string, pages string, strip_text string, password string, "
-        f"small_sanitize boolean, {_REGION_SETTINGS}"
-    ),
+    "pdf_files": _FILES,
+    "ruled_files": _FILES,
+    "extraction_rules": _RULES,
+    "ruled_rules": _RULES,
     "target_columns": "target_table string, column_name string, required boolean",
     "stored_trades": f"load_id bigint, row_no int, {string_columns(CELLS)}, insertion_date timestamp_ntz",
     "stored_summaries": (

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark.sparkContext._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,7 +36,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # One string for all entries, since every call into the JVM takes a round trip.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    joined = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{joined[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid4().hex}")
+    with closing(file_system.create(draft, False)) as file:
+        file.write(bytearray(text.encode()))
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -48,11 +66,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def file_name_encoding(spark: SparkSession) -> str:
-    """How the JVM reads the names of local files; its locale decides."""
-    return spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-
-
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,58 +1,81 @@
-"""Watch a drop folder: extract every arriving file both ways, and archive those that succeeded."""
+"""Watch a drop folder: extract every arriving file both ways, and archive those that succeeded.
+
+Spark's file source knows a file by its path alone, and passes over empty files and names that start
+with '_'. So the folder is listed once per poll, every new upload is written to a log, and the stream
+follows that log and reads the files it names.
+"""
 
 from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docgrid import storage
 from docgrid.defaults import RUN_DATE
 from docgrid.operators.joins import KeySet
-from docgrid.operators.rules import compile_rules
-from docgrid.pipeline import Collection, store_rows
+from docgrid.pipeline import store_rows
 from docgrid.sinks.table import Table
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.feeds import BATCH_LIMIT, REPLAY_BATCHES
-from docgrid.sources.folder import DropFolder
+from docgrid.sources.folder import UPLOAD, UPLOAD_SCHEMA, DropFolder
 from docgrid.sources.tables import Inputs
 from docgrid.streaming.runner import POLL_SECONDS, for_each_batch, wait_for
+from docgrid.streaming.service import Extraction
+
+_ARRIVAL = f"file_id bigint, file_name string, rule_key string, {UPLOAD_SCHEMA}"
 
 
 def processed_files(warehouse: Warehouse) -> Table:
-    schema = "file_id bigint, path string, decode_status string, outcome string, text_rows bigint, table_rows bigint"
-    return warehouse.table("processed_files", schema, ("file_id",))
+    outcome = "decode_status string, outcome string, text_rows bigint, table_rows bigint"
+    return warehouse.table("processed_files", f"file_id bigint, {UPLOAD_SCHEMA}, {outcome}", ("file_id",))
+
+
+def _log_arrivals(folder: DropFolder, log: str, batch_limit: int) -> None:
+    """Append the uploads that the log does not hold yet, a batch to a file."""
+    logged = folder.spark.read.schema(_ARRIVAL).parquet(log)
+    arrivals = storage.stage(folder.listing().join(logged, list(UPLOAD), "left_anti").hint("rebalance"))
+    if not arrivals.isEmpty():
+        writer = arrivals.sortWithinPartitions("modified_ns").write.mode("append")
+        writer.option("maxRecordsPerFile", batch_limit).parquet(log)
 
 
 def start_folder_watch(
     folder: DropFolder,
-    rules: DataFrame,
+    extraction: Extraction,
     warehouse: Warehouse,
     *,
-    run_date: date | None = None,
     batch_limit: int = BATCH_LIMIT,
     poll_seconds: int | None = POLL_SECONDS,
-) -> StreamingQuery:
-    """Store each batch's rows, then enter its files in `processed_files`, and only then archive the successful ones."""
-    compiled, ledger = compile_rules(rules), processed_files(warehouse)
+) -> list[StreamingQuery]:
+    """Store each batch's rows, then enter its files in `processed_files`, and only then archive the successful ones.
 
-    def process(batch: DataFrame, _: int) -> None:
-        arrivals = batch.unionByName(folder.empty_files().join(ledger.read(), "file_id", "left_anti"))
-        files = Collection.of_files(folder, arrivals, compiled)
-        ids = KeySet(files.objects, "doc_id")
+    A file uploaded again under the same name is extracted again. If the name fixes its id, its rows replace the old.
+    """
+    spark, ledger, log = warehouse.spark, processed_files(warehouse), f"{warehouse.root}/arrivals"
 
-        def of_this_batch(entries: DataFrame) -> DataFrame:
-            return ids.restrict(entries.selectExpr("*", "file_id as doc_id"))
+    def process(batch: DataFrame, _: int) -> None:
+        earlier = KeySet(batch, "file_id").narrow(ledger.read()).select("file_id", F.struct(*UPLOAD).alias("earlier"))
+        objects = batch.join(earlier, "file_id", "left").withColumn("arrival", F.col("modified_ns"))
+        objects = storage.stage(objects.withColumnsRenamed({"file_id": "doc_id", "file_name": "object_key"}))
+        files, outdated = extraction.of_files(folder).open(objects), F.col("earlier") != F.struct(*UPLOAD)
+        entries = store_rows(files, KeySet(objects, "doc_id"), extraction.sink(warehouse), outdated)
+        ledger.replace(entries.selectExpr("*", "doc_id as file_id", "main_rows + small_rows as table_rows"))
+        folder.archive(entries.where("outcome = 'ok'"))
 
-        entries = store_rows(files, ids, warehouse, run_date or date.today()).selectExpr(
-            "*",
-            "doc_id as file_id",
-            "coalesce(why_unreadable, 'ok') as decode_status",
-            "main_rows + small_rows as table_rows",
-        )
-        ledger.append(entries, of_this_batch)
-        folder.archive(of_this_batch(ledger.read()).where("outcome = 'ok'"))
+    def look(*_) -> None:
+        _log_arrivals(folder, log, batch_limit)
 
-    return for_each_batch(folder.read_stream(batch_limit), process, warehouse.progress_folder("folder"), poll_seconds)
+    storage.make_folder(spark, log)
+    with storage.temporary_scratch(spark):
+        look()
+    arrivals = spark.readStream.schema(_ARRIVAL).options(maxFilesPerTrigger=1, maxFileAge="36500d").parquet(log)
+    queries = [for_each_batch(arrivals, process, warehouse.progress_folder("folder"), poll_seconds)]
+    if poll_seconds is not None:
+        clock = spark.readStream.format("rate").load()
+        queries.append(for_each_batch(clock, look, storage.scratch_folder(spark, "clock"), poll_seconds))
+    return queries
 
 
 def stream_pdf_folder(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -60,7 +83,6 @@ def stream_pdf_folder(spark: SparkSession, data_dir: str, *, run_date: date = RU
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
     folder = DropFolder.unpack(inputs.on_all_cores("pdf_files"))
     wave = max(ceil(inputs["pdf_files"].count() / REPLAY_BATCHES), 1)
-    rules = inputs["extraction_rules"]
-    wait_for(start_folder_watch(folder, rules, warehouse, run_date=run_date, batch_limit=wave, poll_seconds=None))
+    wait_for(*start_folder_watch(folder, Extraction(inputs, run_date), warehouse, batch_limit=wave, poll_seconds=None))
     remaining = folder.listing().selectExpr("file_id", "false as cleared")
-    return processed_files(warehouse).read().drop("path").join(remaining, "file_id", "left").fillna(True, ["cleared"])
+    return processed_files(warehouse).read().drop(*UPLOAD).join(remaining, "file_id", "left").fillna(True, ["cleared"])

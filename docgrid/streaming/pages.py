@@ -1,13 +1,15 @@
 """Keep the text path current while decoded pages arrive out of order.
 
-Pages are kept in a table, not in per-document state, which a long statement would outgrow.
+Pages are kept in a table, not in per-document state, which a long statement would outgrow. So is
+what each block of pages adds to the section. A late page has only its own block parsed again, and
+the lines that run from one block into the next.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docgrid.operators import sections
+from docgrid.operators import chunks, sections
 from docgrid.operators.blocks import page_block
 from docgrid.operators.joins import KeySet
 from docgrid.session import concurrently
@@ -18,6 +20,17 @@ from docgrid.sources.tables import SCHEMAS, Inputs
 from docgrid.storage import stage
 from docgrid.streaming.runner import POLL_SECONDS, for_each_batch, wait_for
 
+_BLOCK = ["doc_id", "block"]
+
+
+def _parsed_blocks(page_texts: DataFrame) -> DataFrame:
+    """(doc_id, block, n_pages, head, tail, parts): each block's edges, and the section parts of its body."""
+    blocks = stage(chunks.split_blocks(page_texts))
+    parts = sections.chunk_parts(chunks.body_chunks(blocks))
+    gathered = F.collect_list(F.struct(*parts.columns)).alias("parts")
+    by_block = parts.groupBy("doc_id", F.expr("chunk div 2 as block")).agg(gathered)
+    return blocks.drop("body").join(by_block, _BLOCK, "left")
+
 
 def text_statuses(warehouse: Warehouse) -> Table:
     return warehouse.table("text_statuses", "doc_id bigint, n_pages bigint, status string, n_rows bigint", ("doc_id",))
@@ -30,13 +43,20 @@ def start_page_assembly(pages: Feed, warehouse: Warehouse, poll_seconds: int | N
     def reassemble(batch: DataFrame, _: int) -> None:
         touched = KeySet(batch, "doc_id")
         received.append(batch.dropDuplicates(["doc_id", "page"]), touched.narrow)
-        known = touched.restrict(received.read(), page_block())
-        parts = stage(sections.section_parts(known))
-        statuses = sections.row_widths(parts).join(known.groupBy("doc_id").agg(F.count("*").alias("n_pages")), "doc_id")
+        known = touched.narrow(received.read()).withColumn("block", page_block())
+        changed = known.join(batch.select("doc_id", page_block().alias("block")).distinct(), _BLOCK, "left_semi")
+        parsed = _parsed_blocks(changed)
+        stored = warehouse.table("parsed_blocks", parsed.schema, tuple(_BLOCK))
+        stored.replace(parsed)
+
+        blocks = touched.restrict(stored.read(), F.col("block"))
+        seams = sections.chunk_parts(chunks.seam_chunks(blocks))
+        parts = stage(blocks.select(F.inline("parts")).unionByName(seams))
+        n_pages = blocks.groupBy("doc_id").agg(F.sum("n_pages").alias("n_pages"))
         concurrently(
             warehouse.spark,
             lambda: warehouse.pdf_text.replace(sections.text_cells(parts), keys=touched.keys),
-            lambda: text_statuses(warehouse).replace(statuses),
+            lambda: text_statuses(warehouse).replace(sections.row_widths(parts).join(n_pages, "doc_id")),
         )
 
     return for_each_batch(pages.read(), reassemble, warehouse.progress_folder("page_assembly"), poll_seconds)

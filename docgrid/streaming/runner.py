@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +13,31 @@ from docgrid.storage import runs_locally, temporary_scratch
 
 POLL_SECONDS = 20
 
+# Streams accept any lateness, so their state grows with their keys. It is kept on disk, not in the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+
 
 @contextmanager
-def _partitions_by_cores(spark: SparkSession) -> Iterator[None]:
-    """Start local queries with one partition per core, not Spark's 200, unless the session names a number.
+def _query_settings(spark: SparkSession) -> Iterator[None]:
+    """Set what a query keeps from its first start, where the session does not name a value of its own.
 
-    A query keeps the number it first starts with, and adaptive execution cannot merge partitions of state.
+    Local queries get one partition per core, not Spark's 200, as adaptive execution cannot merge partitions of state.
     """
-    setting = "spark.sql.shuffle.partitions"
-    unset = runs_locally(spark) and spark.conf.get(setting, None) is None
-    if unset:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if runs_locally(spark) else {}
+    unset = {name: value for name, value in (_STATE_SETTINGS | partitions).items() if not spark.conf.get(name, None)}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if unset:
-            spark.conf.unset(setting)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def for_each_batch(
@@ -44,7 +54,7 @@ def for_each_batch(
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    with _partitions_by_cores(stream.sparkSession):
+    with _STARTING, _query_settings(stream.sparkSession):
         return writer.trigger(**trigger).foreachBatch(run).start()
 
 

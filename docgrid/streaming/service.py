@@ -1,6 +1,7 @@
 """The continuous service: take notifications as they arrive, load their documents and acknowledge them."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from threading import Event
@@ -11,32 +12,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docgrid.defaults import RUN_DATE
-from docgrid.pipeline import Collection, Ingestion
+from docgrid.operators.pdf import Decoder
+from docgrid.operators.rules import compile_rules
+from docgrid.pipeline import ROW_COUNTS, Collection, FileBucket, Ingestion, Sink
+from docgrid.sinks.cells import CellTables
 from docgrid.sinks.warehouse import Warehouse
+from docgrid.sinks.wide import WideTables
 from docgrid.sources.feeds import Feed
+from docgrid.sources.folder import DropFolder
 from docgrid.sources.tables import Inputs
+from docgrid.storage import temporary_scratch
 from docgrid.streaming.runner import POLL_SECONDS, for_each_batch, wait_for
 
 
+@dataclass(frozen=True)
+class Extraction:
+    """How a service extracts and stores. Tables are opened anew for each batch, so uploads and edited rules are seen.
+
+    Rows are stamped with the day of their batch unless `run_date` is given. `lattice` includes the regions of
+    that flavor, `wide` stores one column per heading instead of one row per cell, and `decoder` reads raw files.
+    """
+
+    inputs: Inputs
+    run_date: date | None = None
+    rules_table: str = "extraction_rules"
+    lattice: bool = False
+    wide: bool = False
+    decoder: Decoder | None = None
+
+    def of_tables(self) -> Collection:
+        return Collection.of_bucket(self.inputs.spark, self.inputs.folder, self.inputs[self.rules_table], self.lattice)
+
+    def of_files(self, folder: DropFolder) -> FileBucket:
+        return FileBucket(folder, compile_rules(self.inputs[self.rules_table]), self.decoder, self.lattice)
+
+    def sink(self, warehouse: Warehouse) -> Sink:
+        day = self.run_date or date.today()
+        return WideTables(warehouse, day, self.inputs["target_columns"]) if self.wide else CellTables(warehouse, day)
+
+
 def start_service(
     deliveries: Feed,
-    data_dir: str,
+    extraction: Extraction,
     warehouse: Warehouse,
     *,
-    run_date: date | None = None,
+    bucket: DropFolder | None = None,
     poll_seconds: int | None = POLL_SECONDS,
     after_load: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Ingest each batch of deliveries as the batch job would.
 
-    The bucket's tables and the rules are opened anew for each batch, so that new uploads and
-    edited rules are seen. Rows are stamped with the day of their batch unless `run_date` is given.
+    The announced objects are raw files in the folder `bucket`, or without one, documents of the decoded tables.
     `after_load` gets the batch's number once its rows are stored; if it raises, the service stops
     with the batch unacknowledged, and takes it up again when restarted.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        ingestion = Ingestion(Collection.of_bucket(warehouse.spark, data_dir), warehouse, run_date or date.today())
+        source = extraction.of_files(bucket) if bucket else extraction.of_tables()
+        ingestion = Ingestion(source, extraction.sink(warehouse))
         loaded = ingestion.load(batch)
         if after_load:
             after_load(batch_id)
@@ -59,31 +92,68 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
 
 def ingest_queue_stream(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Replay the stored deliveries through the service and return its acknowledgement ledger."""
-    feed, warehouse = Feed.replay(Inputs(spark, data_dir), "queue_messages"), Warehouse(spark)
-    wait_for(start_service(feed, data_dir, warehouse, run_date=run_date, poll_seconds=None))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    with temporary_scratch(spark):
+        feed = Feed.replay(inputs, "queue_messages")
+        wait_for(start_service(feed, Extraction(inputs, run_date), warehouse, poll_seconds=None))
     return warehouse.deliveries.read()
 
 
-def ingest_after_restart(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, stop_at: int = 1
+def ingest_bucket_files(
+    spark: SparkSession, data_dir: str, *, rule: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
+    """Replay the deliveries through the service on raw files, and report on each delivery.
+
+    The table `ruled_files` is unpacked into a bucket folder. For each announced name the latest upload is read,
+    decoded and extracted in both flavors, under its own rule of `ruled_rules` unless `rule` names one for all.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    extraction = Extraction(inputs, run_date, rules_table="ruled_rules", lattice=True)
+    with temporary_scratch(spark):
+        feed = Feed.replay(inputs, "queue_messages")
+        bucket = DropFolder.unpack(inputs.on_all_cores("ruled_files"), rule)
+        wait_for(start_service(feed, extraction, warehouse, bucket=bucket, poll_seconds=None))
+    return (
+        warehouse.deliveries.read()
+        .join(warehouse.loaded_documents.read().select("doc_id", "decode_status"), "doc_id", "left")
+        .selectExpr("receipt_handle", "object_key", "doc_id as file_id", "decode_status", "outcome", *ROW_COUNTS)
+    )
+
+
+def ingest_wide_tables(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Replay the deliveries, in the order received, into wide tables, and return every stored value.
+
+    `pdf_text` and each target get one column per heading. Loads that do not fit go to `quarantined_loads`.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    extraction = Extraction(inputs, run_date, wide=True)
+    with temporary_scratch(spark):
+        feed = Feed.replay(inputs, "queue_messages", order=("received_at", "receipt_handle"))
+        wait_for(start_service(feed, extraction, warehouse, poll_seconds=None))
+    return extraction.sink(warehouse).cells()
+
+
+def ingest_after_restart(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Rehearse a recovery: stop the service at its worst moment, restart it, and count what is stored.
 
-    The stop falls in batch `stop_at`, after the batch's rows are written and before it is acknowledged.
+    The stop falls in the last batch but one, after the batch's rows are written and before it is acknowledged.
     """
-    feed, warehouse = Feed.replay(Inputs(spark, data_dir), "queue_messages"), Warehouse(spark)
-    start = partial(start_service, feed, data_dir, warehouse, run_date=run_date, poll_seconds=None)
-    stopped = Event()
+    inputs, warehouse, stopped = Inputs(spark, data_dir), Warehouse(spark), Event()
 
     def stop(batch_id: int) -> None:
-        if batch_id == stop_at:
+        if batch_id == max(feed.n_batches() - 2, 0):
             stopped.set()
             raise InterruptedError(f"planned stop before batch {batch_id} is acknowledged")
 
-    try:
-        wait_for(start(after_load=stop))
-    except StreamingQueryException:
-        if not stopped.is_set():
-            raise
-    wait_for(start())
+    with temporary_scratch(spark):
+        feed = Feed.replay(inputs, "queue_messages")
+        start = partial(start_service, feed, Extraction(inputs, run_date), warehouse, poll_seconds=None)
+        try:
+            wait_for(start(after_load=stop))
+        except StreamingQueryException:
+            if not stopped.is_set():
+                raise
+        else:
+            raise RuntimeError("the service ran to its end without the planned stop")
+        wait_for(start())
     return stored_counts(warehouse)

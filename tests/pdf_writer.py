@@ -8,7 +8,7 @@ from docgrid.sources.pdf_streams import PASSWORD_PADDING, rc4
 FONT_SIZE = 7.5
 _FILE_ID, _OWNER, _PERMISSIONS = bytes(range(16)), bytes(range(32)), -4
 
-Page = list[tuple[float, float, str]]
+Page = list[tuple[float, float, str] | bytes]
 
 
 def _literal(text: str, octal: bool) -> bytes:
@@ -20,8 +20,15 @@ def _literal(text: str, octal: bool) -> bytes:
     return b"".join(map(escaped, text.encode("cp1252")))
 
 
+def _drawn(item: tuple[float, float, str] | bytes, octal: bool) -> bytes:
+    if isinstance(item, bytes):
+        return item
+    x, y, text = item
+    return b"BT /F1 %g Tf %g %g Td (%s) Tj ET" % (FONT_SIZE, x, y, _literal(text, octal))
+
+
 def write_pdf(pages: list[Page], *, compress: bool = False, octal: bool = False, password: str | None = None) -> bytes:
-    """A file with the given pieces (x, y, text). Page objects are numbered against the page order."""
+    """A file with the given pieces (x, y, text) and raw operators. Page objects are numbered against the page order."""
     numbers = [2 * (len(pages) - i) + 2 for i in range(len(pages))]
     kids = b" ".join(b"%d 0 R" % number for number in numbers)
     objects = {1: b"<< /Type /Catalog /Pages 2 0 R >>", 2: b"<< /Type /Pages /Kids [%s] >>" % kids, 3: b"<< >>"}
@@ -33,9 +40,7 @@ def write_pdf(pages: list[Page], *, compress: bool = False, octal: bool = False,
         objects[3] = f"<< /Filter /Standard /V 1 /R 2 /P {_PERMISSIONS} /O <{_OWNER.hex()}> /U <{check}> >>".encode()
         locking = f"/Encrypt 3 0 R /ID [<{_FILE_ID.hex()}> <{_FILE_ID.hex()}>]".encode()
     for number, page in zip(numbers, pages):
-        content = b"\n".join(
-            b"BT /F1 %g Tf %g %g Td (%s) Tj ET" % (FONT_SIZE, x, y, _literal(text, octal)) for x, y, text in page
-        )
+        content = b"\n".join(_drawn(item, octal) for item in page)
         content = zlib.compress(content) if compress else content
         if key:
             content = rc4(hashlib.md5(key + (number + 1).to_bytes(5, "little")).digest()[:10], content)
@@ -43,8 +48,8 @@ def write_pdf(pages: list[Page], *, compress: bool = False, octal: bool = False,
         coding = b"/Filter /FlateDecode" if compress else b""
         objects[number + 1] = b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(content), coding, content)
 
-    body, table = b"%PDF-1.4\n", b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1)
+    body, table = bytearray(b"%PDF-1.4\n"), bytearray(b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1))
     for number in sorted(objects):
         table += b"%010d 00000 n \n" % len(body)
         body += b"%d 0 obj\n%s\nendobj\n" % (number, objects[number])
-    return body + table + b"trailer\n<< /Root 1 0 R %s >>\nstartxref\n%d\n%%%%EOF\n" % (locking, len(body))
+    return bytes(body + table) + b"trailer\n<< /Root 1 0 R %s >>\nstartxref\n%d\n%%%%EOF\n" % (locking, len(body))

@@ -1,9 +1,11 @@
+import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 from docgrid.cli import build_parser, main
 from docgrid.sinks.warehouse import Warehouse
-from tests.support import assert_same, defined
+from tests.pdf_writer import write_pdf
+from tests.support import assert_same, defined, write_rows
 
 
 def test_a_job_takes_its_options_and_saves_its_result(spark, make_data, output):
@@ -24,6 +26,39 @@ def test_the_service_drains_its_source(spark, small_data, tmp_path, output):
     assert_same(Warehouse(spark, output).deliveries.read(), defined(small_data, "ingest_queue_batch"))
 
 
+def test_the_service_reads_announced_files_under_the_chosen_rules_into_wide_tables(spark, make_data, tmp_path, output):
+    text = [(32, 63, "C/V"), (62, 63, "Valor"), (32, 43, "C"), (62, 43, "9"), (0, 0, "Posição Ajuste")]
+    note = write_pdf([[*text, *(b"%d %d 30 20 re S" % (x, y) for x in (0, 30, 60) for y in (40, 60))]])
+    (tmp_path / "bucket" / "sub").mkdir(parents=True)
+    for name in ("bucket/sub/ação (1).pdf", "bucket/own.pdf", "bucket/unannounced.pdf", "outside.pdf"):
+        (tmp_path / name).write_bytes(note)
+    # The keys that lead nowhere or out of the bucket are made up for the test.
+    keys = ["sub/a%C3%A7%C3%A3o+(1).pdf", "own.pdf", "own.pdf", "../outside.pdf", "sub", "own.pdf/x", "x" * 300]
+    bodies = [json.dumps({"Records": [{"s3": {"object": {"key": key}}}]}) for key in keys]
+    (tmp_path / "feed").mkdir()
+    deliveries = [{"receipt_handle": str(i), "body": body} for i, body in enumerate(bodies)]
+    write_rows(tmp_path / "feed" / "1.parquet", "queue_messages", deliveries)
+    write_rows(tmp_path / "own.parquet", "pdf_files", [{"file_name": "own.pdf", "rule_key": "b"}])
+    rules = [{"rule_key": key, "name": key, "flavor": "lattice", "pages": "9", "main_pages": "1"} for key in "ab"]
+    main(
+        [
+            *("serve", str(tmp_path / "feed"), "--input", make_data(extraction_rules=rules), "--output", output),
+            *("--bucket", str(tmp_path / "bucket"), "--rule", "a", "--file-rules", str(tmp_path / "own.parquet")),
+            *("--lattice", "--wide", "--run-date", "2025-01-02", "--drain"),
+        ]
+    )
+    warehouse = Warehouse(spark, output)
+    assert_same(warehouse.deliveries.read().select("outcome"), [("ok",)] * 3 + [("missing",)] * 4)
+    assert_same(warehouse.read("wide/pdf_text").select("C/V", "Valor", "`Vcto.`"), [("C", "9", None)] * 2)
+    for key in "ab":
+        assert_same(warehouse.read(f"wide/fatura_{key}").drop("doc_id"), [(0, "C", "9", datetime(2025, 1, 2))])
+
+
+def test_a_decoder_is_named_by_its_module():
+    options = ["--input", "in", "--decoder", "json:loads"]
+    assert build_parser().parse_args(["load_pdf_text", *options]).decoder is json.loads
+
+
 def test_compacting_keeps_a_table_as_its_jobs_know_it(spark, output):
     table = Warehouse(spark, output).table("t", "k int, part string, v int", ("k",), ("part",))
     table.append(spark.sql("values (1, 'a', 1), (2, 'b', 2) as t(k, part, v)"))

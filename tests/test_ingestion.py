@@ -1,10 +1,12 @@
+from datetime import date
+
 import pytest
 
 from docgrid.plans import ingest, queue
 from docgrid.sinks.table import Table
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.streaming.service import stored_counts
-from tests.support import assert_same, bag, defined, read_rows
+from tests.support import assert_same, bag, defined, read_rows, settings
 
 
 def stored_documents(warehouse: Warehouse) -> set[int]:
@@ -12,16 +14,16 @@ def stored_documents(warehouse: Warehouse) -> set[int]:
 
 
 def test_runs_that_stop_at_one_write_after_another_store_everything_once(spark, awkward_data, output, monkeypatch):
-    warehouse, append = Warehouse(spark, output), Table.append
+    warehouse, write = Warehouse(spark, output), Table._write
     for name in ("targets", "loaded_documents", "deliveries"):
 
         def failing(table, *arguments, name=name):
             if table.path.endswith(f"/{name}"):
                 raise InterruptedError
-            return append(table, *arguments)
+            return write(table, *arguments)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Table, "append", failing)
+            patch.setattr(Table, "_write", failing)
             ingest.ingest_queue_batch(spark, awkward_data, output=output)
         assert not warehouse.deliveries.exists()
 
@@ -35,6 +37,35 @@ def test_runs_that_stop_at_one_write_after_another_store_everything_once(spark,
     assert_same(warehouse.quarantined_deliveries.read().where("reason != ''").select("receipt_handle", "body"), failed)
 
 
+def test_documents_announced_too_early_load_when_they_are_delivered_again(spark, small_data, make_data, output):
+    given = {name: read_rows(small_data, name) for name in ("queue_messages", "bucket_objects")}
+    early = make_data(
+        page_texts=[row for row in read_rows(small_data, "page_texts") if row["doc_id"] % 2],
+        text_fragments=[row for row in read_rows(small_data, "text_fragments") if row["doc_id"] % 2 or row["seq"] < 40],
+        extraction_rules=[rule for rule in read_rows(small_data, "extraction_rules") if rule["rule_key"] == "padrao"],
+        **given,
+    )
+    warehouse, expected = Warehouse(spark, output), defined(small_data, "ingest_queue_batch").to_pylist()
+    first = ingest.ingest_queue_batch(spark, early, output=output)
+    succeeded = [row.doc_id for row in first.where("outcome = 'ok'").collect()]
+    assert 0 < len(succeeded) < sum(row["outcome"] == "ok" for row in expected) / 2
+    for _ in range(2):
+        failing = ingest.retry_quarantine(spark, small_data, output=output, run_date=date(2025, 1, 2))
+        assert_same(failing.select("message_id"), [(row["message_id"],) for row in expected if row["outcome"] != "ok"])
+        assert_same(stored_counts(warehouse), defined(small_data, "ingest_after_restart"))
+    outcomes = {(row["doc_id"], row["outcome"]) for row in expected if row["doc_id"] is not None}
+    assert_same(warehouse.loaded_documents.read().select("doc_id", "outcome"), list(outcomes))
+    rewritten = warehouse.targets.read().where("year(insertion_date) = 2025")
+    assert not rewritten.isEmpty() and rewritten.where(rewritten.doc_id.isin(succeeded)).isEmpty()
+
+
+def test_a_job_leaves_no_staged_tables_behind(spark, small_data, output, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
+            ingest.ingest_queue_batch(spark, small_data, output=output)
+    assert not any((tmp_path / "scratch").iterdir())
+
+
 def test_queue_and_backfill_together_load_the_bucket_once(spark, awkward_data, output):
     warehouse = Warehouse(spark, output)
     backfilled = ingest.backfill_bucket(spark, awkward_data, output=output)
@@ -82,10 +113,16 @@ def test_only_strict_json_is_accepted_and_of_a_repeated_member_the_last_counts(s
         body('"key": "a", "eTag": "\t"'): ("bad_json", None),
         body('"key": "a",'): ("bad_json", None),
         " ": ("bad_json", None),
+        body('"key": "a"').replace("]", ', 5, {"x": 1, "x": 2}]'): ("ok", "a"),
+        body('"key": "$\\"", "size": {"x": 1, "x": 2}'): ("ok", '$"'),
+        body('"key": 5').replace("]", ", 5]"): ("no_key", None),
+        '{"Records": [{"s3": "{\\"object\\": {\\"key\\": \\"a\\"}}"}]}': ("no_key", None),
     }
     data_dir = make_data(queue_messages=[{"receipt_handle": text, "body": text} for text in cases])
     parsed = queue.parse_notifications(spark, data_dir).collect()
     assert {row.receipt_handle: (row.status, row.object_key) for row in parsed} == cases
+    firsts = queue.explode_notifications(spark, data_dir).where("record_idx = 0").select("receipt_handle", "object_key")
+    assert_same(firsts, [(text, key) for text, (status, key) in cases.items() if status != "bad_json"])
 
 
 @pytest.mark.parametrize("dataset", ["medium_data", "awkward_data"])

@@ -2,6 +2,7 @@
 
 import codecs
 import re
+import time
 import zlib
 from datetime import datetime
 from itertools import product
@@ -9,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from docgrid import storage
+from docgrid.pipeline import ROW_COUNTS, Collection
 from docgrid.plans import files
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources import pdf_streams
@@ -17,8 +18,9 @@ from docgrid.sources.folder import DropFolder
 from docgrid.sources.tables import Inputs
 from docgrid.streaming.folder import processed_files, start_folder_watch, stream_pdf_folder
 from docgrid.streaming.runner import wait_for
+from docgrid.streaming.service import Extraction, ingest_bucket_files
 from tests.pdf_writer import FONT_SIZE, write_pdf
-from tests.support import assert_same, bag, defined, read_rows, write_tables
+from tests.support import assert_same, bag, defined, largest_share, read_rows, settings, write_tables
 
 NOW = datetime(2024, 12, 2)
 PAGES = [
@@ -28,6 +30,14 @@ PAGES = [
 ]
 TEXTS = [" Posição (€)  a\\051\\\nx) Tj ET\nendstream /Encrypt ", "", "long " * 20_000]
 NOTE = write_pdf([[(60, 640, "C/V"), (90, 640, "Valor"), (60, 628, "C"), (90, 628, "1"), (60, 330, "Posição Ajuste")]])
+OTHER_FORMS = [
+    b"BT /F1 9 Tf 1 2 TD (a) Tj ET",
+    b"BT /F1 9 Tf 1 0 0 1 1 2 Tm (a) Tj ET",
+    b"BT /F1 9 Tf 1 2 Td [(a) 5 (b)] TJ ET",
+    b"BT /F1 9 Tf 1 2 Td <61> Tj ET",
+    b"BT /F1 9 Tf 1 2 Td (a) Tj 0 -9 Td (b) Tj ET",
+    b"BT /F1 9 Tf 1 2 Td (a) ' ET",
+]
 
 
 def stored(*contents: bytes) -> list[tuple]:
@@ -77,12 +87,38 @@ def test_a_bad_file_gives_one_row_and_no_pieces(spark, make_data):
 def test_no_single_damaged_byte_raises():
     sound = write_pdf([[(1, 2, "a")]], compress=True, password="x")
     for position, byte in product(range(len(sound)), b"\x00 9<\n"):
-        pdf_streams.page_streams(sound[:position] + bytes([byte]) + sound[position + 1 :], "x")
+        for page in pdf_streams.page_streams(sound[:position] + bytes([byte]) + sound[position + 1 :], "x")[2]:
+            pdf_streams.unpack(*page)
+
+
+def test_a_file_is_read_whole_however_far_it_inflates(spark, make_data):
+    padding = b" " * (9 << 20)
+    packed = write_pdf([[(1, 2, "a"), padding]] * 3, compress=True)
+    assert sum(len(stream) for stream, *_ in pdf_streams.page_streams(packed)[2]) < len(packed)
+    pages = files.decode_pages(spark, make_data(pdf_files=stored(packed)))
+    assert_same(pages, [(0, page, "ok", "a") for page in (1, 2, 3)])
+
+
+def test_the_pages_of_one_long_file_are_read_by_many_tasks(spark, make_data):
+    data_dir = make_data(pdf_files=stored(write_pdf([[(1, 2, str(page))] for page in range(1, 20_001)])))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
+        pages = files.decode_pages(spark, data_dir)
+    assert largest_share(pages) < 0.4 and pages.where("text = string(page)").count() == 20_000
 
 
-def test_a_file_that_inflates_without_bound_is_unreadable(monkeypatch):
-    monkeypatch.setattr(pdf_streams, "MAX_INFLATED_BYTES", 10_000)
-    assert pdf_streams.page_streams(write_pdf(PAGES, compress=True))[0] == "unreadable"
+def test_text_in_a_form_that_is_not_understood_makes_the_file_unreadable(spark, make_data):
+    understood = write_pdf([[b"BT /F1 9 Tf 1 2 Td (a (b) c) Tj ET", b"0 0 9 9 re f"]])
+    data_dir = make_data(pdf_files=stored(understood, *(write_pdf([[(1, 2, "a")], [form]]) for form in OTHER_FORMS)))
+    expected = [(i, 0, "unreadable", None) for i in range(1, len(OTHER_FORMS) + 1)]
+    assert_same(files.decode_pages(spark, data_dir), [(0, 1, "ok", "a (b) c"), *expected])
+
+
+def test_stroked_lines_and_rectangles_become_segments(spark, make_data):
+    page = [b"0.5 w\n1 2 m -3.5 4 l S", (1, 2, "x 0 0 m 1 1 l S "), b"0 0 9 9 re f\n5 5 -2 .5 re S\n7 7 m 7 7 l S"]
+    sound, damaged = write_pdf([[], page], compress=True), write_pdf([page, [OTHER_FORMS[0]]])
+    segments = [(1, 2, -3.5, 4), (5, 5, 3, 5), (3, 5, 3, 5.5), (3, 5.5, 5, 5.5), (5, 5.5, 5, 5), (7, 7, 7, 7)]
+    found = files.decode_ruling_lines(spark, make_data(ruled_files=stored(sound, damaged)))
+    assert_same(found, [(0, 2, seq, *ends) for seq, ends in enumerate(segments)])
 
 
 def test_locked_files_open_only_with_their_rules_password(spark, make_data):
@@ -118,6 +154,15 @@ def unescape(literal: bytes) -> str:
     return codecs.escape_decode(octal)[0].decode("cp1252")
 
 
+def stroked(content: bytes) -> list[tuple]:
+    segments = []
+    for words in (line.split() for line in content.splitlines() if line.endswith(b" S")):
+        x, y, a, b = (float(word) for word in words if not word.isalpha())
+        corners = [(x, y), (a, b)] if b"l" in words else [(x, y), (x + a, y), (x + a, y + b), (x, y + b), (x, y)]
+        segments += [(*start, *end) for start, end in zip(corners, corners[1:])]
+    return segments
+
+
 def read_by_scanning(data: bytes) -> tuple[str, list]:
     """A second reader for the stored files, which ignores their cross-reference table and stream lengths."""
     if not re.fullmatch(rb"(?s)%PDF-.*%%EOF[\r\n]*", data):
@@ -132,27 +177,47 @@ def read_by_scanning(data: bytes) -> tuple[str, list]:
         except zlib.error:
             return "unreadable", []
         drawn = re.findall(rb"BT /F1 (\S+) Tf (\S+) (\S+) Td \((.*)\) Tj ET", content)
-        pages.append([(*map(float, numbers), unescape(literal)) for *numbers, literal in drawn])
+        pages.append(([(*map(float, numbers), unescape(literal)) for *numbers, literal in drawn], stroked(content)))
     return "ok", pages
 
 
-@pytest.fixture(scope="module")
-def files_as_bucket(medium_data, tmp_path_factory) -> tuple[str, dict[int, str]]:
-    """The stored files, decoded by the second reader into a bucket's tables, and their statuses."""
-    objects, texts, fragments, statuses = [], [], [], {}
-    for file in read_rows(medium_data, "pdf_files"):
+def as_bucket(stored_files: list[dict], rules: list[dict], folder: Path) -> tuple[str, dict[int, str]]:
+    """Files decoded by the second reader into a bucket's tables, and their statuses."""
+    objects, texts, fragments, lines, statuses = [], [], [], [], {}
+    for file in stored_files:
         doc_id = file["file_id"]
         statuses[doc_id], pages = read_by_scanning(file["content"])
         objects.append((doc_id, file["file_name"], len(file["content"]), NOW, None, file["rule_key"]))
-        for page, drawn in enumerate(pages, 1):
+        for page, (drawn, segments) in enumerate(pages, 1):
             joints = [""] + ["\n" if abs(a[2] - b[2]) > 2 else " " for a, b in zip(drawn, drawn[1:])]
             texts.append((doc_id, page, "".join(joint + piece[3] for joint, piece in zip(joints, drawn))))
+            lines += [(doc_id, page, seq, *ends) for seq, ends in enumerate(segments)]
             for seq, (size, x, y, text) in enumerate(drawn):
                 fragments.append((doc_id, page, seq, x, x + 0.6 * size * len(text), y, text))
-    rules = read_rows(medium_data, "extraction_rules")
-    folder = tmp_path_factory.mktemp("decoded")
-    write_tables(folder, bucket_objects=objects, page_texts=texts, text_fragments=fragments, extraction_rules=rules)
-    return str(folder), statuses
+    decoded = {"page_texts": texts, "text_fragments": fragments, "ruling_lines": lines}
+    return write_tables(folder, bucket_objects=objects, extraction_rules=rules, **decoded), statuses
+
+
+@pytest.fixture(scope="module")
+def files_as_bucket(medium_data, tmp_path_factory) -> tuple[str, dict[int, str]]:
+    tables = (read_rows(medium_data, name) for name in ("pdf_files", "extraction_rules"))
+    return as_bucket(*tables, tmp_path_factory.mktemp("decoded"))
+
+
+def test_announced_ruled_files_load_as_their_decoded_tables_do(spark, medium_data, tmp_path):
+    uploads = sorted(read_rows(medium_data, "ruled_files"), key=lambda file: (file["modified_at"], file["file_id"]))
+    decoded, statuses = as_bucket(uploads, read_rows(medium_data, "ruled_rules"), tmp_path)
+    assert_same(files.decode_ruling_lines(spark, medium_data), Inputs(spark, decoded)["ruling_lines"])
+
+    reports = Collection.of_bucket(spark, decoded, lattice=True).reports()
+    results = {row[0]: row for row in reports.select("doc_id", "outcome", *ROW_COUNTS).collect()}
+    by_name = {None: (None, None, "bad_message", 0, 0, 0)}
+    for file in uploads:
+        by_name[file["file_name"]] = file["file_id"], statuses[file["file_id"]], *results[file["file_id"]][1:]
+    keys = bag(defined(medium_data, "parse_notifications").select(["receipt_handle", "object_key"]))
+    expected = [(handle, key, *by_name.get(key, (None, None, "missing", 0, 0, 0))) for handle, key in keys]
+    assert sum(row[-2] > 0 for row in expected) > 50
+    assert_same(ingest_bucket_files(spark, medium_data), expected)
 
 
 def test_the_stored_files_decode_as_the_second_reader_says(spark, medium_data, files_as_bucket):
@@ -184,14 +249,46 @@ def test_the_watched_folder_reports_every_file_and_clears_the_successful(spark,
     assert_same(stream_pdf_folder(spark, medium_data), expected)
 
 
-def test_a_real_folder_is_scanned_unless_the_locale_would_hide_files(spark, small_data, tmp_path, monkeypatch):
-    (tmp_path / "7--ação.PDF").write_bytes(NOTE)
-    (tmp_path / "9--copy.pdf").write_bytes(NOTE)
+def test_a_real_folder_is_scanned_whatever_the_files_are_named(spark, small_data, tmp_path):
+    names = ["7--ação.PDF", "_nota.pdf", ".nota.pdf", "_sub/a:b [1].pdf"]
+    (tmp_path / "_sub").mkdir()
+    for name in [*names, ".nota.pdf.part", "nota.txt"]:
+        (tmp_path / name).write_bytes(NOTE)
     scanned = files.scan_documents(spark, small_data, folder=str(tmp_path))
-    assert_same(scanned.select("file_name", "first_file_id"), [("7--ação.PDF", 7), ("9--copy.pdf", 7)])
-    monkeypatch.setattr(storage, "file_name_encoding", lambda spark: "ANSI_X3.4-1968")
-    with pytest.raises(ValueError, match="UTF-8 locale"):
-        files.scan_documents(spark, small_data, folder=str(tmp_path))
+    assert_same(scanned.select("file_name", "kind"), [(name, "pdf") for name in names])
+
+
+def test_a_running_watch_takes_every_upload_and_leaves_what_it_cannot_read(spark, small_data, tmp_path, output):
+    drop, warehouse = tmp_path / "drop", Warehouse(spark, output)
+    drop.mkdir()
+
+    def upload(value: bytes, *names: str) -> None:
+        (tmp_path / "in").mkdir()
+        for name in names:
+            (tmp_path / "in" / name).write_bytes(NOTE.replace(b"(1)", b"(%s)" % value))
+        (tmp_path / "in").rename(drop / "in")
+
+    def wait_until_archived() -> None:
+        deadline = time.monotonic() + 300
+        while any((drop / "in").iterdir()):
+            assert time.monotonic() < deadline and not any(query.awaitTermination(0.1) for query in queries)
+
+    (drop / "other.pdf").write_bytes(write_pdf([OTHER_FORMS[:1]]))
+    upload(b"1", "_nota.pdf", "7--nota.pdf")
+    extraction = Extraction(Inputs(spark, small_data))
+    queries = start_folder_watch(DropFolder(spark, str(drop)), extraction, warehouse, poll_seconds=3)
+    try:
+        wait_until_archived()
+        upload(b"2", "_nota.pdf", "7--nota.pdf")
+        wait_until_archived()
+    finally:
+        for query in queries:
+            query.stop()
+    values = warehouse.pdf_text.read().where("name = 'Valor'").selectExpr("doc_id = 7", "value")
+    assert_same(values, [(False, "1"), (False, "2"), (True, "2")])
+    failed = processed_files(warehouse).read().where("outcome != 'ok'").select("path", "decode_status")
+    assert_same(failed, [("other.pdf", "unreadable")])
+    assert (drop / "other.pdf").exists()
 
 
 def test_a_restarted_watch_loads_no_file_twice(spark, small_data, tmp_path, output, monkeypatch):
@@ -201,8 +298,8 @@ def test_a_restarted_watch_loads_no_file_twice(spark, small_data, tmp_path, outp
     (drop / "cut.pdf").write_bytes(NOTE[:50])
 
     def watch():
-        rules = Inputs(spark, small_data)["extraction_rules"]
-        wait_for(start_folder_watch(DropFolder.at(spark, str(drop)), rules, warehouse, poll_seconds=None))
+        extraction = Extraction(Inputs(spark, small_data))
+        wait_for(*start_folder_watch(DropFolder(spark, str(drop)), extraction, warehouse, poll_seconds=None))
 
     def archive_and_stop(folder, done, archive=DropFolder.archive):
         assert warehouse.pdf_text.read().count() == 2

@@ -2,19 +2,20 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docgrid.operators import components, joins, regions, sections
+from docgrid.operators import components, grid, joins, lattice, pages, regions, sections
 from docgrid.operators.blocks import latest, over_earlier_rows
 from docgrid.pipeline import Collection
-from docgrid.plans import ingest, tables
+from docgrid.plans import ingest, layouts, tables
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.tables import Inputs
 from docgrid.storage import stage
 from docgrid.streaming.service import stored_counts
-from tests.support import assert_same, defined, read_rows, settings
+from tests.support import assert_same, defined, largest_share, read_rows, settings
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -22,11 +23,6 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def largest_share(rows: DataFrame) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_blockwise_running_values_equal_a_window_over_the_group(spark):
     rows = spark.range(-200, 200).selectExpr("nullif(pmod(id, 3), 0) as g", "id", "if(pmod(id, 37) < 3, id, null) as v")
     earlier = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +66,36 @@ def test_fragments_are_shuffled_once_and_laid_out_once(spark, small_data):
         plan = final_plan(tables.grid_cells(spark, small_data))
     above_pages = plan[: plan.index("collect_set")]
     assert "Exchange" not in above_pages and "Python" not in plan
-    assert plan.count("array_join") == 1
+    assert plan.count("array_join") == 1 and plan.count("text_fragments") == 1
+
+
+def test_only_the_wanted_text_is_gathered_by_page(spark, medium_data, monkeypatch):
+    gathered, page_pieces = [], pages.page_pieces
+    monkeypatch.setattr(pages, "page_pieces", lambda rows, *carry: gathered.append(rows) or page_pieces(rows, *carry))
+    for job in (tables.grid_cells, tables.document_header, tables.main_rows_wide, layouts.learn_separators):
+        job(spark, medium_data)
+    everything, header, one_target, one_fold = (rows.count() for rows in gathered)
+    assert header < 0.4 * everything and one_target < 0.75 * everything and one_fold < 0.6 * everything
+
+
+def test_many_areas_are_tested_as_one_box_with_the_same_result(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(grid, "MAX_SCAN_BOXES", 1)
+    assert_same(tables.grid_cells(spark, awkward_data), defined(awkward_data, "grid_cells"))
+
+
+def test_keys_too_many_to_broadcast_still_narrow_a_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    narrowed = joins.KeySet(spark.range(0, 100_000, 50), "id").narrow(spark.range(100_000))
+    assert narrowed.where("id % 50 = 0").count() == 2000 and narrowed.count() < 2100
+    assert "hashpartitioning" not in final_plan(narrowed)
+
+
+def test_a_crowded_page_has_the_figures_that_one_flood_finds(monkeypatch):
+    monkeypatch.setattr(lattice, "SEGMENTS_PER_CELL", 20)
+    rng = np.random.default_rng(1)
+    (left, bottom), length, flat = rng.integers(0, 300, (2, 900)), rng.integers(1, 25, 900), rng.random(900) < 0.5
+    edges = left, left + length * flat, bottom, bottom + length * ~flat
+    assert (lattice._label_figures(*edges) == lattice._flood(*edges)).all()
 
 
 def test_statuses_are_found_without_building_the_grids(spark, small_data):

@@ -1,3 +1,4 @@
+import csv
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from docgrid import storage
 from docgrid.plans import loading, stored
 from docgrid.sinks.database import Database
+from docgrid.sinks.table import FOLD_AT, live_revisions
 from docgrid.sinks.warehouse import Warehouse
 from tests.support import assert_same, defined, read_rows
 
@@ -47,6 +49,27 @@ def test_a_write_that_does_not_finish_changes_nothing(spark, table):
     assert_same(table.read(), [(1, "a")])
 
 
+def test_many_small_writes_leave_few_revisions_to_read(spark, table):
+    rng, expected = Random(1), {}
+    for step in range(24):
+        key, action = rng.randrange(6), rng.choice([table.append, table.replace, table.remove])
+        action(values(spark, f"({key}, '{step}')"))
+        if action == table.remove:
+            expected.pop(key, None)
+        elif action == table.replace or key not in expected:
+            expected[key] = str(step)
+        assert len(list(live_revisions(spark, table.path))) < FOLD_AT
+    assert_same(table.read(), list(expected.items()))
+
+
+def test_folding_leaves_a_large_revision_alone_and_remembers_what_was_removed_from_it(spark, table):
+    table.append(spark.range(100_000).selectExpr("int(id) as k", "sha(string(id)) as v"))
+    for key in range(FOLD_AT - 1):
+        table.remove(values(spark, f"({key}, '')"))
+    assert [folder.rpartition("-")[2] for folder in live_revisions(spark, table.path)] == ["replace", "append"]
+    assert table.read().count() == 100_000 - (FOLD_AT - 1)
+
+
 def test_temporary_scratch_removes_only_its_own_folder(spark):
     kept = storage.stage(spark.range(1))
     with storage.temporary_scratch(spark):
@@ -84,6 +107,9 @@ def test_exporting_again_replaces_only_the_months_exported(spark, make_data, out
 
     export((1, 1), (2, 2))
     assert_same(export((3, 2)).select("export_month", "load_id"), [("2024-01", 1), ("2024-02", 3)])
+    folder = Path(output, "trades_csv")
+    current = [folder / line for line in max(folder.glob("_manifests/*.txt")).read_text().splitlines()]
+    assert [row["load_id"] for file in current for row in csv.DictReader(file.read_text().splitlines())] == ["1", "3"]
 
 
 def test_summaries_are_inserted_once_beside_the_stored_ones(spark, awkward_data, output):

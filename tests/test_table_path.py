@@ -60,7 +60,7 @@ def test_load_takes_rules_and_run_date_and_records_what_it_skips(spark, make_dat
     assert_same(Warehouse(spark, output).read("skipped_regions"), [(1, "small", "empty")])
 
 
-def test_lattice_regions_take_rows_and_columns_from_the_lines(spark, make_data, output):
+def test_lattice_regions_take_rows_and_columns_from_the_lines_and_survive_reextraction(spark, make_data, output):
     def box(bottom: int, top: int) -> list[tuple]:
         return [(x, bottom, x, top) for x in (0, 40, 80)] + [(80, y, 0, y) for y in (bottom, (bottom + top) / 2, top)]
 
@@ -77,6 +77,21 @@ def test_lattice_regions_take_rows_and_columns_from_the_lines(spark, make_data,
     expected = [(0, "preco", "1 5"), (0, "cota", "7"), (1, "taxa", ""), (1, "cota", "7")]
     assert_same(cells.select("row_no", "name", "value"), expected)
     assert_same(Warehouse(spark, output).targets.read(), others + cells.collect())
+    skipped = Warehouse(spark, output).read("skipped_regions").where("doc_id = 1")
+    assert_same(skipped, [(1, "small", "empty")])
+
+    loading.reextract_changed_rule(spark, data_dir, output=output)
+    corrected = Warehouse(spark, output).read("targets").where("doc_id = 1").select("row_no", "name", "value")
+    assert_same(corrected, [(row_no, name.replace("cota", "conta"), value) for row_no, name, value in expected])
+
+
+def test_a_rule_with_another_name_loads_into_its_own_target(spark, small_data, output):
+    rules = Inputs(spark, small_data)["extraction_rules"].where("rule_key = 'padrao'")
+    first = loading.load_region_tables(spark, small_data, output=output, rules=rules)
+    both = loading.load_region_tables(spark, small_data, output=output, rules=rules.replace("Padrao", "Other", "name"))
+    renamed = {f"fatura_padrao{suffix}": f"fatura_other{suffix}" for suffix in ("", "_small")}
+    assert not first.isEmpty()
+    assert_same(both, first.union(first.replace(renamed, subset="target_table")))
 
 
 def test_a_failed_write_fails_the_load(spark, small_data, tmp_path):
