@@ -50,7 +50,8 @@ def test_each_rule_names_its_failure(spark):
         good.replace(" ", "x" * 20 + " "): ["word_length"],
         good + "".join(f"\nmenu\nitem{i}" for i in range(20)): ["repeated_lines"],
     }
-    judged = quality.judge_documents(quality.measure_documents(documents(spark, [(0, text, "", "s") for text in cases])))
+    docs = documents(spark, [(0, text, "", "s") for text in cases])
+    judged = quality.judge_documents(quality.measure_documents(docs))
     assert {row.text: (row.failed_rules, row.kept) for row in judged.collect()} == {
         text: (rules, not rules) for text, rules in cases.items()
     }

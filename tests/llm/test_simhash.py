@@ -70,8 +70,8 @@ def test_a_crowded_bucket_becomes_small_tiles_in_which_each_pair_meets_once(spar
     tiles = defaultdict(list)
     for entry in deal_into_tiles(entries, tile_size=20).collect():
         tiles[entry.tile].append(entry)
-    meetings = Counter((a.node, b.node) for tile in tiles.values() for a in tile if a.on_left for b in tile if b.on_right)
-    assert meetings == Counter((a, b) for a in range(0, 300, 2) for b in range(300))
+    meetings = [(a.node, b.node) for tile in tiles.values() for a in tile if a.on_left for b in tile if b.on_right]
+    assert Counter(meetings) == Counter((a, b) for a in range(0, 300, 2) for b in range(300))
     assert max(map(len, tiles.values())) < 80
 
 

@@ -129,7 +129,8 @@ def test_arguments_are_checked_at_any_depth(spark):
 
 def test_only_one_whole_value_is_json(spark):
     texts = [None, "", "1, 2", "1] x", '{"a": 1, "a": 2}', "{'a': 1}", "[1"]
-    assert frame(spark, [(text,) for text in texts], "text string").where(parse_json(F.col("text")).isNotNull()).isEmpty()
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    assert rows.where(parse_json(F.col("text")).isNotNull()).isEmpty()
 
 
 def test_conversations_without_tool_use_keep_their_turns(spark, small_data):

@@ -20,7 +20,8 @@ def best_first(scores: list[int], offset: int = 0) -> list[tuple]:
     total, _, a, b = max(spans, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*best_first(scores[:a], offset), (offset + a, offset + b, total), *best_first(scores[b + 1 :], offset + b + 1)]
+    left, right = best_first(scores[:a], offset), best_first(scores[b + 1 :], offset + b + 1)
+    return [*left, (offset + a, offset + b, total), *right]
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +33,13 @@ def model(spark):
     labels = [(i, int(i >= len(clean))) for i in range(420)] + [(0, None), (None, 1), (419, 0), (999, 1)]
     docs = documents(spark, [*enumerate(clean + toxic + copies), *odd_rows()])
     labels += [(doc_id, 0) for doc_id, _ in odd_rows()]
-    return toxicity.train_toxicity_model(with_clashing_columns(docs), with_clashing_columns(frame(spark, labels, LABELS)))
+    return toxicity.train_toxicity_model(*map(with_clashing_columns, (docs, frame(spark, labels, LABELS))))
 
 
 def test_the_scan_finds_all_maximal_segments():
     rng = Random(1)
-    assert toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 0, 4), (2, 2, 3), (4, 10, 7)]
+    published = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])
+    assert toxicity.maximal_segments(published) == [(0, 0, 4), (2, 2, 3), (4, 10, 7)]
     for scores in ([rng.randint(-5, 4) for _ in range(rng.randrange(25))] for _ in range(500)):
         assert toxicity.maximal_segments(np.array(scores)) == best_first(scores)
 

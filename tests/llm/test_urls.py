@@ -50,8 +50,9 @@ def test_the_split_is_the_likeliest_of_all_splits(spark):
 
 
 def test_the_longest_fitting_rule_wins_on_odd_urls(spark):
-    addresses = [None, "", "no scheme.com/", "://", "http://com/", "http://a.com", "http://a.com?x=/en/", "a://telecom/"]
-    addresses += ["HTTP://WWW.Example.COM/en/", "http://awww.example.com/en/x#y", "http://É.example.com/EN/", "x://.net/es/"]
+    addresses = [None, "", "no scheme.com/", "://", "http://com/", "http://a.com", "http://a.com?x=/en/"]
+    addresses += ["a://telecom/", "x://.net/es/"]
+    addresses += ["HTTP://WWW.Example.COM/en/", "http://awww.example.com/en/x#y", "http://É.example.com/EN/"]
     addresses += ["http://a.net:80/es/", "http://a.net/fr/\n%zz?u=http://b.com/", *["http://a.net/es"] * 2]
     addresses += [f"http://{'a.' * 3000}{'b' * 3000}.net/fr/{'c/' * 3000}"]
     pages = tokenized(spark, addresses)
@@ -70,7 +71,8 @@ def test_naive_bayes_scores_the_words_hidden_in_hosts_and_paths(spark):
         (["bonus", "bonus", "org", "zzz"], "block"),
         (["city", "roads", "org"], "allow"),
     ]
-    bad, good = Counter("best casino bonus org city org casino bonus".split()), Counter("city news org roads".split() * 6)
+    bad = Counter("best casino bonus org city org casino bonus".split())
+    good = Counter("city news org roads".split() * 6)
     weights = {word: log((bad[word] + 1) / (8 + 7)) - log((good[word] + 1) / (24 + 7)) for word in bad | good}
     for row in judged:
         log_odds = log(3 / 7) + sum(weights.get(token, 0) for token in row.tokens)
