@@ -60,9 +60,9 @@ class BestFit:
             self._tree[node] = max(self._tree[2 * node], self._tree[2 * node + 1])
 
 
-def _occurrence_numbers(values: pa.Array) -> np.ndarray:
-    """How many equal values precede each one."""
-    seen, numbers = Counter(), []
+def _occurrence_numbers(values: pa.Array, seen: Counter) -> np.ndarray:
+    """How many equal values precede each one, those `seen` before included."""
+    numbers = []
     for value in values.to_pylist():
         numbers.append(seen[value])
         seen[value] += 1
@@ -70,12 +70,16 @@ def _occurrence_numbers(values: pa.Array) -> np.ndarray:
 
 
 def _cut_into_pieces(docs: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
-    """The pieces of every document. `salt` numbers the rows of a batch that share an id, to spread them over shards."""
+    """The pieces of every document.
+
+    `salt` numbers a task's equal rows, to spread them over shards. A retry that gets its rows in another
+    order still gives the same pieces.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder, seen = Encoder(definition), Counter()
         for batch in batches:
-            salts, n_done = _occurrence_numbers(batch["doc_id"]), 0
+            salts, n_done = _occurrence_numbers(batch["digest"], seen), 0
             for texts in text_slices(batch["text"], _ENCODED_BYTES):
                 ids, counts = encoder.encode(texts)
                 n_pieces = counts // window + 1
@@ -95,7 +99,8 @@ def _cut_into_pieces(docs: DataFrame, definition: str, window: int, end_id: int)
                 n_done += len(texts)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, {_PIECE_COLUMNS}, salt bigint")
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("digest"))
+    return rows.mapInArrow(cut, f"doc_id {id_type}, {_PIECE_COLUMNS}, salt bigint")
 
 
 def pack_documents(
@@ -109,7 +114,7 @@ def pack_documents(
 
     A document is the ids of its whole text and then `end_id`, so a null or empty text is that one id. Every
     id lies in exactly one piece, and the pieces of a sequence follow each other from offset 0. Sequence ids
-    are unique but not consecutive. Rows with a repeated or null doc_id are each packed; while ids are unique
+    are unique but not consecutive. Rows with a repeated or null doc_id are each packed; while rows are unique
     the result does not depend on the order or partitioning of the input. Other columns are ignored.
     """
     n_shards = max(round(docs.count() / docs_per_shard), 1)

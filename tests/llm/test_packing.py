@@ -71,7 +71,7 @@ def test_every_id_of_every_row_comes_back_from_the_sequences(spark):
     assert {row.sequence_id: row.token_ids for row in packing.padded_sequences(packed, 48).collect()} == padded
 
 
-def test_partitioning_does_not_matter_and_a_much_repeated_row_is_spread(spark):
+def test_order_and_partitioning_do_not_matter_and_a_much_repeated_row_is_spread(spark):
     def pack(docs):
         return packing.pack_documents(docs, default_tokenizer_file(), window=32, docs_per_shard=50)
 
@@ -79,6 +79,8 @@ def test_partitioning_does_not_matter_and_a_much_repeated_row_is_spread(spark):
     assert_same(pack(docs), pack(docs.repartition(3)))
     shards = Counter(piece.sequence_id % 4 for piece in pack(documents(spark, [(1, "same")] * 200)).collect())
     assert max(shards.values()) < 100
+    nameless = [(None, "tie " * (i % 9)) for i in range(200)]
+    assert_same(*(pack(documents(spark, rows).coalesce(1)) for rows in (nameless, nameless[::-1])))
 
 
 def test_the_job_leaves_little_padding(spark, medium_data):
