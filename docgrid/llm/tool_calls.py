@@ -53,7 +53,8 @@ def topological_levels(calls: Column) -> Column:
             def of_call(own: Column, needed: Column) -> Column:
                 return F.coalesce(own, F.when(F.forall(needed, lambda other: known[other - 1].isNotNull()), level))
 
-            return F.zip_with(known, prerequisites, of_call)
+            is_advancing = (level == 0) | F.array_contains(known, level - 1)
+            return F.when(is_advancing, F.zip_with(known, prerequisites, of_call)).otherwise(known)
 
         unknown = F.array_repeat(F.lit(None).cast("int"), F.size(calls))
         return F.aggregate(F.transform(calls, lambda _, level: level), unknown, assign)
