@@ -29,10 +29,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the documents that are not clearly in any of them."""
+    """Learn the languages that `lang` names, and drop the documents that are not clearly in any of them.
+
+    If it names none, only the documents without a letter go.
+    """
     identifier = language_id.train_language_identifier(docs)
     identified = language_id.identify_languages(_working_copy(docs, "text"), identifier)
-    return restore(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    kept = F.isnotnull("lang_shares") if identifier.network is None else F.col("score") >= MIN_LANGUAGE_SCORE
+    return restore(identified.where(kept))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

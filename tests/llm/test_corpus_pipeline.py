@@ -40,6 +40,11 @@ def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, name):
         assert {value for column in result.columns[5:] for value in column.to_pylist()} == {"mine"}
 
 
+def test_without_language_labels_no_text_with_letters_is_dropped(spark):
+    kept = STAGES["language_id"](spark, documents(spark, [(1, "words"), (2, "123"), (3, None)]), "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
