@@ -57,7 +57,8 @@ def start_folder_watch(
 
     def process(batch: DataFrame, _: int) -> None:
         earlier = KeySet(batch, "file_id").narrow(ledger.read()).select("file_id", F.struct(*UPLOAD).alias("earlier"))
-        objects = batch.join(earlier, "file_id", "left").withColumn("arrival", F.col("modified_ns"))
+        latest = batch.groupBy("file_id").agg(F.expr("max_by(struct(*), (modified_ns, path)) as file")).select("file.*")
+        objects = latest.join(earlier, "file_id", "left").withColumn("arrival", F.col("modified_ns"))
         objects = storage.stage(objects.withColumnsRenamed({"file_id": "doc_id", "file_name": "object_key"}))
         files, outdated = extraction.of_files(folder).open(objects), F.col("earlier") != F.struct(*UPLOAD)
         entries = store_rows(files, KeySet(objects, "doc_id"), extraction.sink(warehouse), outdated)
