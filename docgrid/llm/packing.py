@@ -8,6 +8,7 @@ values: little-endian, unsigned, 32 bits each.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -118,20 +119,21 @@ def pack_documents(
     the result does not depend on the order or partitioning of the input. Other columns are ignored.
     """
     n_shards = max(round(docs.count() / docs_per_shard), 1)
+    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = _cut_into_pieces(docs, Path(tokenizer_file).read_text(encoding="utf-8"), window, end_id)
     ordered = (
         pieces.withColumn("draw", F.xxhash64("doc_id", "start", "salt", "token_ids"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .sortWithinPartitions(F.desc("length"), "draw")
+        .repartitionById(n_tasks, "shard")
+        .sortWithinPartitions("shard", F.desc("length"), "draw")
         .drop("draw", "salt")
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = defaultdict(lambda: BestFit(window))
+        sequences_of = lru_cache(maxsize=1)(lambda shard: BestFit(window))
         for batch in batches:
             shards, lengths = batch["shard"].to_pylist(), batch["length"].to_pylist()
-            numbers, offsets = np.array([sequences[shard].place(length) for shard, length in zip(shards, lengths)]).T
+            numbers, offsets = np.array([sequences_of(shard).place(length) for shard, length in zip(shards, lengths)]).T
             placed = batch.append_column("sequence_id", pa.array(numbers * n_shards + shards))
             yield placed.append_column("offset", pa.array(offsets)).drop_columns("shard")
 
