@@ -86,10 +86,10 @@ class ByteNetwork(NamedTuple):
         return self._read_out(windows, self._passes(windows))
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """The gradient of the mean cross-entropy over all bytes, each labelled like its window."""
+        """The gradient of the mean cross-entropy over all bytes; `labels` has the shape of `windows`."""
         passes = [list(steps) for steps in self._passes(windows)]
         errors, filled = self._read_out(windows, passes), windows != PADDING
-        errors[:, labels, np.arange(len(labels))] -= filled
+        errors -= (labels[:, None] == np.arange(errors.shape[1])[:, None]) & filled[:, None]
         errors /= int(filled.sum())
         gradients = []
         for order, recurrent, outputs, steps in zip(_DIRECTIONS, self.recurrent, self.outputs, passes):

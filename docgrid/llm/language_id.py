@@ -38,19 +38,36 @@ class LanguageIdentifier:
     network: ByteNetwork | None
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """(text, language): the mean of the probabilities of all its bytes, read in consecutive windows."""
+        """(text, language): the mean of the probabilities of all its bytes."""
         data, sizes = to_bytes(pc.utf8_lower(texts))
         totals = np.zeros((len(texts), len(self.languages)))
+        for owners, by_position in self._read(data, sizes):
+            np.add.at(totals, owners, by_position.sum(axis=0).T)
+        return np.minimum(totals / np.maximum(sizes, 1)[:, None], 1)
+
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """Each text's runs of code points whose first bytes have the same likeliest language."""
+        data, sizes = to_bytes(pc.utf8_lower(texts))
+        by_byte = [found.argmax(axis=1).T[found.any(axis=1).T] for _, found in self._read(data, sizes)]
+        labels = (np.concatenate(by_byte) if by_byte else np.zeros(len(data), int))[data >> 6 != 0b10]
+        lengths = pc.utf8_length(texts).to_numpy()
+        places = ranges(0, lengths)
+        firsts = np.flatnonzero((places == 0) | (labels != np.roll(labels, 1)))
+        ends = places[firsts] + np.diff(firsts, append=len(labels))
+        names = pa.array(self.languages).take(labels[firsts])
+        runs = pa.StructArray.from_arrays([pa.array(places[firsts]), pa.array(ends), names], ["start", "end", "lang"])
+        return pa.ListArray.from_arrays(np.searchsorted(firsts, np.append(0, np.cumsum(lengths))), runs)
+
+    def _read(self, data: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All texts in consecutive windows, some at a time: the text of each window, and its probabilities."""
         if self.network is None:
-            return totals
+            return
         n_windows = -(-sizes // WINDOW_BYTES)
-        owners = np.repeat(np.arange(len(texts)), n_windows)
+        owners = np.repeat(np.arange(len(sizes)), n_windows)
         starts, ends = starts_of(sizes)[owners] + ranges(0, n_windows) * WINDOW_BYTES, np.cumsum(sizes)[owners]
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
-            by_position = self.network.probabilities(_windows(data, starts[part], ends[part], WINDOW_BYTES))
-            np.add.at(totals, owners[part], by_position.sum(axis=0).T)
-        return np.minimum(totals / np.maximum(sizes, 1)[:, None], 1)
+            yield owners[part], self.network.probabilities(_windows(data, starts[part], ends[part], WINDOW_BYTES))
 
 
 def _training_excerpts(docs: DataFrame, max_examples: int) -> pa.Table:
@@ -87,10 +104,14 @@ def train_language_identifier(
     firsts, rng = starts_of(sizes), np.random.default_rng(seed)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Random windows. Half of them continue with another's text, so that a change of language is learned too."""
+        length = _TRAINING_WINDOW_BYTES
         while True:
             chosen = rng.integers(len(sizes), size=_TRAINING_WINDOWS)
-            starts = firsts[chosen] + rng.integers(np.maximum(sizes[chosen] - _TRAINING_WINDOW_BYTES, 0) + 1)
-            yield _windows(data, starts, firsts[chosen] + sizes[chosen], _TRAINING_WINDOW_BYTES), labels[chosen]
+            starts = firsts[chosen] + rng.integers(np.maximum(sizes[chosen] - length, 0) + 1)
+            batch = _windows(data, starts, firsts[chosen] + sizes[chosen], length), labels[chosen]
+            changed = np.arange(length)[:, None] >= rng.integers(1, 2 * length, size=len(chosen))
+            yield tuple(np.where(changed, np.roll(values, 1, axis=-1), values) for values in batch)
 
     network = ByteNetwork.random(len(languages), width, rng)
     network.fit(batches(), rates=np.linspace(0.03, 0.002, n_steps).tolist())
@@ -119,3 +140,12 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
         "lang_shares": F.when(has_letter, F.map_from_arrays(languages, shares)),
     }
     return restore(carry(docs, shares=map_texts(pool, "array<double>", F.col("text"))).withColumns(results), *results)
+
+
+def locate_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """Add `lang_spans`, to find quotations and mixed texts: (start, end, lang), in code points from 0.
+
+    The spans cover the whole `text` without overlap; a null or empty one has none.
+    """
+    spans = map_texts(identifier.spans, "array<struct<start: bigint, end: bigint, lang: string>>", F.col("text"))
+    return restore(carry(docs, lang_spans=spans), "lang_spans")

@@ -23,11 +23,12 @@ def identifier(spark):
 def test_backpropagation_agrees_with_finite_differences():
     rng = np.random.default_rng(1)
     network = ByteNetwork(*(weights.astype(float) for weights in ByteNetwork.random(3, 4, rng)))
-    windows, labels = rng.integers(5, size=(7, 3)).astype(np.uint8), np.array([0, 2, 1])
+    windows, labels = rng.integers(5, size=(7, 3)).astype(np.uint8), rng.integers(3, size=(7, 3))
     windows[4:, 1] = PADDING
 
     def loss() -> float:
-        return -np.log(network.probabilities(windows)[:, labels, range(3)][windows != PADDING]).mean()
+        of_labels = np.take_along_axis(network.probabilities(windows), labels[:, None], axis=1)[:, 0]
+        return -np.log(of_labels[windows != PADDING]).mean()
 
     for weights, gradient in zip(network, network.gradient(windows, labels)):
         nudge = 1e-6 * rng.normal(size=weights.shape) * (weights != 0)
@@ -53,6 +54,17 @@ def test_the_whole_text_decides(spark, identifier):
     assert row.lang_pred == "bb" and 0.15 < row.lang_shares["aa"] < 0.3 and row.score == row.lang_shares["bb"]
 
 
+def test_spans_cover_every_text_and_locate_a_quotation(spark, identifier):
+    rng = Random(3)
+    before, quoted, after = prose(rng, 80, "bb"), prose(rng, 40, "cc"), prose(rng, 80, "bb")
+    docs = documents(spark, [(0, f"{before} {quoted} {after}"), *odd_rows()])
+    for row in language_id.locate_languages(docs, identifier).collect():
+        assert "".join(row.text[start:end] for start, end, _ in row.lang_spans) == (row.text or "")
+        if row.doc_id == 0:
+            found = {place for start, end, lang in row.lang_spans if lang == "cc" for place in range(start, end)}
+            assert len(found ^ set(range(len(before), len(before) + len(quoted)))) < 20
+
+
 def test_odd_rows_each_get_a_result(spark, identifier):
     assert identifier.languages == LANGUAGES
     rows = language_id.identify_languages(with_clashing_columns(documents(spark, odd_rows())), identifier).collect()
