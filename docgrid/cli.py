@@ -70,6 +70,9 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = Feed(spark, "queue_messages", arguments.source, arguments.batch_limit)
     bucket = _folder(spark, arguments.bucket, arguments) if arguments.bucket else None
     extraction, warehouse = _extraction(spark, arguments), Warehouse(spark, arguments.output)
+    if arguments.retry_quarantine:
+        with temporary_scratch(spark):
+            extraction.ingestion(warehouse, bucket).retry_quarantine()
     wait_for(start_service(feed, extraction, warehouse, bucket=bucket, poll_seconds=arguments.poll_seconds))
 
 
@@ -118,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     serve = add("serve", "Ingest deliveries continuously as they arrive.")
     _add_service_options(serve, "folder into which deliveries arrive as Parquet files")
     serve.add_argument("--bucket", help="folder that holds the announced files, instead of the decoded tables")
+    serve.add_argument("--retry-quarantine", action="store_true", help="first try the quarantined deliveries again")
     serve.set_defaults(run=_serve)
     watch = add("watch", "Extract the files of a drop folder continuously and archive those that succeed.")
     _add_service_options(watch, "the drop folder")

@@ -50,6 +50,9 @@ class Extraction:
         day = self.run_date or date.today()
         return WideTables(warehouse, day, self.inputs["target_columns"]) if self.wide else CellTables(warehouse, day)
 
+    def ingestion(self, warehouse: Warehouse, bucket: DropFolder | None = None) -> Ingestion:
+        return Ingestion(self.of_files(bucket) if bucket else self.of_tables(), self.sink(warehouse))
+
 
 def start_service(
     deliveries: Feed,
@@ -68,8 +71,7 @@ def start_service(
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        source = extraction.of_files(bucket) if bucket else extraction.of_tables()
-        ingestion = Ingestion(source, extraction.sink(warehouse))
+        ingestion = extraction.ingestion(warehouse, bucket)
         loaded = ingestion.load(batch)
         if after_load:
             after_load(batch_id)

@@ -40,15 +40,16 @@ def test_the_service_reads_announced_files_under_the_chosen_rules_into_wide_tabl
     write_rows(tmp_path / "feed" / "1.parquet", "queue_messages", deliveries)
     write_rows(tmp_path / "own.parquet", "pdf_files", [{"file_name": "own.pdf", "rule_key": "b"}])
     rules = [{"rule_key": key, "name": key, "flavor": "lattice", "pages": "9", "main_pages": "1"} for key in "ab"]
-    main(
-        [
-            *("serve", str(tmp_path / "feed"), "--input", make_data(extraction_rules=rules), "--output", output),
-            *("--bucket", str(tmp_path / "bucket"), "--rule", "a", "--file-rules", str(tmp_path / "own.parquet")),
-            *("--lattice", "--wide", "--run-date", "2025-01-02", "--drain"),
-        ]
-    )
+    command = [
+        *("serve", str(tmp_path / "feed"), "--output", output, "--run-date", "2025-01-02", "--drain"),
+        *("--bucket", str(tmp_path / "bucket"), "--rule", "a", "--file-rules", str(tmp_path / "own.parquet")),
+        *("--lattice", "--wide"),
+    ]
     warehouse = Warehouse(spark, output)
-    assert_same(warehouse.deliveries.read().select("outcome"), [("ok",)] * 3 + [("missing",)] * 4)
+    main([*command, "--input", make_data(extraction_rules=rules[:1])])
+    assert_same(warehouse.deliveries.read().select("outcome"), [("ok",)] + [("partial",)] * 2 + [("missing",)] * 4)
+    main([*command, "--input", make_data(extraction_rules=rules), "--retry-quarantine"])
+    assert_same(warehouse.quarantined_deliveries.read().select("reason"), [("missing",)] * 4)
     assert_same(warehouse.read("wide/pdf_text").select("C/V", "Valor", "`Vcto.`"), [("C", "9", None)] * 2)
     for key in "ab":
         assert_same(warehouse.read(f"wide/fatura_{key}").drop("doc_id"), [(0, "C", "9", datetime(2025, 1, 2))])
