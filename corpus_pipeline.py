@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgrid.llm import language_id, mixing, packing, quality, simhash
+from docgrid.llm.batches import limit_batches
 from docgrid.llm.columns import carry, restore
 from docgrid.llm.queries import default_tokenizer_file
 from docgrid.llm.tables import read_table
@@ -24,6 +25,7 @@ def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, and all those of a source whose documents mostly do."""
+    limit_batches(spark)
     judged = quality.judge_documents(quality.measure_documents(_working_copy(docs, "source", "text")))
     return restore(judged.where("kept"))
 
@@ -33,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If it names none, only the documents without a letter go.
     """
+    limit_batches(spark)
     identifier = language_id.train_language_identifier(docs)
     identified = language_id.identify_languages(_working_copy(docs, "text"), identifier)
     kept = F.isnotnull("lang_shares") if identifier.network is None else F.col("score") >= MIN_LANGUAGE_SCORE
@@ -41,6 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents with linked SimHash fingerprints, keep the one with the smallest id."""
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -58,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2048 tokens: one row per piece, with its token ids and their checksum."""
+    limit_batches(spark)
     return packing.pack_documents(docs, default_tokenizer_file()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -23,7 +23,6 @@ WINDOW = 2048
 END_ID = 1
 DOCS_PER_SHARD = 4096
 
-_ENCODED_BYTES = 4 << 20
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 
@@ -81,7 +80,7 @@ def _cut_into_pieces(docs: DataFrame, definition: str, window: int, end_id: int)
         encoder, seen = Encoder(definition), Counter()
         for batch in batches:
             salts, n_done = _occurrence_numbers(batch["digest"], seen), 0
-            for texts in text_slices(batch["text"], _ENCODED_BYTES):
+            for texts in text_slices(batch["text"]):
                 ids, counts = encoder.encode(texts)
                 n_pieces = counts // window + 1
                 owners = n_done + np.repeat(np.arange(len(texts)), n_pieces)
@@ -98,6 +97,9 @@ def _cut_into_pieces(docs: DataFrame, definition: str, window: int, end_id: int)
                     }
                 )
                 n_done += len(texts)
+        # The worker outlives the task, and would sit on this memory while idle.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("digest"))

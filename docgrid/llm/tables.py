@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docgrid.llm.batches import limit_batches
 from docgrid.storage import files_and_bytes
 
 SCHEMAS = {
@@ -16,6 +17,7 @@ SMALL_TABLE_BYTES = 32 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table `<name>.parquet`. One that is too small to occupy the cores is dealt out over them."""
+    limit_batches(spark)
     path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     n_files, n_bytes = files_and_bytes(spark, path)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,9 @@ from tokenizers import Tokenizer
 from docgrid.llm.batches import from_bytes, starts_of, to_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_PIECES = 1 << 19
+MAX_REMEMBERED_BYTES = 16 << 20
 
 _PIECES_PER_CALL = 64
-_MAX_REMEMBERED_BYTES = 64
 # The bytes that begin a white space character outside ASCII, among others.
 _WIDE_SPACE_LEADS = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
 
@@ -60,7 +60,7 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(token.encode() if token in self._added else token)
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
@@ -74,30 +74,35 @@ class Encoder:
             cuts &= ~np.repeat(pc.match_substring(texts, token).to_numpy(zero_copy_only=False), sizes)
         cuts[starts_of(sizes)[sizes > 0]] = True
         starts = np.flatnonzero(cuts)
-        pieces = from_bytes(data, np.diff(starts, append=len(data))).dictionary_encode()
-        id_bytes, piece_sizes = to_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
+        id_bytes, piece_sizes = to_bytes(self._look_up(from_bytes(data, np.diff(starts, append=len(data)))))
         ends = np.append(0, np.cumsum(piece_sizes))[np.searchsorted(starts, np.cumsum(sizes))]
         return id_bytes.view(ID_TYPE), np.diff(ends, prepend=0) // ID_TYPE.itemsize
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._remembered) > MAX_REMEMBERED_PIECES:
-            self._remembered.clear()
-        pieces = distinct.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._remembered.get, pieces))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        sizes = pc.binary_length(distinct).to_numpy()[new]
-        for place, ids in zip(new, self._encode_pieces([pieces[place] for place in new], sizes)):
-            known[place] = ids
-            if len(ids) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[pieces[place]] = ids
-        return pa.array(known, pa.large_binary())
-
-    def _encode_pieces(self, pieces: list[str], sizes: np.ndarray) -> np.ndarray:
-        """The ids of each piece as bytes. Every token spells whole bytes, which tells where a piece's ids end."""
-        numbers = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = [pieces[first : first + _PIECES_PER_CALL]]
-            numbers += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(numbers, ID_TYPE)
+    def _forget(self) -> None:
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece as bytes. Only pieces that are not remembered reach the tokenizer."""
+        if self._known_pieces.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        coded = pieces.dictionary_encode()
+        # Asking which known pieces occur here, and not the other way round, keeps the hash table small.
+        occurring = pc.index_in(self._known_pieces, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[occurring.drop_null().to_numpy()] = pc.indices_nonzero(occurring.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known_pieces) + np.arange(len(new))
+        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
+        return self._known_ids.take(places).take(coded.indices)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Every token spells whole bytes, which tells where one piece's ids end and the next one's begin."""
+        words, numbers = pieces.cast(pa.string()), array("I")
+        for first in range(0, len(words), _PIECES_PER_CALL):
+            some = [words[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()]
+            [encoding] = self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)
+            numbers.extend(encoding.ids)
+        ids, sizes = np.array(numbers, ID_TYPE), pc.binary_length(pieces).to_numpy()
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), side="right")
-        return from_bytes(ids, np.diff(ends, prepend=0)).to_numpy(zero_copy_only=False)
+        return from_bytes(ids, np.diff(ends, prepend=0))

@@ -36,7 +36,7 @@ def sequence_lengths(pieces: list) -> list[int]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(monkeypatch, name):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_PIECES", 3000)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 200_000)
     scraps = [*"  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'sdAé1.-–<😀\0", "'re", "'ll", "the", " of", "<|endoftext|>"]
     definition, rng = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), Random(1)
     encoder, tokenizer = tokens.Encoder(definition), Tokenizer.from_str(definition)
