@@ -112,8 +112,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
             links = np.hstack([_spanning_links(*tile, max_distance) for tile in sides])
             yield pa.record_batch({"a": links[0], "b": links[1]})
 
+    # The fingerprints are few bytes but about to multiply, so their partitions must not be merged by size.
+    n_tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("node").distinct().repartition(n_tasks, F.xxhash64("node"))
     tiles = (
-        deal_into_tiles(anchor_visits(prints.select("node").distinct(), max_distance), tile_size)
+        deal_into_tiles(anchor_visits(distinct, max_distance), tile_size)
         .groupBy("bucket", "tile")
         .agg(
             F.expr("collect_list(node) FILTER (WHERE on_left) AS residents"),
@@ -149,8 +152,9 @@ def drop_near_duplicates(
 
     That holds for repeated rows and repeated ids too. The texts are shuffled once.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    # Flat keys, since a struct read back from storage has another type and would cost the texts a second shuffle.
+    keys = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *(key.alias(name) for name, key in keys.items()))
     linked = _linked(docs, identity.alias("identity"), shingle_words, max_distance)
-    survivors = linked.groupBy("component").agg(F.min("identity").alias("identity"))
-    rows = carry(docs, identity=identity).dropDuplicates(["identity"])
-    return restore(rows.join(survivors, "identity", "left_semi"))
+    survivors = linked.groupBy("component").agg(F.min("identity").alias("identity")).select("identity.*")
+    return restore(carry(docs, **keys).dropDuplicates(list(keys)).join(survivors, list(keys), "left_semi"))

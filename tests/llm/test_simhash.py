@@ -8,7 +8,7 @@ from docgrid.llm import simhash
 from docgrid.llm.buckets import deal_into_tiles
 from docgrid.llm.queries import near_duplicate_components
 from tests.llm.corpus import documents, edited, frame, odd_rows, prose, smallest_reachable, with_clashing_columns, words
-from tests.support import assert_same, read_rows
+from tests.support import assert_same, read_rows, settings
 
 
 def fingerprint(text: str | None) -> int:
@@ -43,7 +43,11 @@ def test_components_equal_those_of_all_pairs(spark, rows):
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
-    kept = simhash.drop_near_duplicates(docs).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(docs)
+        # Once for the texts, and once for the narrow table of survivors.
+        assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(id_hash") == 2
+        kept = kept.toArrow()
     assert kept.column_names == docs.columns and set(kept["identity"].to_pylist()) == {"mine"}
     groups = {row: group for row, (*_, group) in zip(rows, components([(i, row[1]) for i, row in enumerate(rows)]))}
     firsts = {row: first for row, (*_, first) in zip(rows, components(rows))}
