@@ -117,10 +117,16 @@ def _segments() -> Column:
     """)
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Deal the pages out over all cores at least. Packed, they are too small for their size to tell their cost."""
+    spark = pages.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return pages.repartition(n_tasks, "file_id", F.expr(f"page div {PAGES_TOGETHER}"))
+
+
 def _read_pages(files: DataFrame, password: Column) -> DataFrame:
     contents = files.select("file_id", "content", password)
     packed = flat_map(contents, _split_file, f"{_STREAM}, key binary, compressed boolean")
-    spread = packed.repartition("file_id", F.expr(f"page div {PAGES_TOGETHER}"))
     drawn = F.regexp_extract_all(F.decode("stream", "ISO-8859-1"), F.lit(f"(?s){_PIECE}|{_STROKE}|{_OTHER_TEXT}"), 0)
     error = F.expr("""
         case when status != 'ok' then 'the file is ' || status
@@ -129,7 +135,7 @@ def _read_pages(files: DataFrame, password: Column) -> DataFrame:
         end
     """)
     return (
-        flat_map(spread, _unpack_page, _STREAM)
+        flat_map(_spread(packed), _unpack_page, _STREAM)
         .withColumn("drawn", computed_once(drawn))
         .withColumns({"error": error, "pieces": _pieces(), "segments": _segments()})
         .drop("stream", "drawn")
@@ -149,8 +155,7 @@ def _read_pages_with(files: DataFrame, decoder: Decoder) -> DataFrame:
         except Exception as error:
             yield file_id, page + 1, "unreadable" if content else "empty", False, repr(error), None, None
 
-    pages = flat_map(files.select("file_id", "content"), decode, _PAGE)
-    return pages.repartition("file_id", F.expr(f"page div {PAGES_TOGETHER}"))
+    return _spread(flat_map(files.select("file_id", "content"), decode, _PAGE))
 
 
 def decode_files(files: DataFrame, decoder: Decoder | None = None, password: Column | None = None) -> DataFrame:
