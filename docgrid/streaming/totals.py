@@ -15,6 +15,7 @@ from docgrid.sinks.table import Table
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.feeds import Feed
 from docgrid.sources.tables import Inputs
+from docgrid.storage import stage
 from docgrid.streaming.runner import POLL_SECONDS, added_once, append_once, for_each_batch, wait_for
 
 GROUP = ["data_pregao", "mercadoria"]
@@ -63,7 +64,8 @@ def start_daily_totals(rows: Feed, warehouse: Warehouse, poll_seconds: int | Non
     shares = warehouse.table("load_shares", schema, ("batch_id",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(shares, _shares(batch), batch_id)
+        # A replay appends nothing, but must still read the whole batch for the stream's state to be saved.
+        append_once(shares, stage(_shares(batch)), batch_id)
         totals.replace(added_once(totals, _changes(shares.read(), batch_id), MEASURES, batch_id))
 
     return for_each_batch(trades.once_each(rows.read()), apply, warehouse.progress_folder("daily_totals"), poll_seconds)
