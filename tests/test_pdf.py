@@ -20,7 +20,7 @@ from docgrid.streaming.folder import processed_files, start_folder_watch, stream
 from docgrid.streaming.runner import wait_for
 from docgrid.streaming.service import Extraction, ingest_bucket_files
 from tests.pdf_writer import FONT_SIZE, write_pdf
-from tests.support import assert_same, bag, defined, largest_share, read_rows, settings, write_tables
+from tests.support import assert_same, bag, defined, largest_share, read_rows, write_tables
 
 NOW = datetime(2024, 12, 2)
 PAGES = [
@@ -101,8 +101,7 @@ def test_a_file_is_read_whole_however_far_it_inflates(spark, make_data):
 
 def test_the_pages_of_one_long_file_are_read_by_many_tasks(spark, make_data):
     data_dir = make_data(pdf_files=stored(write_pdf([[(1, 2, str(page))] for page in range(1, 20_001)])))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
-        pages = files.decode_pages(spark, data_dir)
+    pages = files.decode_pages(spark, data_dir)
     assert largest_share(pages) < 0.4 and pages.where("text = string(page)").count() == 20_000
 
 
