@@ -1,4 +1,11 @@
-"""Checking JSON values against JSON schemas that are themselves data, in Spark functions alone."""
+"""Checking JSON values against JSON schemas that are themselves data, in Spark functions alone.
+
+A schema is taken apart once, into a map from the JSON pointer of each subschema to its typed rules. Checking a
+value then walks the value and looks its rules up, so no row parses a schema and references may be recursive.
+"""
+
+from collections.abc import Callable
+from operator import ge, gt, le, lt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +13,15 @@ from pyspark.sql import functions as F
 from docgrid.llm.columns import let, names_of_true
 
 _MEMBERS, _ITEMS = "map<string, variant>", "array<variant>"
+_NODES = "array<struct<path: string, value: variant, pointer: string>>"
+
+# The keywords that bound a value or its size, by the type that they apply to, and the comparison that breaks each.
+_BOUNDS = {
+    "number": {"minimum": lt, "maximum": gt, "exclusiveMinimum": le, "exclusiveMaximum": ge},
+    "string": {"minLength": lt, "maxLength": gt},
+    "array": {"minItems": lt, "maxItems": gt},
+    "object": {"minProperties": lt, "maxProperties": gt},
+}
 
 
 def _get(value: Column, path: str, kind: str = "variant") -> Column:
@@ -21,82 +37,149 @@ def parse_json(text: Column) -> Column:
     return let(wrapped, lambda pair: F.when(_get(pair, "$[1]", "bigint") == F.xxhash64(text), _get(pair, "$[0]")))
 
 
-def _types(value: Column) -> Column:
-    """The JSON Schema types that a value has, told by its first character; a whole number has two."""
+def _node(path: Column, value: Column, pointer: Column) -> Column:
+    """A part of a JSON value: where it lies, and the pointer of the subschema that goes with it."""
+    return F.struct(path.alias("path"), value.alias("value"), pointer.alias("pointer"))
+
+
+def _walk(value: Column, children: Callable[[Column], Column]) -> Column:
+    """The node of the whole value and all that `children` leads to, level by level."""
+
+    def descend(state: Column, _: Column) -> Column:
+        deeper = F.flatten(F.transform(state["pending"], lambda node: children(node))).alias("pending")
+        seen = F.concat(state["seen"], state["pending"]).alias("seen")
+        return F.when(F.size(state["pending"]) > 0, F.struct(deeper, seen)).otherwise(state)
+
+    # A value cannot be nested deeper than it has brackets.
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
+    start = F.struct(F.array(_node(F.lit("$"), value, F.lit("#"))), F.array())
+    return F.aggregate(levels, start.cast(f"struct<pending: {_NODES}, seen: {_NODES}>"), descend)["seen"]
+
+
+def _below(pointer: Column, keyword: str, name: Column | None = None) -> Column:
+    """The JSON pointer (RFC 6901) of a keyword's subschema, or of the one that it lists under a name."""
+    escaped = [] if name is None else [F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))]
+    return F.concat_ws("/", pointer, F.lit(keyword), *escaped)
+
+
+def _subschemas(node: Column) -> Column:
+    path, schema, pointer = node["path"], node["value"], node["pointer"]
+
+    def named(keyword: str) -> Column:
+        entries = F.map_entries(_get(schema, f"$['{keyword}']", _MEMBERS))
+        nodes = F.transform(entries, lambda entry: _node(path, entry["value"], _below(pointer, keyword, entry["key"])))
+        return F.coalesce(nodes, F.array())
+
+    def single(keyword: str) -> Column:
+        return F.array(_node(path, _get(schema, f"$.{keyword}"), _below(pointer, keyword)))
+
+    listed = map(named, ("properties", "$defs", "definitions"))
+    found = F.concat(*listed, single("additionalProperties"), single("items"))
+    return F.filter(found, lambda child: child["value"].isNotNull())
+
 
-    def by_first(first: Column) -> Column:
-        return (
-            F.when(first == "{", F.lit(["object"]))
-            .when(first == "[", F.lit(["array"]))
-            .when(first == '"', F.lit(["string"]))
-            .when(first.isin("t", "f"), F.lit(["boolean"]))
-            .when(first == "n", F.lit(["null"]))
-            .when(_get(value, "$", "double") % 1 == 0, F.lit(["number", "integer"]))
-            .otherwise(F.lit(["number"]))
-        )
+def _rules(node: Column) -> Column:
+    """The keywords of one subschema as typed fields, null where absent. Values to compare with are canonical JSON."""
+    schema, pointer = node["value"], node["pointer"]
+    properties = _get(schema, "$.properties", _MEMBERS)
+    rules = {
+        "forbidden": F.to_json(schema) == "false",
+        "ref": F.try_url_decode(F.replace(_get(schema, "$['$ref']", "string"), F.lit("+"), F.lit("%2B"))),
+        "types": F.coalesce(_get(schema, "$.type", "array<string>"), F.array(_get(schema, "$.type", "string"))),
+        "enum": F.transform(_get(schema, "$.enum", _ITEMS), lambda choice: F.to_json(choice)),
+        "const": F.to_json(_get(schema, "$.const")),
+        "uniqueItems": _get(schema, "$.uniqueItems", "boolean").eqNullSafe(True),
+        "required": _get(schema, "$.required", "array<string>"),
+        "properties": F.transform_values(properties, lambda name, _: _below(pointer, "properties", name)),
+    }
+    for keyword in ("additionalProperties", "items"):
+        rules[keyword] = F.when(_get(schema, f"$.{keyword}").isNotNull(), _below(pointer, keyword))
+    rules |= {keyword: _get(schema, f"$.{keyword}", "double") for bounds in _BOUNDS.values() for keyword in bounds}
+    return F.struct(*(rule.alias(name) for name, rule in rules.items()))
+
+
+def schema_rules(schema: Column) -> Column:
+    """The map that `violations` takes, from the variant of a schema; null for null.
+
+    A subschema with a `$ref` takes the rules of its target in place of its own, as in draft 7.
+    """
+
+    def follow(rules: Column, _: Column) -> Column:
+        return F.transform_values(rules, lambda _, own: F.coalesce(F.try_element_at(rules, own["ref"]), own))
+
+    def resolved(rules: Column) -> Column:
+        # Each step halves every chain of references.
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(rules)).cast("int")), rules, follow)
+
+    entries = F.transform(_walk(schema, _subschemas), lambda node: F.struct(node["pointer"], _rules(node)))
+    return let(F.map_from_entries(entries), resolved)
 
-    return let(F.left(F.to_json(value), F.lit(1)), by_first)
+
+def _kind(json: Column) -> Column:
+    """The type of a JSON text, told by its first character."""
+    kinds = F.lit(["number", "object", "array", "string", "boolean", "boolean", "null"])
+    return kinds[F.position(F.left(json, F.lit(1)), F.lit('{["tfn'))]
 
 
 def _own_violations(node: Column) -> Column:
     """What is wrong with one value, its members and items aside."""
-    path, value, schema, types = (node[name] for name in ("path", "value", "schema", "types"))
-    allowed = F.coalesce(_get(schema, "$.type", "array<string>"), F.array(_get(schema, "$.type", "string")))
-    checks = {
-        "unexpected": ~_get(schema, "$", "boolean"),
-        "type": ~F.arrays_overlap(types, allowed),
-        "enum": ~F.exists(_get(schema, "$.enum", _ITEMS), lambda choice: F.to_json(choice) == F.to_json(value)),
-    }
+    path, value, json, rules = (node[name] for name in ("path", "value", "json", "rules"))
+    kind, members, items = _kind(json), _get(value, "$", _MEMBERS), _get(value, "$", _ITEMS)
     sizes = {
-        ("number", "minimum", "maximum"): _get(value, "$", "double"),
-        ("string", "minLength", "maxLength"): F.length(_get(value, "$", "string")),
-        ("array", "minItems", "maxItems"): F.array_size(_get(value, "$", _ITEMS)),
+        "number": _get(value, "$", "double"),
+        "string": F.length(_get(value, "$", "string")),
+        "array": F.size(items),
+        "object": F.size(members),
     }
-    for (kind, least, most), size in sizes.items():
-        checks[least] = (types[0] == kind) & (size < _get(schema, f"$.{least}", "double"))
-        checks[most] = (types[0] == kind) & (size > _get(schema, f"$.{most}", "double"))
+    fits_as_integer = (kind == "number") & F.array_contains(rules["types"], "integer") & (sizes["number"] % 1 == 0)
+    n_distinct = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item))))
+    checks = {
+        "unexpected": rules["forbidden"],
+        "$ref": rules["ref"].isNotNull(),
+        "type": ~F.array_contains(rules["types"], kind) & ~fits_as_integer,
+        "enum": ~F.array_contains(rules["enum"], json),
+        "const": rules["const"] != json,
+        "uniqueItems": rules["uniqueItems"] & (n_distinct < sizes["array"]),
+    }
+    for bounded, bounds in _BOUNDS.items():
+        for keyword, breaks in bounds.items():
+            checks[keyword] = rules[keyword].isNotNull() & (kind == bounded) & breaks(sizes[bounded], rules[keyword])
     failed = F.transform(names_of_true(**checks), lambda check: F.concat(path, F.lit(": "), check))
-    absent = F.array_except(_get(schema, "$.required", "array<string>"), F.map_keys(_get(value, "$", _MEMBERS)))
+    absent = F.array_except(F.array_compact(rules["required"]), F.map_keys(members))
     required = F.transform(absent, lambda name: F.concat(path, F.lit("."), name, F.lit(": required")))
     return F.concat(failed, F.coalesce(required, F.array()))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"), _types(value).alias("types"))
-
-
-def _children(node: Column) -> Column:
-    """The members or items of a value that its schema says something about."""
-    path, value, schema = node["path"], node["value"], node["schema"]
+def _parts(node: Column, rules: Column) -> Column:
+    """The members or items of a value that its rules say something about."""
+    path, value = node["path"], node["value"]
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_get(schema, "$.properties", _MEMBERS), entry["key"])
-        own_schema = F.coalesce(declared, _get(schema, "$.additionalProperties"))
-        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], own_schema)
+        pointer = F.coalesce(F.try_element_at(rules["properties"], entry["key"]), rules["additionalProperties"])
+        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], pointer)
 
     def item(element: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, index), element, _get(schema, "$.items"))
+        return _node(F.concat(path, F.lit("["), index.cast("string"), F.lit("]")), element, rules["items"])
 
-    members = F.transform(F.map_entries(_get(value, "$", _MEMBERS)), member)
-    items = F.transform(_get(value, "$", _ITEMS), item)
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child["schema"].isNotNull())
+    has_member_rules = rules["properties"].isNotNull() | rules["additionalProperties"].isNotNull()
+    members = F.when(has_member_rules, F.transform(F.map_entries(_get(value, "$", _MEMBERS)), member))
+    items = F.when(rules["items"].isNotNull(), F.transform(_get(value, "$", _ITEMS), item))
+    return F.filter(F.coalesce(members, items, F.array()), lambda part: part["pointer"].isNotNull())
 
 
-def violations(value: Column, schema: Column) -> Column:
-    """The ways in which a variant breaks a schema, such as `$.days[2]: maximum`, level by level to any depth.
+def violations(value: Column, rules: Column) -> Column:
+    """The ways in which a variant breaks its `schema_rules`, such as `$.days[2]: maximum`, by level, to any depth.
 
-    Checked are type, enum, required, properties, additionalProperties, items, and the least and greatest
-    value, length and number of items. Other keywords are ignored.
+    Checked are type, enum, const, required, properties, additionalProperties, items, uniqueItems, the bounds on
+    values and sizes, and `$ref` within the schema. A reference that leads nowhere is a violation of the values
+    that it applies to. Other keywords are ignored.
     """
 
-    def state(pending: Column, found: Column) -> Column:
-        nodes = "array<struct<path: string, value: variant, schema: variant, types: array<string>>>"
-        return F.struct(pending, found).cast(f"struct<pending: {nodes}, found: array<string>>")
+    def own_rules(node: Column) -> Column:
+        return F.try_element_at(rules, node["pointer"])
 
-    def descend(level: Column, _: Column) -> Column:
-        found = F.concat(level["found"], F.flatten(F.transform(level["pending"], _own_violations)))
-        return state(F.flatten(F.transform(level["pending"], _children)), found)
+    def described(node: Column) -> Column:
+        return node.withField("json", F.to_json(node["value"])).withField("rules", own_rules(node))
 
-    # A schema cannot be nested deeper than it has braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    return F.aggregate(levels, state(F.array(_node(F.lit("$"), value, schema)), F.array()), descend)["found"]
+    nodes = _walk(value, lambda node: let(own_rules(node), lambda own: _parts(node, own)))
+    return F.flatten(F.transform(F.transform(nodes, described), _own_violations))

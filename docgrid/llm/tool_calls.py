@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docgrid.llm.columns import let, names_of_true
-from docgrid.llm.json_schema import parse_json, violations
+from docgrid.llm.json_schema import parse_json, schema_rules, violations
 from docgrid.llm.prefix_sums import with_prefix_sums
 from docgrid.operators.joins import broadcast_if_small
 from docgrid.storage import stage
@@ -138,6 +138,13 @@ def _ordered_events(messages: DataFrame) -> DataFrame:
     return with_prefix_sums(placed, ["conv_id"], ["place"], position=F.lit(1)).drop("conv_id", "place")
 
 
+def _catalog(tools: DataFrame) -> DataFrame:
+    """(tool, is_declared, rules), one row per name. `rules` is null where the schema is no JSON."""
+    declared = tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters"))
+    parsed = declared.withColumn("schema", parse_json(F.coalesce("parameters", F.lit("{}"))))
+    return stage(parsed.select("tool", F.lit(True).alias("is_declared"), schema_rules(F.col("schema")).alias("rules")))
+
+
 def _canonical(**members: Column) -> Column:
     """A JSON object without spaces or null members, its keys sorted as those inside a variant are."""
     return F.to_json(F.struct(*(members[name].alias(name) for name in sorted(members))), {"ignoreNullFields": "true"})
@@ -156,26 +163,24 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     with an identifier are linked, and other results stay at their turn. Null arguments are `{}`. A null conv_id
     is one conversation, and a null role or text is left out of the JSON. Other columns are ignored.
     """
-    messages, declared = _keyed_messages(messages), F.coalesce(F.max("parameters"), F.lit("{}"))
-    catalog = stage(tools.groupBy(F.col("name").alias("tool")).agg(declared.alias("parameters")))
+    messages = _keyed_messages(messages)
     is_call, call = F.col("kind") == "call", F.get("calls", F.col("index"))
     events = (
         messages.dropDuplicates(["message"])
         .join(_ordered_events(messages), "message")
-        .join(broadcast_if_small(catalog), "tool", "left")
+        .join(broadcast_if_small(_catalog(tools)), "tool", "left")
         .withColumn("call_id", F.when(is_call, call["id"]).otherwise(F.col("answers")))
         .withColumn("arguments", F.when(is_call, parse_json(F.coalesce(call["arguments"], F.lit("{}")))))
-        .withColumn("schema", F.when(is_call, parse_json(F.col("parameters"))))
     )
-    arguments, schema = F.col("arguments"), F.col("schema")
+    arguments, rules = F.col("arguments"), F.col("rules")
     problems = F.concat(
         "problems",
         names_of_true(
-            unknown_tool=is_call & F.isnull("parameters"),
-            invalid_schema=is_call & F.isnotnull("parameters") & schema.isNull(),
+            unknown_tool=is_call & F.isnull("is_declared"),
+            invalid_schema=is_call & F.col("is_declared") & rules.isNull(),
             invalid_json=is_call & arguments.isNull(),
         ),
-        F.when(arguments.isNotNull() & schema.isNotNull(), violations(arguments, schema)).otherwise(F.array()),
+        F.when(arguments.isNotNull() & rules.isNotNull(), violations(arguments, rules)).otherwise(F.array()),
     )
     needs = F.sort_array(F.array_distinct(F.array_compact(call["depends_on"])))
     line = _canonical(

@@ -6,7 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from docgrid.llm.json_schema import parse_json, violations
+from docgrid.llm.json_schema import parse_json, schema_rules, violations
 from docgrid.llm.tables import read_table
 from docgrid.llm.tool_calls import TOOL_CALL, link_tool_calls, topological_levels, transcripts
 from tests.llm.corpus import frame, runs_python, with_clashing_columns
@@ -40,6 +40,12 @@ def linked(spark, messages: list[tuple]):
     return link_tool_calls(with_clashing_columns(frame(spark, messages, MESSAGES)), with_clashing_columns(tools))
 
 
+def checked(spark, schema: dict, texts) -> dict[str, list[str]]:
+    rows = frame(spark, [(text, json.dumps(schema)) for text in texts], "text string, schema string")
+    rows = rows.withColumn("rules", schema_rules(parse_json(F.col("schema"))))
+    return dict(rows.select("text", violations(parse_json(F.col("text")), F.col("rules"))).collect())
+
+
 def test_calls_follow_their_prerequisites_and_results_their_calls_in_canonical_json(spark):
     second = ("b", "add", '{ "y": [1.50, {"é": "\\u0041", "a": null}], "x": 2.0 }', ["a", "a"])
     messages = [
@@ -123,8 +129,44 @@ def test_arguments_are_checked_at_any_depth(spark):
             *("$.days[1].at: maximum", "$.days[2].at: type"),
         ],
     }
-    found = violations(parse_json(F.col("text")), parse_json(F.lit(json.dumps(SCHEMA))))
-    assert dict(frame(spark, [(text,) for text in cases], "text string").select("text", found).collect()) == cases
+    assert checked(spark, SCHEMA, cases) == cases
+
+
+def test_references_are_followed_through_chains_and_recursion(spark):
+    tree = {"required": ["name"], "properties": {"kids": {"items": {"$ref": "#/definitions/a~1b%20c+"}}}}
+    chain = {f"link{i}": {"$ref": f"#/$defs/link{i + 1}"} for i in range(40)} | {"link40": {"type": "string"}}
+    targets = {"tree": "#/definitions/a~1b c+", "far": "#/$defs/link0", "loop": "#/properties/loop", "lost": "#/x"}
+    properties = {name: {"$ref": target} for name, target in (targets | {"again": "#"}).items()}
+    schema = {"$defs": chain, "definitions": {"a/b c+": tree}, "properties": properties}
+    deep = '{"name": 1, "kids": [' * 30 + "{}" + "]}" * 30
+    cases = {
+        '{"tree": {"name": 1, "kids": [{"name": 2}]}, "far": "x"}': [],
+        f'{{"tree": {deep}}}': [f"$.tree{'.kids[0]' * 30}.name: required"],
+        '{"again": {"again": {"far": 1}}}': ["$.again.again.far: type"],
+        '{"loop": 1, "lost": 1}': ["$.loop: $ref", "$.lost: $ref"],
+    }
+    assert checked(spark, schema, cases) == cases
+
+
+def test_constants_open_bounds_and_unique_items_are_checked(spark):
+    properties = {
+        "mode": {"const": {"a": 1, "b": None}},
+        "none": {"const": None},
+        "share": {"exclusiveMinimum": 0, "exclusiveMaximum": 1},
+        "tags": {"uniqueItems": True},
+    }
+    cases = {
+        '{"mode": {"b": null, "a": 1.0}, "share": 0.5}': [],
+        '{"none": null, "tags": [1, "1", [1]]}': [],
+        '{"share": "7", "tags": "aa"}': [],
+        "{}": ["$: minProperties"],
+        '{"share": 0, "tags": [{"a": 1}, {"a": 1.0}]}': ["$.share: exclusiveMinimum", "$.tags: uniqueItems"],
+        '{"mode": {}, "none": 0, "share": 1}': [
+            *("$: maxProperties", "$.mode: const"),
+            *("$.none: const", "$.share: exclusiveMaximum"),
+        ],
+    }
+    assert checked(spark, {"minProperties": 1, "maxProperties": 2, "properties": properties}, cases) == cases
 
 
 def test_only_one_whole_value_is_json(spark):
