@@ -22,6 +22,9 @@ from docgrid.storage import stage
 GRID = 8
 N_FEATURES = 1 << 14
 
+# Texts share this many counters while the frequent ones are sought. That also bounds the broadcast of the full ones.
+N_COUNTERS = 1 << 15
+
 # The marks of a page are far from independent. Counting them as this many keeps confidence informative.
 _INDEPENDENT_MARKS = 4
 
@@ -119,12 +122,30 @@ def discover_layouts(pages: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Data
     )
 
 
-def recurring_texts(fragments: DataFrame, min_share: float, band_height: float) -> DataFrame:
-    """(text, band, n_pages) for the texts that at least `min_share` of all pages have in one band of heights."""
-    n_pages = fragments.select(*PAGE).distinct().agg(F.count("*")).scalar()
+def _counters(items: DataFrame) -> DataFrame:
+    """(counter, n): how many items each counter has, and under a null counter the number of pages, from one scan."""
+    tallies = items.groupingSets([["counter"], PAGE], "counter", *PAGE).count()
+    return tallies.groupBy("counter").agg(F.expr("sum(if(counter is null, 1, count)) as n"))
+
+
+def recurring_texts(
+    fragments: DataFrame, min_share: float, band_height: float, n_counters: int = N_COUNTERS
+) -> DataFrame:
+    """(text, band, n_pages) for the texts that at least `min_share` of all pages have in one band of heights.
+
+    A first pass adds the texts to hashed counters, which can only overstate them (Fang et al., 1998). Just those
+    of full counters are then shuffled and counted exactly; most amounts and note numbers never leave their task.
+    """
+    band = F.floor(F.col("y0") / band_height).try_cast("int")
+    items = fragments.select(*PAGE, trimmed("text").alias("text"), band.alias("band"))
+    items = items.withColumn("counter", F.pmod(F.hash("text", "band"), F.lit(n_counters)))
+    counters = stage(_counters(items))
+    n_pages = counters.where("counter is null").select("n").scalar()
+    full = F.broadcast(counters.where(F.col("n") / n_pages >= min_share))
     return (
-        fragments.where(has_text("text"))
-        .groupBy(trimmed("text").alias("text"), F.floor(F.col("y0") / band_height).try_cast("int").alias("band"))
+        items.join(full, "counter", "left_semi")
+        .where("text != ''")
+        .groupBy("text", "band")
         .agg(F.count_distinct(*PAGE).alias("n_pages"))
         .where(F.col("n_pages") / n_pages >= min_share)
     )

@@ -6,8 +6,10 @@ from itertools import pairwise
 
 import pytest
 
+from docgrid.operators.layouts import N_COUNTERS, recurring_texts
 from docgrid.plans import layouts, tables
 from docgrid.sinks.warehouse import Warehouse
+from docgrid.sources.tables import Inputs
 from tests.support import assert_same, bag, read_rows, sql
 
 
@@ -128,3 +130,13 @@ def test_drafted_rules_read_held_out_documents_as_the_hand_written_ones_do(spark
 
     expected, found = cells(written), cells(drafted)
     assert (expected & found).total() >= 0.93 * (expected | found).total()
+
+
+@pytest.mark.parametrize("n_counters", [1, 64, N_COUNTERS])
+def test_anchors_are_exact_however_many_texts_share_a_counter(spark, make_data, n_counters):
+    pages_of = {" Total\u00a0": range(10), "Rare": range(9), "Stamp": [0] * 50, " ": range(90), None: range(100)}
+    printed = [(page, text) for text, pages in pages_of.items() for page in pages]
+    printed += [(page, f"{page},00") for page in range(80)]
+    fragments = [(1, page, seq, 0, 10, 45, text) for seq, (page, text) in enumerate(printed)]
+    found = recurring_texts(Inputs(spark, make_data(text_fragments=fragments))["text_fragments"], 0.1, 20, n_counters)
+    assert_same(found, [("Total", 2, 10)])
