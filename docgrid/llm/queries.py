@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     unigrams = urls.unigram_counts(pages.select(urls.visible_text(F.col("html")).alias("text")))
     tokenized = stage(urls.tokenize_urls(pages.select("page_id", "url"), unigrams))
-    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), names=["verdict", "host", "path"]))
     judged = urls.judge_urls(tokenized, rules, urls.train_url_model(tokenized, urls.has_keyword()))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability", "tokens")
 
