@@ -18,6 +18,8 @@ from docgrid.storage import stage
 TOOL_CALL = "struct<id: string, name: string, arguments: string, depends_on: array<string>>"
 EVENTS_PER_PART = 1024
 
+_EVENT = ("place", "kind", "tool", "is_cyclic")
+
 
 def _keyed_messages(messages: DataFrame) -> DataFrame:
     """Give each message a key that sorts by turn, nulls last, and is equal only for repeated rows."""
@@ -67,7 +69,10 @@ def topological_levels(calls: Column) -> Column:
 
 
 def _events(messages: DataFrame) -> DataFrame:
-    """One narrow row per event, at the place where the log has it. `index` is that of a call, or -1."""
+    """One narrow row per event, at the `place` where the log has it; the index there is that of a call, or -1.
+
+    `needs` lists those prerequisites of a call that its own message does not make.
+    """
     is_result = F.col("role").eqNullSafe("tool") | F.col("answers").isNotNull()
     has_own_event = is_result | (F.size("calls") == 0) | (F.col("text") != "")
     index = F.col("index")
@@ -76,12 +81,10 @@ def _events(messages: DataFrame) -> DataFrame:
         messages.withColumn("levels", topological_levels(F.col("calls")))
         .withColumn("index", F.explode(F.sequence(F.when(has_own_event, -1).otherwise(0), F.size("calls") - 1)))
         .select(
-            "message",
-            "index",
             F.when(index >= 0, "call").when(is_result, "result").otherwise("message").alias("kind"),
             _call_key(F.when(index >= 0, call["id"]).otherwise(F.col("answers"))).alias("key"),
             call["name"].alias("tool"),
-            call["depends_on"].alias("depends_on"),
+            F.array_except(call["depends_on"], F.col("calls.id")).alias("needs"),
             ((index >= 0) & level.isNull()).alias("is_cyclic"),
             _place(F.when(index >= 0, F.coalesce(level, F.size("calls"))).otherwise(-1), index).alias("place"),
         )
@@ -89,48 +92,67 @@ def _events(messages: DataFrame) -> DataFrame:
 
 
 def _links(events: DataFrame) -> DataFrame:
-    """Per identifier, its first call and its first result. Reducing both sides first keeps the join one to one."""
-    calls, results = (events.dropna(subset="key").where(F.col("kind") == kind) for kind in ("call", "result"))
-    calls = calls.groupBy("key").agg(F.min("place").alias("call"), F.min_by("tool", "place").alias("called"))
-    return calls.join(results.groupBy("key").agg(F.min("place").alias("result")).hint("shuffle_hash"), "key", "left")
+    """Per identifier, its first `call` and its first `result`, and whether it `has_more` of either.
+
+    Reducing both sides first keeps the hash join one to one, however often an identifier is used.
+    """
+
+    def first(kind: str) -> DataFrame:
+        own = events.where(F.isnotnull("key") & (F.col("kind") == kind))
+        return own.groupBy("key").agg(F.min(F.struct(*_EVENT)).alias(kind), F.max("place").alias(f"last_{kind}"))
+
+    has_more = "call.place != last_call OR result.place != last_result AS has_more"
+    linked = first("call").join(first("result").hint("shuffle_hash"), "key", "full")
+    return linked.selectExpr("key", "call", "result", has_more)
+
+
+def _with_links(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Every event once, with the `call` and `result` of its identifier.
+
+    A link holds its own two events, so only those of identifiers with more have to be joined.
+    """
+    events = events.select("key", *_EVENT)
+    firsts = links.select("key", "call", "result", F.inline(F.array_compact(F.array("call", "result"))))
+    reused = broadcast_if_small(links.where("has_more").drop("has_more"))
+    further = events.join(reused, "key").where("NOT (place <=> call.place OR place <=> result.place)")
+    return firsts.unionByName(further.unionByName(events.where("key IS NULL"), allowMissingColumns=True).distinct())
 
 
 def _unmet_dependencies(events: DataFrame, links: DataFrame) -> DataFrame:
     """The calls that need one which the conversation never makes, or makes only in a later message."""
-    needs = events.select("message", "index", F.explode("depends_on").alias("needed")).dropna(subset="needed")
+    needs = events.select("place", "place.message", F.explode("needs").alias("needed")).dropna(subset="needed")
     return (
         needs.withColumn("key", _call_key(F.col("needed")))
-        .join(links, "key", "left")
-        .where("call IS NULL OR call.message > message")
-        .groupBy("message", "index")
-        .agg(F.bool_or(F.isnull("call")).alias("needs_unknown"), F.bool_or(F.isnotnull("call")).alias("needs_later"))
+        .join(links.selectExpr("key", "call.place.message AS made_in"), "key", "left")
+        .where("made_in IS NULL OR made_in > message")
+        .groupBy("place")
+        .agg(F.expr("bool_or(made_in IS NULL) AS needs_unknown"), F.expr("count(made_in) > 0 AS needs_later"))
     )
 
 
 def _ordered_events(messages: DataFrame) -> DataFrame:
     """(message, index, kind, tool, problems, position), with each result moved behind the calls of its level."""
-    events = stage(_events(messages).distinct())
-    links = stage(_links(events)).hint("shuffle_hash")
-    is_call, is_result, place = F.col("kind") == "call", F.col("kind") == "result", F.col("place")
+    events = stage(_events(messages))
+    links = stage(_links(events))
+    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
+    place, first_call, first_result = F.col("place"), F.col("call.place"), F.col("result.place")
     problems = names_of_true(
         missing_id=is_call & F.isnull("key"),
-        duplicate_id=is_call & (place != F.col("call")),
-        missing_result=is_call & F.isnull("result"),
+        duplicate_id=is_call & (place != first_call),
+        missing_result=is_call & first_result.isNull(),
         dependency_cycle=F.col("is_cyclic"),
         unknown_dependency=F.col("needs_unknown"),
         later_dependency=F.col("needs_later"),
-        orphan_result=is_result & F.isnull("call"),
-        duplicate_result=is_result & (place != F.col("result")),
+        orphan_result=is_result & first_call.isNull(),
+        duplicate_result=is_result & (place != first_result),
     )
-    behind_call = F.when(is_result & (place == F.col("result")), F.col("call").withField("is_result", F.lit(True)))
+    behind_call = F.when(is_result & (place == first_result), first_call.withField("is_result", F.lit(True)))
     placed = (
-        events.dropna(subset="key")
-        .join(links, "key", "left")
-        .unionByName(events.where("key IS NULL"), allowMissingColumns=True)
-        .join(_unmet_dependencies(events, links), ["message", "index"], "left")
+        _with_links(events, links)
+        .join(broadcast_if_small(stage(_unmet_dependencies(events, links))), "place", "left")
         .select(
-            *("message.conv_id", "message", "index", "kind"),
-            F.when(is_call, F.col("tool")).otherwise(F.col("called")).alias("tool"),
+            *("place.message.conv_id", "place.message", "place.index", "kind"),
+            F.when(is_call, F.col("tool")).otherwise(F.col("call.tool")).alias("tool"),
             problems.alias("problems"),
             F.coalesce(behind_call, place).alias("place"),
         )

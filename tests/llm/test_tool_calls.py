@@ -4,13 +4,15 @@ import json
 from graphlib import TopologicalSorter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from docgrid.llm.json_schema import parse_json, schema_rules, violations
 from docgrid.llm.tables import read_table
 from docgrid.llm.tool_calls import TOOL_CALL, link_tool_calls, topological_levels, transcripts
+from docgrid.operators import joins
 from tests.llm.corpus import frame, runs_python, with_clashing_columns
-from tests.support import assert_same, read_rows
+from tests.support import assert_same, read_rows, settings
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls array<{TOOL_CALL}>, tool_call_id string"
 TOOLS = [("add", '{"required": ["x"]}'), ("free", None), ("broken", "{"), (None, "{}")]
@@ -102,6 +104,19 @@ def test_every_fault_is_named_and_no_row_is_lost(spark):
     assert_same(linked(spark, messages).select("conv_id", "position", "kind", "call_id", "problems"), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_a_long_conversation_that_reuses_its_identifiers_keeps_every_event(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    messages, expected = [], []
+    for turn in range(0, 900, 3):
+        messages += [asks(1, turn, ("a", "free", "{}", ["b"])), answers(1, turn + 1, "a"), answers(1, turn + 2, "b")]
+        reused, repeated = (["duplicate_id"], ["duplicate_result"]) if turn else ([], [])
+        expected += [(turn, "free", [*reused, "unknown_dependency"]), (turn + 1, "free", repeated)]
+        expected += [(turn + 2, None, ["orphan_result", *repeated])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(linked(spark, messages * 2).select("position", "tool", "problems"), expected)
+
+
 def test_levels_are_the_waves_of_a_topological_sort(spark):
     rng, rows, expected = Random(1), [], []
     for _ in range(60):
