@@ -4,6 +4,9 @@ Every stage takes (spark, docs, sf_dir) and decides from `docs` alone. All but t
 were given. An empty table stays empty; null texts and texts without words go in the filters and in the mix.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,10 @@ from docgrid.llm.batches import limit_batches
 from docgrid.llm.columns import carry, restore
 from docgrid.llm.queries import default_tokenizer_file
 from docgrid.llm.tables import read_table
-from docgrid.storage import stage
+from docgrid.session import build_session
+from docgrid.sinks.table import live_revisions
+from docgrid.sinks.warehouse import Warehouse
+from docgrid.storage import temporary_scratch
 
 # Low enough to keep a document that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
@@ -75,9 +81,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each result is written as Parquet below `output` and read back.
+
+    A run that was stopped resumes after the stages that it finished, so other documents need another `output`.
+    Without one, a new folder in the shared scratch space is taken. A stage's working tables go when it ends.
+    """
+    warehouse, docs, is_finished = Warehouse(spark, output), read_table(spark, sf_dir, "documents"), True
+    for name, step in STAGES:
+        is_finished = is_finished and any(live_revisions(spark, f"{warehouse.root}/{name}"))
+        with temporary_scratch(spark):
+            docs = warehouse.read(name) if is_finished else warehouse.publish(name, step(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, store the padded `sequences` for a trainer, and print each table's size."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder on shared storage, which gets one table per stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    warehouse = Warehouse(spark, options.output)
+    warehouse.publish("sequences", packing.padded_sequences(run(spark, options.input, options.output)))
+    for name in [*dict(STAGES), "sequences"]:
+        print(f"{name}: {warehouse.read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,8 +4,10 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from docgrid.sinks.warehouse import Warehouse
 from docgrid.storage import stage
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
+from tests.support import assert_same
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -48,3 +50,25 @@ def test_without_language_labels_no_text_with_letters_is_dropped(spark):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, small_data, output, monkeypatch, capsys):
+    started = []
+
+    def watched(name: str):
+        def step(*arguments):
+            started.append(name)
+            rows = STAGES[name](*arguments)
+            is_first_mix = name == "mix_sources" and started.count(name) == 1
+            return rows.where("assert_true(doc_id % 2 = 0, 'planned stop') IS NULL") if is_first_mix else rows
+
+        return name, step
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(watched, STAGES)))
+    with pytest.raises(Exception, match="planned stop"):
+        corpus_pipeline.run(spark, small_data, output)
+    corpus_pipeline.main([small_data, output])
+    pieces, sequences = corpus_pipeline.run(spark, small_data, output), Warehouse(spark, output).read("sequences")
+    assert Counter(started) == Counter([*STAGES, "mix_sources"])
+    assert_same(sequences.select("sequence_id", "n_tokens"), pieces.groupBy("sequence_id").sum("length"))
+    assert f"packing: {pieces.count()} rows" in capsys.readouterr().out and not pieces.isEmpty()
