@@ -8,6 +8,7 @@ import hashlib
 import re
 import zlib
 from contextlib import suppress
+from itertools import cycle, islice
 
 # The string that the PDF standard pads passwords with.
 PASSWORD_PADDING = bytes.fromhex("28bf4e5e4e758a4164004e56fffa01082e2e00b6d0683e802f0ca9fe6453697a")
@@ -21,13 +22,12 @@ def rc4(key: bytes, data: bytes) -> bytes:
     for i in range(256):
         j = (j + state[i] + key[i % len(key)]) % 256
         state[i], state[j] = state[j], state[i]
-    output, j = bytearray(data), 0
-    for position in range(len(output)):
-        i = (position + 1) % 256
-        j = (j + state[i]) % 256
-        state[i], state[j] = state[j], state[i]
-        output[position] ^= state[(state[i] + state[j]) % 256]
-    return bytes(output)
+    stream, j = bytearray(), 0
+    for i in islice(cycle(range(256)), 1, len(data) + 1):
+        j = (j + (first := state[i])) & 255
+        state[i], state[j] = (second := state[j]), first
+        stream.append(state[(first + second) & 255])
+    return (int.from_bytes(data) ^ int.from_bytes(stream)).to_bytes(len(data))
 
 
 def _find(pattern: bytes, data: bytes, start: int = 0) -> re.Match[bytes]:
