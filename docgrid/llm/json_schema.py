@@ -5,15 +5,17 @@ value then walks the value and looks its rules up, so no row parses a schema and
 """
 
 from collections.abc import Callable
-from operator import ge, gt, le, lt
+from operator import ge, gt, le, lt, ne
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docgrid.llm.columns import let, names_of_true
 
-_MEMBERS, _ITEMS = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, pointer: string>>"
+_MEMBERS, _ITEMS, _EXACT_NUMBER = "map<string, variant>", "array<variant>", "decimal(38, 18)"
+_NODES = "array<struct<path: string, value: variant, pointer: string, trial: bigint, applied: array<string>>>"
+_FAULTS = "array<struct<trial: bigint, text: string>>"
+_NO_TRIAL = 0
 
 # The keywords that bound a value or its size, by the type that they apply to, and the comparison that breaks each.
 _BOUNDS = {
@@ -23,6 +25,10 @@ _BOUNDS = {
     "object": {"minProperties": lt, "maxProperties": gt},
 }
 
+# The keywords that try a value against alternatives, and how the number that it meets compares with 1 to break each.
+_CHOICES = {"anyOf": lt, "oneOf": ne, "not": ge}
+_LISTS = ("allOf", "anyOf", "oneOf", "prefixItems")
+
 
 def _get(value: Column, path: str, kind: str = "variant") -> Column:
     return F.try_variant_get(value, path, kind)
@@ -37,13 +43,20 @@ def parse_json(text: Column) -> Column:
     return let(wrapped, lambda pair: F.when(_get(pair, "$[1]", "bigint") == F.xxhash64(text), _get(pair, "$[0]")))
 
 
-def _node(path: Column, value: Column, pointer: Column) -> Column:
-    """A part of a JSON value: where it lies, and the pointer of the subschema that goes with it."""
-    return F.struct(path.alias("path"), value.alias("value"), pointer.alias("pointer"))
+def _node(
+    path: Column, value: Column, pointer: Column, trial: Column | int = _NO_TRIAL, applied: Column | None = None
+) -> Column:
+    """A part of a JSON value: where it lies, and the pointer of the subschema that goes with it.
+
+    Inside an alternative, a fault only fails that `trial`. `applied` lists the branches opened for this part so far.
+    """
+    applied = (F.array() if applied is None else applied).cast("array<string>").alias("applied")
+    trial = F.lit(trial).cast("bigint").alias("trial")
+    return F.struct(path.alias("path"), value.alias("value"), pointer.alias("pointer"), trial, applied)
 
 
-def _walk(value: Column, children: Callable[[Column], Column]) -> Column:
-    """The node of the whole value and all that `children` leads to, level by level."""
+def _walk(value: Column, children: Callable[[Column], Column], steps_per_level: Column | int = 1) -> Column:
+    """The node of the whole value and all that `children` leads to, breadth first."""
 
     def descend(state: Column, _: Column) -> Column:
         deeper = F.flatten(F.transform(state["pending"], lambda node: children(node))).alias("pending")
@@ -51,9 +64,9 @@ def _walk(value: Column, children: Callable[[Column], Column]) -> Column:
         return F.when(F.size(state["pending"]) > 0, F.struct(deeper, seen)).otherwise(state)
 
     # A value cannot be nested deeper than it has brackets.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
+    steps = F.sequence(F.lit(1), (F.regexp_count(F.to_json(value), F.lit(r"[{\[]")) + 1) * steps_per_level)
     start = F.struct(F.array(_node(F.lit("$"), value, F.lit("#"))), F.array())
-    return F.aggregate(levels, start.cast(f"struct<pending: {_NODES}, seen: {_NODES}>"), descend)["seen"]
+    return F.aggregate(steps, start.cast(f"struct<pending: {_NODES}, seen: {_NODES}>"), descend)["seen"]
 
 
 def _below(pointer: Column, keyword: str, name: Column | None = None) -> Column:
@@ -62,19 +75,35 @@ def _below(pointer: Column, keyword: str, name: Column | None = None) -> Column:
     return F.concat_ws("/", pointer, F.lit(keyword), *escaped)
 
 
+def _numbered(node: Column, keyword: str) -> Column:
+    """The nodes of the subschemas in a keyword's list; null without one."""
+
+    def subschema(item: Column, index: Column) -> Column:
+        return _node(node["path"], item, _below(node["pointer"], keyword, index.cast("string")))
+
+    return F.transform(_get(node["value"], f"$.{keyword}", _ITEMS), subschema)
+
+
+def _joined(*arrays: Column) -> Column:
+    """The elements of those arrays that are not null."""
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+
+
 def _subschemas(node: Column) -> Column:
     path, schema, pointer = node["path"], node["value"], node["pointer"]
 
     def named(keyword: str) -> Column:
         entries = F.map_entries(_get(schema, f"$['{keyword}']", _MEMBERS))
-        nodes = F.transform(entries, lambda entry: _node(path, entry["value"], _below(pointer, keyword, entry["key"])))
-        return F.coalesce(nodes, F.array())
+        return F.transform(entries, lambda entry: _node(path, entry["value"], _below(pointer, keyword, entry["key"])))
 
     def single(keyword: str) -> Column:
         return F.array(_node(path, _get(schema, f"$.{keyword}"), _below(pointer, keyword)))
 
-    listed = map(named, ("properties", "$defs", "definitions"))
-    found = F.concat(*listed, single("additionalProperties"), single("items"))
+    found = _joined(
+        *map(named, ("properties", "$defs", "definitions")),
+        *map(single, ("additionalProperties", "items", "not")),
+        *(_numbered(node, keyword) for keyword in _LISTS),
+    )
     return F.filter(found, lambda child: child["value"].isNotNull())
 
 
@@ -88,13 +117,19 @@ def _rules(node: Column) -> Column:
         "types": F.coalesce(_get(schema, "$.type", "array<string>"), F.array(_get(schema, "$.type", "string"))),
         "enum": F.transform(_get(schema, "$.enum", _ITEMS), lambda choice: F.to_json(choice)),
         "const": F.to_json(_get(schema, "$.const")),
+        "pattern": _get(schema, "$.pattern", "string"),
+        "multipleOf": _get(schema, "$.multipleOf", _EXACT_NUMBER),
         "uniqueItems": _get(schema, "$.uniqueItems", "boolean").eqNullSafe(True),
+        "not": F.when(_get(schema, "$.not").isNotNull(), F.array(_below(pointer, "not"))),
         "required": _get(schema, "$.required", "array<string>"),
         "properties": F.transform_values(properties, lambda name, _: _below(pointer, "properties", name)),
     }
     for keyword in ("additionalProperties", "items"):
         rules[keyword] = F.when(_get(schema, f"$.{keyword}").isNotNull(), _below(pointer, keyword))
     rules |= {keyword: _get(schema, f"$.{keyword}", "double") for bounds in _BOUNDS.values() for keyword in bounds}
+    rules |= {keyword: _numbered(node, keyword)["pointer"] for keyword in _LISTS}
+    branches = _joined(*(rules[keyword] for keyword in ("allOf", *_CHOICES)))
+    rules["branches"] = let(branches, lambda pointers: F.when(F.size(pointers) > 0, pointers))
     return F.struct(*(rule.alias(name) for name, rule in rules.items()))
 
 
@@ -121,13 +156,30 @@ def _kind(json: Column) -> Column:
     return kinds[F.position(F.left(json, F.lit(1)), F.lit('{["tfn'))]
 
 
-def _own_violations(node: Column) -> Column:
-    """What is wrong with one value, its members and items aside."""
-    path, value, json, rules = (node[name] for name in ("path", "value", "json", "rules"))
+def _has_match(text: Column, pattern: Column) -> Column:
+    """Like `rlike`, but false where that would fail the job: if the pattern is malformed or overflows the stack."""
+    replace_first = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
+    return F.coalesce(F.try_reflect(*replace_first, text, pattern, F.lit("$0!")) != text, F.lit(False))
+
+
+def _faults(node: Column, endings: Column) -> Column:
+    """(trial, text) for each way to continue the node's path."""
+    trial = node["trial"].alias("trial")
+    return F.transform(endings, lambda ending: F.struct(trial, F.concat(node["path"], ending).alias("text")))
+
+
+def _broken(checks: dict[str, Column]) -> Column:
+    return names_of_true(**{f": {keyword}": breaks for keyword, breaks in checks.items()})
+
+
+def _own_faults(node: Column) -> Column:
+    """What is wrong with one value, its members, items and branches aside."""
+    value, json, rules = (node[name] for name in ("value", "json", "rules"))
     kind, members, items = _kind(json), _get(value, "$", _MEMBERS), _get(value, "$", _ITEMS)
+    text, remainder = _get(value, "$", "string"), F.try_mod(_get(value, "$", _EXACT_NUMBER), rules["multipleOf"])
     sizes = {
         "number": _get(value, "$", "double"),
-        "string": F.length(_get(value, "$", "string")),
+        "string": F.length(text),
         "array": F.size(items),
         "object": F.size(members),
     }
@@ -139,40 +191,70 @@ def _own_violations(node: Column) -> Column:
         "type": ~F.array_contains(rules["types"], kind) & ~fits_as_integer,
         "enum": ~F.array_contains(rules["enum"], json),
         "const": rules["const"] != json,
+        "pattern": rules["pattern"].isNotNull() & (kind == "string") & ~_has_match(text, rules["pattern"]),
+        "multipleOf": rules["multipleOf"].isNotNull() & (kind == "number") & (remainder != 0),
         "uniqueItems": rules["uniqueItems"] & (n_distinct < sizes["array"]),
     }
     for bounded, bounds in _BOUNDS.items():
         for keyword, breaks in bounds.items():
             checks[keyword] = rules[keyword].isNotNull() & (kind == bounded) & breaks(sizes[bounded], rules[keyword])
-    failed = F.transform(names_of_true(**checks), lambda check: F.concat(path, F.lit(": "), check))
     absent = F.array_except(F.array_compact(rules["required"]), F.map_keys(members))
-    required = F.transform(absent, lambda name: F.concat(path, F.lit("."), name, F.lit(": required")))
-    return F.concat(failed, F.coalesce(required, F.array()))
+    required = F.transform(absent, lambda name: F.concat(F.lit("."), name, F.lit(": required")))
+    return _faults(node, _joined(_broken(checks), required))
+
+
+def _trial(node: Column, pointer: Column) -> Column:
+    """What identifies the test of a value against one alternative. Nothing else bears on its outcome."""
+    return F.xxhash64(pointer, F.to_json(node["value"]))
+
+
+def _with_choice_faults(faults: Column, node: Column) -> Column:
+    """Add the choices that a value breaks to `faults`, which must hold all those found inside its alternatives."""
+
+    def n_met(alternatives: Column) -> Column:
+        trials = F.transform(alternatives, lambda pointer: _trial(node, pointer))
+        return F.array_size(F.filter(trials, lambda trial: ~F.array_contains(faults["trial"], trial)))
+
+    checks = {keyword: breaks(n_met(node["rules"][keyword]), 1) for keyword, breaks in _CHOICES.items()}
+    return F.concat(faults, _faults(node, _broken(checks)))
+
+
+def _branches(node: Column, rules: Column) -> Column:
+    """The same value under each subschema that its rules combine, but for those that lead back to themselves."""
+
+    def branch(pointer: Column) -> Column:
+        trial = F.when(F.array_contains(rules["allOf"], pointer), node["trial"]).otherwise(_trial(node, pointer))
+        return _node(node["path"], node["value"], pointer, trial, F.concat(node["applied"], rules["branches"]))
+
+    return F.transform(F.array_except(rules["branches"], node["applied"]), branch)
 
 
 def _parts(node: Column, rules: Column) -> Column:
     """The members or items of a value that its rules say something about."""
-    path, value = node["path"], node["value"]
+    path, value, trial = node["path"], node["value"], node["trial"]
 
     def member(entry: Column) -> Column:
         pointer = F.coalesce(F.try_element_at(rules["properties"], entry["key"]), rules["additionalProperties"])
-        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], pointer)
+        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], pointer, trial)
 
     def item(element: Column, index: Column) -> Column:
-        return _node(F.concat(path, F.lit("["), index.cast("string"), F.lit("]")), element, rules["items"])
+        pointer = F.coalesce(F.get(rules["prefixItems"], index), rules["items"])
+        return _node(F.concat(path, F.lit("["), index.cast("string"), F.lit("]")), element, pointer, trial)
 
     has_member_rules = rules["properties"].isNotNull() | rules["additionalProperties"].isNotNull()
+    has_item_rules = rules["prefixItems"].isNotNull() | rules["items"].isNotNull()
     members = F.when(has_member_rules, F.transform(F.map_entries(_get(value, "$", _MEMBERS)), member))
-    items = F.when(rules["items"].isNotNull(), F.transform(_get(value, "$", _ITEMS), item))
+    items = F.when(has_item_rules, F.transform(_get(value, "$", _ITEMS), item))
     return F.filter(F.coalesce(members, items, F.array()), lambda part: part["pointer"].isNotNull())
 
 
 def violations(value: Column, rules: Column) -> Column:
     """The ways in which a variant breaks its `schema_rules`, such as `$.days[2]: maximum`, by level, to any depth.
 
-    Checked are type, enum, const, required, properties, additionalProperties, items, uniqueItems, the bounds on
-    values and sizes, and `$ref` within the schema. A reference that leads nowhere is a violation of the values
-    that it applies to. Other keywords are ignored.
+    Checked are type, enum, const, pattern (in Java's syntax), multipleOf (to 20 digits and 18 decimals), required,
+    properties, additionalProperties, items, prefixItems, uniqueItems, the bounds on values and sizes, allOf, and
+    `$ref` within the schema. anyOf, oneOf and not come last, each as one violation. A reference that leads nowhere,
+    or a pattern that cannot be run, is a violation of the values that it applies to. Other keywords are ignored.
     """
 
     def own_rules(node: Column) -> Column:
@@ -181,5 +263,14 @@ def violations(value: Column, rules: Column) -> Column:
     def described(node: Column) -> Column:
         return node.withField("json", F.to_json(node["value"])).withField("rules", own_rules(node))
 
-    nodes = _walk(value, lambda node: let(own_rules(node), lambda own: _parts(node, own)))
-    return F.flatten(F.transform(F.transform(nodes, described), _own_violations))
+    def children(node: Column) -> Column:
+        return let(own_rules(node), lambda own: _joined(_parts(node, own), _branches(node, own)))
+
+    def all_faults(nodes: Column) -> Column:
+        innermost_first = F.reverse(F.filter(nodes, lambda node: node["rules"]["branches"].isNotNull()))
+        own = F.flatten(F.transform(nodes, _own_faults)).cast(_FAULTS)
+        return F.aggregate(innermost_first, own, _with_choice_faults)
+
+    n_branching = F.size(F.array_compact(F.map_values(rules)["branches"]))
+    faults = let(F.transform(_walk(value, children, n_branching + 1), described), all_faults)
+    return F.filter(faults, lambda fault: fault["trial"] == _NO_TRIAL)["text"]

@@ -184,6 +184,65 @@ def test_constants_open_bounds_and_unique_items_are_checked(spark):
     assert checked(spark, {"minProperties": 1, "maxProperties": 2, "properties": properties}, cases) == cases
 
 
+def test_alternatives_patterns_and_tuples_are_checked(spark):
+    properties = {
+        "note": {"anyOf": [{"type": "string", "pattern": "^[a-z]+$"}, {"type": "null"}]},
+        "step": {"oneOf": [{"multipleOf": 0.2}, {"multipleOf": 0.3}]},
+        "name": {"allOf": [{"minLength": 2}, {"not": {"const": "root"}}]},
+        "point": {"prefixItems": [{"type": "number"}, {"type": "string"}], "items": False},
+        "loop": {"allOf": [{"$ref": "#/properties/loop"}, {"$ref": "#/properties/loop"}, {"type": "null"}]},
+        "malformed": {"pattern": "("},
+        "deep": {"pattern": "^(a|bc)*$"},
+    }
+    cases = {
+        '{"note": "abc", "step": 0.9, "name": "ab", "point": [1, "x"], "loop": null, "deep": "abc"}': [],
+        '{"note": null, "malformed": 1}': [],
+        '{"note": "aB"}': ["$.note: anyOf"],
+        '{"step": 0.6}': ["$.step: oneOf"],
+        '{"step": 0.7, "name": "a"}': ["$.name: minLength", "$.step: oneOf"],
+        '{"name": "root", "loop": 1}': ["$.loop: type", "$.name: not"],
+        '{"point": ["x", "y", 3]}': ["$.point[0]: type", "$.point[2]: unexpected"],
+        '{"malformed": "("}': ["$.malformed: pattern"],
+        json.dumps({"deep": "abc" * 300_000 + "!"}): ["$.deep: pattern"],
+    }
+    assert checked(spark, {"properties": properties}, cases) == cases
+
+
+def test_nested_alternatives_agree_with_a_recursive_check(spark):
+    rng, kinds = Random(1), {"object": dict, "array": list, "integer": int, "null": type(None)}
+
+    def value(depth: int):
+        parts = [value(depth - 1) for _ in range(rng.randrange(3) if depth else 0)]
+        return rng.choice([None, 0, 1, parts, parts, dict(zip("ab", parts)), dict(zip("ba", parts))])
+
+    def schema(depth: int) -> dict:
+        if not depth:
+            return rng.choice([{"type": rng.choice(list(kinds))}, {"const": rng.randrange(2)}])
+        lists = {name: [schema(rng.randrange(depth)) for _ in range(2)] for name in ("allOf", "anyOf", "oneOf")}
+        singles = {name: schema(depth - 1) for name in ("not", "items", "additionalProperties")}
+        return dict(rng.sample(list((lists | singles).items()), rng.randint(1, 2)))
+
+    def meets(item, rules: dict) -> bool:
+        checks = {
+            "type": lambda kind: isinstance(item, kinds[kind]),
+            "const": lambda constant: item == constant,
+            "allOf": lambda branches: all(meets(item, branch) for branch in branches),
+            "anyOf": lambda branches: any(meets(item, branch) for branch in branches),
+            "oneOf": lambda branches: sum(meets(item, branch) for branch in branches) == 1,
+            "not": lambda branch: not meets(item, branch),
+            "items": lambda each: not isinstance(item, list) or all(meets(part, each) for part in item),
+            "additionalProperties": lambda each: not isinstance(item, dict) or meets([*item.values()], {"items": each}),
+        }
+        return all(checks[keyword](rule) for keyword, rule in rules.items())
+
+    cases = [(value(3), schema(4)) for _ in range(500)]
+    rows = frame(spark, [(i, *map(json.dumps, case)) for i, case in enumerate(cases)], "i int, v string, s string")
+    rows = rows.withColumn("rules", schema_rules(parse_json(F.col("s"))))
+    expected = [(i, meets(*case)) for i, case in enumerate(cases)]
+    assert 100 < sum(is_met for _, is_met in expected) < 400
+    assert_same(rows.select("i", F.size(violations(parse_json(F.col("v")), F.col("rules"))) == 0), expected)
+
+
 def test_only_one_whole_value_is_json(spark):
     texts = [None, "", "1, 2", "1] x", '{"a": 1, "a": 2}', "{'a': 1}", "[1"]
     rows = frame(spark, [(text,) for text in texts], "text string")
