@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docgrid.llm.batches import map_texts, ranges, spaced_words, starts_of, to_bytes
+from docgrid.llm.batches import map_texts, ranges, runs, spaced_words, starts_of, to_bytes
 from docgrid.llm.buckets import TILE_SIZE, deal_into_tiles, with_components, with_smallest_id
 from docgrid.llm.columns import carry, restore
 from docgrid.storage import stage
@@ -30,6 +30,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 _HALF_BITS = 32
+_SIDES = ("residents", "visitors")
+# In a large corpus nearly every anchor has a few chance visitors, so small tiles are compared many at a time.
+_COMPARISONS_AT_ONCE = 1 << 14
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +89,31 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     )
 
 
-def _spanning_links(residents: np.ndarray, visitors: np.ndarray, max_distance: int) -> np.ndarray:
-    """Compare one tile and return, in two rows, just enough links to connect what its near pairs connect."""
-    left, right = np.nonzero(np.bitwise_count((residents[:, None] ^ visitors).view(np.uint64)) <= max_distance)
-    nodes, ends = np.unique(np.append(residents[left], visitors[right]), return_inverse=True)
+def _side_lengths(tiles: pa.RecordBatch) -> list[np.ndarray]:
+    """How many residents, and how many visitors, each tile has."""
+    return [tiles[side].value_lengths().to_numpy().astype(np.int64) for side in _SIDES]
+
+
+def _near_pairs(tiles: pa.RecordBatch, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The residents, and beside each a visitor of its tile that is near it."""
+    residents, visitors = (tiles[side].flatten().to_numpy() for side in _SIDES)
+
+    def near(differences: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.bitwise_count(differences.view(np.uint64)) <= max_distance)
+
+    if len(tiles) == 1:
+        left, right = np.divmod(near(residents[:, None] ^ visitors), len(visitors))
+        return residents[left], visitors[right]
+    n_residents, n_visitors = _side_lengths(tiles)
+    first_met, n_met = np.repeat(starts_of(n_visitors), n_residents), np.repeat(n_visitors, n_residents)
+    left, right = np.repeat(residents, n_met), visitors[ranges(first_met, n_met)]
+    found = near(left ^ right)
+    return left[found], right[found]
+
+
+def _spanning_links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In two rows, just enough links to connect what these pairs connect."""
+    nodes, ends = np.unique(np.stack([left, right])[:, left != right], return_inverse=True)
     roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -108,9 +132,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = ([side.values.to_numpy() for side in tile] for tile in zip(batch["residents"], batch["visitors"]))
-            links = np.hstack([_spanning_links(*tile, max_distance) for tile in sides])
-            yield pa.record_batch({"a": links[0], "b": links[1]})
+            for part in runs(np.multiply(*_side_lengths(batch)), _COMPARISONS_AT_ONCE):
+                links = _spanning_links(*_near_pairs(batch[part], max_distance))
+                yield pa.record_batch({"a": links[0], "b": links[1]})
 
     # The fingerprints are few bytes but about to multiply, so their partitions must not be merged by size.
     n_tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -123,7 +147,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
             F.expr("collect_list(node) FILTER (WHERE on_right) AS visitors"),
         )
     )
-    return tiles.select("residents", "visitors").mapInArrow(compare, "a bigint, b bigint")
+    return tiles.select(*_SIDES).mapInArrow(compare, "a bigint, b bigint")
 
 
 def _linked(docs: DataFrame, name: Column, shingle_words: int, max_distance: int) -> DataFrame:

@@ -56,8 +56,9 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark, rows):
     assert all(row[0] == firsts[row] for row in survivors)
 
 
-@pytest.mark.parametrize("max_distance", [0, 3, 4])
-def test_anchors_lose_no_link_even_where_they_are_crowded(spark, max_distance):
+@pytest.mark.parametrize("max_distance, at_once", [(0, 10_000), (3, 10_000), (4, 10_000), (3, 1)])
+def test_anchors_lose_no_link_even_where_they_are_crowded(spark, monkeypatch, max_distance, at_once):
+    monkeypatch.setattr(simhash, "_COMPARISONS_AT_ONCE", at_once)
     rng, values = Random(2), [0, 2**64 - 1]
     for _ in range(300):
         values.append(rng.choice(values) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))))
