@@ -1,10 +1,7 @@
 """Join strategies. A side is marked for broadcast only after its size has been checked."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from heapq import nlargest
-from itertools import pairwise
-from operator import or_
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +11,8 @@ from docgrid.storage import stage
 
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_LOOKUP_ROWS = 10_000
-MAX_LISTED_KEYS = 200
-MAX_KEY_RANGES = 16
+MAX_LISTED_KEYS = 10_000
+MAX_LISTED_TEXTS = 200
 # A Bloom filter has at most this many rows of two numbers, however many keys it holds.
 BLOOM_WORDS = 1 << 20
 
@@ -60,12 +57,17 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
     return rows.join(aggregate.hint("rebalance"), list(keys), how)
 
 
-def _in_ranges(key: Column, values: list) -> Column:
-    """A test for a few ranges that hold all the sorted values. Whole numbers are split at their widest gaps."""
-    gaps = range(1, len(values)) if isinstance(values[0], int) else ()
-    cuts = sorted(nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda place: values[place] - values[place - 1]))
-    stretches = pairwise([0, *cuts, len(values)])
-    return reduce(or_, (key.between(values[first], values[end - 1]) for first, end in stretches))
+def _is_one_of(column: str, values: list) -> Column | None:
+    """A test that lists the values, or None if they are too many for that.
+
+    Parquet checks such a list against the dictionary of each row group, so even scattered keys skip most of a table.
+    """
+    if len(values) > MAX_LISTED_KEYS:
+        return None
+    if values and type(values[0]) is int:
+        # As one text, since `isin` takes a round trip into the JVM for every value.
+        return F.expr(f"{column} in ({', '.join(f'{value}L' for value in values)})")
+    return F.col(column).isin(values) if len(values) <= MAX_LISTED_TEXTS else None
 
 
 class KeySet:
@@ -83,12 +85,13 @@ class KeySet:
         else:
             self.keys = rows.sparkSession.createDataFrame(few, keys.schema)
             self.size, n_bytes, values = few.num_rows, few.nbytes, sorted(few[column].to_pylist())
-            self._is_listed = self.size <= MAX_LISTED_KEYS
-            self._scan_filter = F.col(column).isin(values) if self._is_listed else _in_ranges(F.col(column), values)
+            listed = _is_one_of(column, values)
+            self._is_listed = listed is not None
+            self._scan_filter = listed if self._is_listed else F.col(column).between(values[0], values[-1])
         self.is_small = self._is_listed or n_bytes <= MAX_BROADCAST_BYTES
 
     def prune(self, rows: DataFrame) -> DataFrame:
-        """Filter by the keys or ranges of them, so that the scan skips the files and row groups that hold none."""
+        """Filter by the keys or their range, so that the scan skips the files and row groups that hold none."""
         return rows.where(self._scan_filter)
 
     def narrow(self, rows: DataFrame) -> DataFrame:

@@ -85,11 +85,20 @@ def test_many_areas_are_tested_as_one_box_with_the_same_result(spark, awkward_da
 
 def test_keys_too_many_to_broadcast_still_narrow_a_table(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 200)
     narrowed = joins.KeySet(spark.range(0, 100_000, 50), "id").narrow(spark.range(100_000))
     assert narrowed.where("id % 50 = 0").count() == 2000 and narrowed.count() < 2100
     assert "hashpartitioning" not in final_plan(narrowed)
 
 
+def test_a_batch_of_scattered_keys_reads_only_the_files_that_hold_them(spark):
+    cells = stage(spark.range(200_000, numPartitions=10).selectExpr("xxhash64(id div 20) as doc_id"))
+    narrowed = joins.KeySet(spark.range(1000).selectExpr("xxhash64(id) as doc_id"), "doc_id").narrow(cells)
+    assert len(narrowed.collect()) == 20_000
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 20_000
+
+
 def test_a_crowded_page_has_the_figures_that_one_flood_finds(monkeypatch):
     monkeypatch.setattr(lattice, "SEGMENTS_PER_CELL", 20)
     rng = np.random.default_rng(1)
@@ -107,6 +116,7 @@ def test_statuses_are_found_without_building_the_grids(spark, small_data):
 )
 def test_a_key_set_chooses_its_join_by_its_size(spark, medium_data, monkeypatch, n_keys, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 200)
     objects = Inputs(spark, medium_data)["bucket_objects"]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         narrowed = joins.KeySet(objects.limit(n_keys), "doc_id").restrict(objects)
