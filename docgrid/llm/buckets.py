@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docgrid.operators.components import connected_components
-from docgrid.operators.joins import broadcast_if_small, join_aggregate
+from docgrid.operators.joins import fits_broadcast, join_aggregate
 from docgrid.storage import stage
 
 TILE_SIZE = 1024
 
 
+def _with_grids(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    """Join entries to their buckets' grids. They are about to multiply, so a bucket must not be left in one task."""
+    if fits_broadcast(grids):
+        return entries.join(F.broadcast(grids), "bucket")
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.join(grids, "bucket").repartition(n_tasks, "node")
+
+
 def deal_into_tiles(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Copy entries (bucket, node, is_probe) into tiles, adding `tile`, `on_left` and `on_right`.
 
@@ -28,7 +36,7 @@ def deal_into_tiles(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     down = F.sequence(column, height * width - 1, width)
     along = F.sequence(row * width, (row + 1) * width - 1)
     return (
-        entries.join(broadcast_if_small(stage(grids)), "bucket")
+        _with_grids(entries, stage(grids))
         .withColumn("tile", F.explode(F.when(F.col("is_probe"), F.array_union(down, along)).otherwise(down)))
         .withColumn("on_left", F.col("is_probe") & (F.floor(tile / width) == row))
         .withColumn("on_right", tile % width == column)

@@ -7,8 +7,9 @@ import xxhash
 from docgrid.llm import simhash
 from docgrid.llm.buckets import deal_into_tiles
 from docgrid.llm.queries import near_duplicate_components
+from docgrid.operators import joins
 from tests.llm.corpus import documents, edited, frame, odd_rows, prose, smallest_reachable, with_clashing_columns, words
-from tests.support import assert_same, read_rows, settings
+from tests.support import assert_same, largest_share, read_rows, settings
 
 
 def fingerprint(text: str | None) -> int:
@@ -80,6 +81,17 @@ def test_a_crowded_bucket_becomes_small_tiles_in_which_each_pair_meets_once(spar
     assert max(map(len, tiles.values())) < 80
 
 
+def test_a_crowded_bucket_is_compared_by_many_tasks_when_nothing_can_be_broadcast(spark, monkeypatch):
+    entries = spark.range(300).selectExpr("id div 299 as bucket", "id as node", "id % 2 = 0 as is_probe")
+    expected = deal_into_tiles(entries, tile_size=20).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, as_if_large):
+        tiles = deal_into_tiles(entries, tile_size=20)
+        assert largest_share(tiles) < 0.5 and largest_share(tiles.groupBy("bucket", "tile").count()) < 0.5
+        assert_same(tiles, expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.simhash_components(documents(spark, [])).isEmpty()
 
