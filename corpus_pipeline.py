@@ -32,8 +32,7 @@ def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, and all those of a source whose documents mostly do."""
     limit_batches(spark)
-    judged = quality.judge_documents(quality.measure_documents(_working_copy(docs, "source", "text")))
-    return restore(judged.where("kept"))
+    return restore(quality.drop_rejected(quality.measure_documents(_working_copy(docs, "source", "text"))))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -128,6 +128,13 @@ def host_verdicts(hosts: DataFrame, max_rate: float) -> DataFrame:
     return rated.withColumn("host_blocked", (rate > max_rate) & (rate - 2 * deviation > mean))
 
 
+def _judge_hosts(docs: DataFrame, max_rate: float) -> DataFrame:
+    """(host, host_rate, host_blocked) from rows (host, failed_rules)."""
+    tally = F.count("*").alias("n_docs"), F.count_if(F.size("failed_rules") > 0).alias("n_failed")
+    hosts = stage(docs.dropna(subset="host").groupBy("host").agg(*tally))
+    return host_verdicts(hosts, max_rate).select("host", "host_rate", "host_blocked")
+
+
 def judge_documents(measured: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """Add `failed_rules`, `host_rate`, `host_blocked` and `kept` to the result of `measure_documents`.
 
@@ -136,9 +143,18 @@ def judge_documents(measured: DataFrame, host: str = "source", limits: Limits =
     through unless a result has their name. `measured` is read twice.
     """
     docs, failed = carry(measured, host=F.col(host), failed_rules=limits.failed_rules()), F.size("failed_rules") > 0
-    tally = F.count("*").alias("n_docs"), F.count_if(failed).alias("n_failed")
-    hosts = stage(docs.dropna(subset="host").groupBy("host").agg(*tally))
-    verdicts = host_verdicts(hosts, limits.max_host_rate).select("host", "host_rate", "host_blocked")
+    verdicts = _judge_hosts(docs, limits.max_host_rate)
     judged = docs.join(broadcast_if_small(verdicts), "host", "left").fillna({"host_blocked": False})
     judged = judged.withColumn("kept", ~failed & ~F.col("host_blocked"))
     return restore(judged, "failed_rules", "host_rate", "host_blocked", "kept")
+
+
+def drop_rejected(measured: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+    """The rows that `judge_documents` keeps, unchanged.
+
+    Only the blocked hosts are joined back. So no text is shuffled as long as those can be broadcast,
+    however many hosts there are in all.
+    """
+    docs = carry(measured, host=F.col(host), failed_rules=limits.failed_rules())
+    blocked = _judge_hosts(docs, limits.max_host_rate).where("host_blocked").select("host")
+    return restore(docs.where(F.size("failed_rules") == 0).join(broadcast_if_small(blocked), "host", "left_anti"))

@@ -6,8 +6,9 @@ import pytest
 
 from docgrid.llm import quality
 from docgrid.llm.queries import quality_verdicts
+from docgrid.operators import joins
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashing_columns, words
-from tests.support import assert_same, read_rows
+from tests.support import assert_same, read_rows, settings
 
 
 def measures(text: str | None) -> tuple:
@@ -73,3 +74,16 @@ def test_the_job_keeps_good_documents_and_drops_junk(spark, medium_data):
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
     labelled = [(found[label["doc_id"]], label["quality"]) for label in read_rows(medium_data, "labels")]
     assert all(row.kept == (good and not row.base_failed) for row, good in labelled)
+
+
+def test_rejected_documents_go_without_a_shuffle_though_the_hosts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    good = prose(Random(1), 90)
+    rows = [(i, good, None, f"host{i % 20}" if i else None) for i in range(200)]
+    rows += [(200 + i, "buy" if i else good, None, "spam") for i in range(100)]
+    measured = quality.measure_documents(with_clashing_columns(documents(spark, [*rows, *odd_rows()])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = quality.drop_rejected(measured)
+        assert "hashpartitioning(host" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.columns == measured.columns and kept.where("source = 'spam'").isEmpty()
+    assert_same(kept.select("doc_id", "text"), quality.judge_documents(measured).where("kept").select("doc_id", "text"))
