@@ -1,9 +1,10 @@
 """Document fingerprints by spot signatures (Theobald, Siddharth and Paepcke, 2008), in Spark functions alone.
 
 A signature is a common word, the anchor, with the chain of content words that follows it. Anchors are
-dense in prose and rare in menus and advertisements, so the signatures describe a page's real text.
+dense in prose; stretches that lack them, such as lists, tables and other languages, get anchors chosen by hash.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -48,36 +49,50 @@ class Spots:
     distance: int = 1
 
 
+def _words(text: Column, skipped: Iterable[str] = ()) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: ~word.isin(sorted({"", *skipped})))
+
+
 def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted set of the whole text's signatures, as 64-bit hashes. Case and punctuation do not count.
 
-    The set is never empty. The start of the text counts as an anchor; in a text without anchors every
-    word does; and a text with no words to chain, the null and empty one included, is its own signature.
+    The start of the text counts as an anchor. Beyond the reach of an anchor's chain any word may be one: of the
+    signatures that would hold a word there, the least is kept (winnowing; Schleimer, Wilkerson and Aiken, 2003).
+    So at distance 1 every content word is part of a signature, and an edit changes only the signatures around it.
+    The set is never empty: a text with no words to chain, the null and empty one included, is its own signature.
     """
+    reach = spots.chain_length * spots.distance
 
     def chain(anchor: Column, content: Column, first: Column) -> Column:
-        steps = range(spots.distance - 1, spots.chain_length * spots.distance, spots.distance)
+        steps = range(spots.distance - 1, reach, spots.distance)
         return F.xxhash64(anchor, *(F.get(content, first + step) for step in steps))
 
-    def anchored(words: Column, content: Column) -> Column:
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*spots.anchors), place)))
-        chains = F.transform(places, lambda place, n_before: chain(words[place], content, place - n_before))
-        return F.array_append(chains, chain(F.lit(""), content, F.lit(0)))
+    def winnowed(content: Column, firsts: Column) -> Column:
+        def unreached(first: Column, end: Column) -> Column:
+            return F.when(first + reach < end, F.sequence(first + reach, end - 1))
 
-    def signatures(words: Column, content: Column) -> Column:
-        return (
-            F.when(F.size(content) < F.size(words), anchored(words, content))
-            .when(F.size(words) > 0, F.transform(words, lambda word, place: chain(word, words, place + 1)))
-            .otherwise(F.array(F.xxhash64(whole)))
-        )
+        def least(chains: Column, place: Column) -> Column:
+            return F.array_min(F.array(*(F.get(chains, place - back) for back in range(0, reach + 1, spots.distance))))
+
+        stretches = F.zip_with(F.array_prepend(firsts, 0), F.array_append(firsts, F.size(content)), unreached)
+        places = F.flatten(F.array_compact(stretches))
+        heads = F.slice(content, 1, F.greatest(F.size(content) - reach, F.lit(0)))
+        chains = F.transform(heads, lambda word, place: chain(word, content, place + 1))
+        return let(chains, lambda chains: F.transform(places, lambda place: least(chains, place)))
+
+    def signatures(words: Column, content: Column, places: Column) -> Column:
+        chains = F.transform(places, lambda place, n_before: chain(words[place], content, place - n_before))
+        firsts = F.transform(places, lambda place, n_before: place - n_before)
+        return F.concat(F.array(chain(F.lit(""), content, F.lit(0))), chains, winnowed(content, firsts))
 
     def from_words(words: Column) -> Column:
         content = F.filter(words, lambda word: ~word.isin(*spots.anchors))
-        return let(content, lambda content: signatures(words, content))
+        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*spots.anchors), place)))
+        chained = let(content, lambda content: let(places, lambda places: signatures(words, content, places)))
+        return F.when(F.size(words) > 0, chained).otherwise(F.array(F.xxhash64(whole)))
 
-    whole, skipped = F.coalesce(text, F.lit("")), sorted({"", *spots.stop_words} - {*spots.anchors})
-    words = F.filter(F.split(F.lower(whole), r"[^\p{L}\p{M}\p{N}]+"), lambda word: ~word.isin(skipped))
-    return F.sort_array(F.array_distinct(let(words, from_words)))
+    whole = F.coalesce(text, F.lit(""))
+    return F.sort_array(F.array_distinct(let(_words(whole, {*spots.stop_words} - {*spots.anchors}), from_words)))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from docgrid.llm.spotsigs import Spots, likeness, near_duplicate_classes, signature_classes, spot_signatures
@@ -11,6 +12,13 @@ from tests.llm import corpus
 from tests.support import assert_same
 
 
+def spark_hash(words: tuple) -> int:
+    value = 42
+    for word in words:
+        value = xxhash.xxh64_intdigest(word.encode(), value)
+    return value - (value >> 63 << 64)
+
+
 def signatures(text: str | None, spots: Spots = Spots()) -> set:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     words = [word for word in words if word in spots.anchors or word not in spots.stop_words]
@@ -19,10 +27,14 @@ def signatures(text: str | None, spots: Spots = Spots()) -> set:
         content = [word for word in words[first : first + 200] if word not in spots.anchors]
         return anchor, *content[spots.distance - 1 :: spots.distance][: spots.chain_length]
 
-    anchored = {chain(word, at + 1) for at, word in enumerate(words) if word in spots.anchors}
-    if anchored:
-        return anchored | {chain("", 0)}
-    return {chain(word, at + 1) for at, word in enumerate(words)} or {text or ""}
+    found = {chain("", 0), *(chain(word, at + 1) for at, word in enumerate(words) if word in spots.anchors)}
+    places = [at for at, word in enumerate(words) if word not in spots.anchors]
+    chains, reach = [chain(words[at], at + 1) for at in places], spots.chain_length * spots.distance
+    for n, at in enumerate(places):
+        if n >= reach and places[n - reach] == at - reach:
+            holding = [held for held in chains[n - reach : n + 1 : spots.distance] if len(held) > spots.chain_length]
+            found.add(min(holding, key=spark_hash))
+    return found if words else {text or ""}
 
 
 def jaccard(a: set, b: set) -> Fraction:
@@ -56,6 +68,23 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, rows, spots):
     assert not corpus.runs_python(found)
 
 
+def likenesses(spark, pairs: list[tuple]) -> list[float]:
+    left, right = (spot_signatures(F.col(name)) for name in "ab")
+    return [row[0] for row in corpus.frame(spark, pairs, "a string, b string").select(likeness(left, right)).collect()]
+
+
+def test_a_stray_article_changes_only_the_signatures_around_it(spark):
+    items = [f"item{number}" for number in range(500)]
+    pairs = [(" ".join(items), " ".join([*items[:at], "the", *items[at:]])) for at in (0, 3, 251, 500)]
+    assert min(likenesses(spark, pairs)) > 0.95
+
+
+def test_every_content_word_reaches_the_fingerprint(spark):
+    words = [word for length in (*range(14), 60) for word in ("the", *(f"w{length}x{n}" for n in range(length)))]
+    changed = [[*words[:at], "other", *words[at + 1 :]] for at in range(len(words))]
+    assert max(likenesses(spark, [(" ".join(words), " ".join(other)) for other in changed])) < 1
+
+
 def test_classes_equal_those_of_all_pairs(spark, rows):
     found = near_duplicate_classes(corpus.with_clashing_columns(corpus.documents(spark, rows)))
     ids, sets = [row[0] for row in rows], [signatures(row[1]) for row in rows]
