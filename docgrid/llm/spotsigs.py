@@ -2,6 +2,7 @@
 
 A signature is a common word, the anchor, with the chain of content words that follows it. Anchors are
 dense in prose; stretches that lack them, such as lists, tables and other languages, get anchors chosen by hash.
+The likeness of two fingerprints only estimates that of their texts, so near duplicates are decided on all shingles.
 """
 
 from collections.abc import Iterable
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from docgrid.llm.buckets import TILE_SIZE, deal_into_tiles, with_components, with_smallest_id
 from docgrid.llm.columns import let, stage_with_keys
-from docgrid.operators.joins import broadcast_if_small, join_aggregate
-from docgrid.storage import stage
+from docgrid.operators.joins import KeySet, broadcast_if_small, join_aggregate
+from docgrid.storage import scratch_folder, stage, temporary_scratch
 
 MIN_SIMILARITY = 0.8
+SHINGLE_WORDS = 5
 
 # The articles of English, German, French and Spanish, a line each.
 ARTICLES = """
@@ -95,18 +97,41 @@ def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     return F.sort_array(F.array_distinct(let(_words(whole, {*spots.stop_words} - {*spots.anchors}), from_words)))
 
 
+def shingles(text: Column) -> Column:
+    """The sorted set of all runs of five words in the text, as 64-bit hashes. Case and punctuation do not count.
+
+    The set is never empty: fewer words form one shingle, and a text without words is its own.
+    """
+
+    def from_words(words: Column) -> Column:
+        def run(word: Column, place: Column) -> Column:
+            return F.xxhash64(word, *(F.get(words, place + step) for step in range(1, SHINGLE_WORDS)))
+
+        heads = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(heads, run)).otherwise(F.array(F.xxhash64(whole)))
+
+    whole = F.coalesce(text, F.lit(""))
+    return F.sort_array(F.array_distinct(let(_words(whole), from_words)))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of two signature sets."""
     return let(F.size(F.array_intersect(left, right)), lambda common: common / (F.size(left) + F.size(right) - common))
 
 
+def _as_threshold(min_similarity: float) -> Fraction:
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    return Fraction(min_similarity).limit_denominator()
+
+
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     """Whether part / whole >= threshold, without rounding."""
     return part.cast("long") * threshold.denominator >= whole.cast("long") * threshold.numerator
 
 
-def _matchable(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows that share enough signatures with the rest of the corpus to possibly match one row of it."""
+def _sharing(rows: DataFrame, share: Fraction) -> DataFrame:
+    """The keys of the rows (row_key, signatures, size) that have `share * size` signatures or more in other rows."""
     unshared = (
         rows.select("row_key", F.explode("signatures").alias("signature"))
         .groupBy("signature")
@@ -115,9 +140,14 @@ def _matchable(rows: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("row_key")
         .agg(F.count("*").alias("n_unshared"))
     )
-    sizes = rows.select("row_key", F.size("signatures").alias("size")).join(unshared, "row_key", "left")
-    hopeful = sizes.where(_reaches(F.expr("size - coalesce(n_unshared, 0)"), F.col("size"), threshold))
-    return rows.join(broadcast_if_small(stage(hopeful.select("row_key"))), "row_key")
+    sizes = rows.select("row_key", "size", F.size("signatures").alias("n_listed")).join(unshared, "row_key", "left")
+    return sizes.where(_reaches(F.expr("n_listed - coalesce(n_unshared, 0)"), F.col("size"), share)).select("row_key")
+
+
+def _matchable(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows that share enough signatures with the rest of the corpus to possibly match one row of it."""
+    hopeful = _sharing(rows.withColumn("size", F.size("signatures")), threshold)
+    return rows.join(broadcast_if_small(stage(hopeful)), "row_key")
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -200,9 +230,7 @@ def signature_classes(sets: DataFrame, min_similarity: float = MIN_SIMILARITY, t
     equal sets count once, a first pass ties most near copies to a pivot, and the second compares only
     sets that are not connected yet.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    threshold = Fraction(min_similarity).limit_denominator()
+    threshold = _as_threshold(min_similarity)
     rows = stage_with_keys(sets.select("doc_id", "signatures"))
     matchable = _matchable(rows, threshold)
     distinct = stage(matchable.groupBy("signatures").agg(F.min("row_key").alias("node")))
@@ -216,13 +244,44 @@ def signature_classes(sets: DataFrame, min_similarity: float = MIN_SIMILARITY, t
     return with_smallest_id(with_components(members, last_links), "class_id").select("doc_id", "class_id")
 
 
-def near_duplicate_classes(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, spots: Spots = Spots()
-) -> DataFrame:
-    """`signature_classes` of the rows of `docs` (doc_id, text); other columns are ignored.
+def _screened(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """(doc_id, digest, may_match) for every row; `may_match` marks one row of each text that may be near another.
 
-    Null and empty texts form one class. A repeated row gives a repeated result. A null doc_id passes links
-    on but never names a class.
+    Only the least `1 - threshold + margin` of each text's shingles are compared, which loses no link: of two sets
+    that reach the threshold, each has at most `1 - threshold` of its shingles to itself, so both of these prefixes
+    hold the least shingles that the sets share, at least `margin` times the larger size in number.
+    """
+    spark, margin = texts.sparkSession, threshold / 16
+
+    def prefix(whole: Column) -> Column:
+        length = (F.size(whole) * float(1 - threshold + margin)).cast("int") + 1
+        return F.struct(F.size(whole).alias("size"), F.slice(whole, 1, length).alias("signatures"))
+
+    prefixes = texts.select("doc_id", "digest", F.inline(F.array(let(shingles(F.col("text")), prefix))))
+    folder = scratch_folder(spark, "screened")
+    with temporary_scratch(spark):
+        rows = stage_with_keys(prefixes)
+        members, firsts = rows.drop("size", "signatures"), rows.groupBy("digest").agg(F.min("row_key").alias("row_key"))
+        repeats = stage(rows.select("row_key").join(firsts, "row_key", "left_anti"))
+        hopeful = _sharing(rows.join(broadcast_if_small(repeats), "row_key", "left_anti"), margin)
+        screened = members.join(hopeful.withColumn("may_match", F.lit(True)), "row_key", "left").drop("row_key")
+        screened.write.parquet(folder)
+    return spark.read.schema(screened.schema).parquet(folder)
+
+
+def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(doc_id, class_id) for the rows of `docs` (doc_id, text), which are read twice; other columns are ignored.
+
+    The result is `signature_classes` of all texts' `shingles`, but only distinct texts that may have a near
+    duplicate enter that search. Null and empty texts form one class. A repeated row gives a repeated result.
+    A null doc_id passes links on but never names a class.
     """
-    sets = docs.select("doc_id", spot_signatures(F.col("text"), spots).alias("signatures"))
-    return signature_classes(sets, min_similarity)
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("digest"))
+    rows = _screened(texts, _as_threshold(min_similarity))
+    hopeful = KeySet(rows.where("may_match"), "digest").narrow(texts).dropDuplicates(["digest"])
+    sets = hopeful.select(F.col("digest").alias("doc_id"), shingles(F.col("text")).alias("signatures"))
+    classes = stage(signature_classes(sets, min_similarity).toDF("digest", "component"))
+    members = join_aggregate(rows, classes, ["digest"], "left")
+    members = members.select("doc_id", F.coalesce("component", "digest").alias("component"))
+    return with_smallest_id(members, "class_id").select("doc_id", "class_id")

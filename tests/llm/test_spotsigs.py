@@ -37,6 +37,11 @@ def signatures(text: str | None, spots: Spots = Spots()) -> set:
     return found if words else {text or ""}
 
 
+def shingles(text: str | None) -> set:
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)} or {tuple(words) or text or ""}
+
+
 def jaccard(a: set, b: set) -> Fraction:
     return Fraction(len(a & b), len(a | b))
 
@@ -87,12 +92,28 @@ def test_every_content_word_reaches_the_fingerprint(spark):
 
 def test_classes_equal_those_of_all_pairs(spark, rows):
     found = near_duplicate_classes(corpus.with_clashing_columns(corpus.documents(spark, rows)))
-    ids, sets = [row[0] for row in rows], [signatures(row[1]) for row in rows]
+    ids, sets = [row[0] for row in rows], [shingles(row[1]) for row in rows]
     expected = corpus.smallest_reachable(ids, sets, lambda a, b: jaccard(a, b) >= Fraction(4, 5))
     assert 20 < len(set(expected)) < 110
     assert_same(found, list(zip(ids, expected)))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_planted_copies_link_exactly_when_their_shingles_reach_the_threshold(spark, threshold):
+    # Made up for the test: texts with a copy each that is edited, has other articles or is cut off near the threshold.
+    rng, rows, expected = Random(3), [], []
+    for first in range(0, 600, 2):
+        n_words = rng.randint(8, 250)
+        text, n_kept = corpus.prose(rng, n_words), int((n_words - 4) * threshold) + rng.randint(4, 5)
+        cut = " ".join(text.split()[:n_kept])
+        copy = rng.choice([corpus.edited(rng, text, n_words // 50 + 1), text.replace("the ", "a ", 3), cut])
+        is_near = jaccard(shingles(text), shingles(copy)) >= threshold
+        rows += [(first, text), (first + 1, copy)]
+        expected += [(first, first), (first + 1, first if is_near else first + 1)]
+    assert 320 < len({class_id for _, class_id in expected}) < 500
+    assert_same(near_duplicate_classes(corpus.documents(spark, rows), float(threshold)), expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_pruning_loses_no_link_at_the_threshold_or_across_length_partitions(spark, threshold):
     rng, sets = Random(2), []
