@@ -12,7 +12,7 @@ from docgrid.functions.names import clean_name
 from docgrid.functions.times import midnight
 from docgrid.operators.blocks import page_block
 from docgrid.operators.grid import named_cells
-from docgrid.operators.joins import join_summaries
+from docgrid.operators.joins import join_summaries, task_count
 from docgrid.operators.rules import REGIONS
 
 _BLOCK = ["doc_id", "region", "block"]
@@ -134,7 +134,10 @@ def content_tables(tables: DataFrame) -> DataFrame:
 
 
 def target_cells(tables: DataFrame, run_date: date) -> DataFrame:
-    """The cells that go to the target tables: those of each main and small row, and the header's with each."""
+    """The cells that go to the target tables: those of each main and small row, and the header's with each.
+
+    Every task writes a file to every target, so the tasks follow the tables' size, not the session's partitions.
+    """
     keys = ("doc_id", "region", "target_table")
     return (
         content_tables(tables)
@@ -142,6 +145,7 @@ def target_cells(tables: DataFrame, run_date: date) -> DataFrame:
         .selectExpr(*keys, "rows_before + row_idx as row_no", "cells", "inline_outer(fields)")
         .withColumns({"value": F.expr("coalesce(value, cells[col_idx])"), "insertion_date": midnight(run_date)})
         .select("doc_id", "region", "row_no", "origin", "col_idx", "target_table", "name", "value", "insertion_date")
+        .coalesce(task_count(tables))
     )
 
 

@@ -169,3 +169,12 @@ def test_a_database_error_fails_the_append(spark):
     rows = spark.range(2).selectExpr("1L as doc_id", "0 as row_no")
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         Database.embedded(spark).append(rows, "trades")
+
+
+def test_a_small_load_writes_few_files_however_many_shuffle_partitions_there_are(spark, awkward_data, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    cells = loading.load_region_tables(session, awkward_data, output=output)
+    assert_same(cells, defined(awkward_data, "load_region_tables"))
+    n_files = [len(list(target.glob("*.parquet"))) for target in Path(output).glob("targets/*/target_table=*")]
+    assert max(n_files) <= spark.sparkContext.defaultParallelism
