@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docgrid import storage
 from docgrid.defaults import RUN_DATE
+from docgrid.operators.blocks import over_earlier_rows
 from docgrid.operators.joins import KeySet
 from docgrid.pipeline import store_rows
 from docgrid.sinks.table import Table
@@ -25,6 +26,7 @@ from docgrid.streaming.runner import POLL_SECONDS, for_each_batch, wait_for
 from docgrid.streaming.service import Extraction
 
 _ARRIVAL = f"file_id bigint, file_name string, rule_key string, {UPLOAD_SCHEMA}"
+_BY_AGE = ("modified_ns", "path")
 
 
 def processed_files(warehouse: Warehouse) -> Table:
@@ -32,12 +34,24 @@ def processed_files(warehouse: Warehouse) -> Table:
     return warehouse.table("processed_files", f"file_id bigint, {UPLOAD_SCHEMA}, {outcome}", ("file_id",))
 
 
+def _in_whole_batches(arrivals: DataFrame, batch_limit: int) -> DataFrame:
+    """The staged arrivals, partitioned by age so that no run of `batch_limit` is split between tasks."""
+    ranged = storage.stage(arrivals.repartitionByRange(*_BY_AGE).withColumn("part", F.spark_partition_id()))
+    numbered = over_earlier_rows(ranged, [], _BY_AGE, F.col("part"), n_older=(F.sum, F.lit(1)))
+    batched = numbered.withColumn("batch", F.expr(f"coalesce(n_older, 0) div {batch_limit}"))
+    return batched.repartitionByRange("batch").select(arrivals.columns)
+
+
 def _log_arrivals(folder: DropFolder, log: str, batch_limit: int) -> None:
-    """Append the uploads that the log does not hold yet, a batch to a file."""
+    """Append the uploads that the log does not hold yet, a batch to a file.
+
+    All batches but one are full, since each costs dozens of jobs and a look at what earlier ones have stored.
+    """
     logged = folder.spark.read.schema(_ARRIVAL).parquet(log)
-    arrivals = storage.stage(folder.listing().join(logged, list(UPLOAD), "left_anti").hint("rebalance"))
-    if not arrivals.isEmpty():
-        writer = arrivals.sortWithinPartitions("modified_ns").write.mode("append")
+    arrivals = storage.stage(folder.listing().join(logged, list(UPLOAD), "left_anti"))
+    if n_arrivals := arrivals.count():
+        batches = arrivals.coalesce(1) if n_arrivals <= batch_limit else _in_whole_batches(arrivals, batch_limit)
+        writer = batches.sortWithinPartitions(*_BY_AGE).write.mode("append")
         writer.option("maxRecordsPerFile", batch_limit).parquet(log)
 
 

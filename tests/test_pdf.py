@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from docgrid.pipeline import ROW_COUNTS, Collection
@@ -16,7 +17,7 @@ from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources import pdf_streams
 from docgrid.sources.folder import DropFolder
 from docgrid.sources.tables import Inputs
-from docgrid.streaming.folder import processed_files, start_folder_watch, stream_pdf_folder
+from docgrid.streaming.folder import _log_arrivals, processed_files, start_folder_watch, stream_pdf_folder
 from docgrid.streaming.runner import wait_for
 from docgrid.streaming.service import Extraction, ingest_bucket_files
 from tests.pdf_writer import FONT_SIZE, write_pdf
@@ -316,3 +317,17 @@ def test_a_restarted_watch_loads_no_file_twice(spark, small_data, tmp_path, outp
     assert warehouse.pdf_text.read().count() == 2
     assert {path.name for path in drop.rglob("*.pdf")} == {"cut.pdf", "empty.pdf"}
     assert [path.read_bytes() for path in Path(f"{drop}-archive").rglob("*.pdf")] == [NOTE]
+
+
+def test_arrivals_fill_their_batches_however_many_tasks_hold_them(spark, tmp_path):
+    session, drop, log = spark.newSession(), tmp_path / "drop", tmp_path / "log"
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    drop.mkdir()
+    log.mkdir()
+    names = [f"{number:03d}.pdf" for number in range(200)]
+    for name in names:
+        (drop / name).write_bytes(NOTE)
+    for _ in range(2):
+        _log_arrivals(DropFolder(session, str(drop)), str(log), batch_limit=70)
+    batches = sorted(pq.read_table(file)["path"].to_pylist() for file in log.glob("*.parquet"))
+    assert batches == [names[:70], names[70:140], names[140:]]
