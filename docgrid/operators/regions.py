@@ -12,9 +12,11 @@ from docgrid.functions.names import clean_name
 from docgrid.functions.times import midnight
 from docgrid.operators.blocks import page_block
 from docgrid.operators.grid import named_cells
-from docgrid.operators.joins import join_summaries, task_count
+from docgrid.operators.joins import in_bounded_tasks, join_summaries, task_count
 from docgrid.operators.rules import REGIONS
 
+TABLES_PER_TASK = 50_000
+
 _BLOCK = ["doc_id", "region", "block"]
 
 # A region's tables cannot be aligned if one repeats a name and their lists of names differ.
@@ -188,19 +190,27 @@ def header_variations(tables: DataFrame) -> DataFrame:
 def load_names(tables: DataFrame) -> DataFrame:
     """(doc_id, rule_key, target_table, name, repeated): the names of the cells a document gives each target.
 
-    A name is `repeated` if some row has it twice. The tables' `grid` is not needed.
+    A name is `repeated` if some row has it twice. The tables' `grid` is not needed. Each table's list of
+    names is shuffled once, and is taken apart only where the others of its document and rule are.
     """
-    region = ["doc_id", "rule_key", "region"]
-    usable = (
-        region_summaries(tables)
-        .where("n_rows > 0")
-        .withColumn("header_names", F.expr("coalesce(max(header_names) over (partition by doc_id, rule_key), array())"))
-        .select(*region, "header_names")
+    load = ["doc_id", "rule_key"]
+    region = "over (partition by doc_id, rule_key, region)"
+    first_header = "min(if(region = 'header', struct(page, area_idx, names), null))"
+    headings = tables.where("n_rows > 0").selectExpr(
+        *load, "region", "page", "area_idx", "target_table", "sanitize", "columns.name as names"
     )
     return (
-        tables.where("target_table is not null and n_rows > 0")
-        .join(usable, region)
-        .withColumn("names", F.transform(F.concat("columns.name", "header_names"), target_name))
+        in_bounded_tasks(headings, load, TABLES_PER_TASK)
+        .selectExpr(
+            "*",
+            f"min(names) {region} as least_names",
+            f"max(names) {region} as greatest_names",
+            f"bool_or(size(array_distinct(names)) < size(names)) {region} as repeats_name",
+        )
+        .where(f"not ({_AMBIGUOUS})")
+        .selectExpr("*", f"{first_header} over (partition by doc_id, rule_key) as header")
+        .where("target_table is not null")
+        .withColumn("names", F.transform(F.expr("names || coalesce(header.names, array())"), target_name))
         .selectExpr("doc_id", "rule_key", "target_table", "names", "posexplode_outer(names) as (position, name)")
         .groupBy("doc_id", "rule_key", "target_table", "name")
         .agg(F.expr("bool_or(array_position(names, name) <= position) as repeated"))

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgrid.operators import grid, outcomes, quality, regions, rules, sections
-from docgrid.operators.pages import page_pieces
+from docgrid.operators.joins import in_bounded_tasks
+from docgrid.operators.pages import PAGE, page_pieces
 from docgrid.pipeline import Collection
 from docgrid.session import concurrently
 from docgrid.sinks.warehouse import Warehouse
 from docgrid.sources.tables import Inputs
 from docgrid.storage import stage
 
+FRAGMENTS_PER_TASK = 500_000
+
 
 def _declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.declared_columns(Inputs(spark, data_dir)["target_columns"])
@@ -65,11 +68,12 @@ def best_fit_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every valid rule on every document and name the one that best fits its target's declared columns.
 
     A page is shuffled once and tried under all rules where it lies; only column names leave that step.
+    Its fragments are gathered after that shuffle, as the tasks that read them could not sort them in memory.
     """
     bucket = Collection.of_bucket(spark, data_dir)
     candidates = bucket.rules.where("problem is null").agg(F.collect_list("rule_key")).scalar()
-    pages = page_pieces(bucket.fragments).withColumn("candidates", candidates)
-    pages = pages.withColumn("rule_key", F.explode_outer("candidates"))
+    pages = page_pieces(in_bounded_tasks(bucket.fragments, PAGE, FRAGMENTS_PER_TASK))
+    pages = pages.withColumn("candidates", candidates).withColumn("rule_key", F.explode_outer("candidates"))
     names = regions.load_names(stage(grid.page_tables(grid.crop_areas(pages, bucket.rules)).drop("grid")))
     return quality.best_rules(rules.with_default_rule(bucket.objects), names, _declared(spark, data_dir))
 

@@ -69,6 +69,15 @@ def test_fragments_are_shuffled_once_and_laid_out_once(spark, small_data):
     assert plan.count("array_join") == 1 and plan.count("text_fragments") == 1
 
 
+def test_headings_are_shuffled_once_as_lists_to_tasks_of_bounded_size(spark, awkward_data, monkeypatch):
+    page_tables = stage(Collection.of_bucket(spark, awkward_data).page_tables())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(regions.load_names(page_tables))
+    assert plan.count("Exchange") == 1 and plan.index("posexplode") < plan.index("Exchange")
+    monkeypatch.setattr(regions, "TABLES_PER_TASK", page_tables.where("n_rows > 0").count() // 10)
+    assert regions.load_names(page_tables).rdd.getNumPartitions() >= 10
+
+
 def test_only_the_wanted_text_is_gathered_by_page(spark, medium_data, monkeypatch):
     gathered, page_pieces = [], pages.page_pieces
     monkeypatch.setattr(pages, "page_pieces", lambda rows, *carry: gathered.append(rows) or page_pieces(rows, *carry))
