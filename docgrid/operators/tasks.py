@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 16 << 20
+from docgrid.session import set_default
+
+BATCH_BYTES = 1 << 20
 BATCH_ROWS = 1024
 
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that `function` yields for the values of each row, handed on in batches of bounded size."""
+    """The rows that `function` yields for the values of each row, handed on in batches of bounded size.
+
+    The input comes in small batches too: a worker keeps several times the memory of the largest it has seen.
+    """
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     declared = StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(declared))
 
